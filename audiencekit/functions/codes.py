@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # RFC 4648 base32 alphabet.
@@ -58,30 +58,41 @@ def code_subject(user_id: Column) -> Column:
     return F.regexp_replace(s, r"^_+|_+$", "")
 
 
-def campaign_message(campaign: str, user_id: Column, year: int, iso_week: str | None = None, tier: int | None = None) -> Column:
+def campaign_message(campaign: str, user_id: Column, year: int, iso_week: str | None = None,
+                     tier: Column | int | None = None) -> Column:
     ident = code_subject(user_id)
     if campaign == "restock":
-        return F.concat(F.lit(f"wishlist-back-in:{iso_week}:tier:{tier}:user:"), ident)
+        t = tier if isinstance(tier, Column) else F.lit(tier)
+        return F.concat(F.lit(f"wishlist-back-in:{iso_week}:tier:"), t.cast("string"), F.lit(":user:"), ident)
     prefix = {"birthday": "birthday", "anniversary": "anniversary", "winback": "winback"}[campaign]
     return F.concat(F.lit(f"{prefix}:{year}:user:"), ident)
 
 
-def campaign_code(campaign: str, secret: str, user_id: Column, year: int, iso_week: str | None = None, tier: int | None = None) -> Column:
-    """The code of one user for one campaign period.
+def with_campaign_code(df: DataFrame, campaign: str, secret: str, year: int, iso_week: str | None = None,
+                       tier: Column | int | None = None, user_col: str = "user_id", out: str = "code") -> DataFrame:
+    """Add the code of each row's user for one campaign period.
 
     birthday: B[:16]; anniversary: 'ANV' + B[:13] unless B starts with ANV;
     winback: 'WB' + B[:14] unless B starts with WB; restock: 'WBI{T}-' + B[:13].
+    The digest and its base32 prefix are separate projections, so the HMAC
+    runs once per row rather than once per referenced character.
     """
-    b = base32_prefix16(hmac_sha256_hex(secret, campaign_message(campaign, user_id, year, iso_week, tier)))
+    msg = campaign_message(campaign, F.col(user_col), year, iso_week, tier)
+    staged = df.withColumn("_code_digest", hmac_sha256_hex(secret, msg)).withColumn(
+        "_code_b32", base32_prefix16(F.col("_code_digest")))
+    b = F.col("_code_b32")
     if campaign == "birthday":
-        return b
-    if campaign == "anniversary":
-        return F.when(b.startswith("ANV"), b).otherwise(F.concat(F.lit("ANV"), F.substring(b, 1, 13)))
-    if campaign == "winback":
-        return F.when(b.startswith("WB"), b).otherwise(F.concat(F.lit("WB"), F.substring(b, 1, 14)))
-    if campaign == "restock":
-        return F.concat(F.lit(f"WBI{tier}-"), F.substring(b, 1, 13))
-    raise ValueError(f"unknown campaign {campaign!r}")
+        code = b
+    elif campaign == "anniversary":
+        code = F.when(b.startswith("ANV"), b).otherwise(F.concat(F.lit("ANV"), F.substring(b, 1, 13)))
+    elif campaign == "winback":
+        code = F.when(b.startswith("WB"), b).otherwise(F.concat(F.lit("WB"), F.substring(b, 1, 14)))
+    elif campaign == "restock":
+        t = tier if isinstance(tier, Column) else F.lit(tier)
+        code = F.concat(F.lit("WBI"), t.cast("string"), F.lit("-"), F.substring(b, 1, 13))
+    else:
+        raise ValueError(f"unknown campaign {campaign!r}")
+    return staged.withColumn(out, code).drop("_code_digest", "_code_b32")
 
 
 def voucher_id_from_code(code: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencekit.config import RunClock, VoucherPolicy
-from audiencekit.functions.codes import campaign_code, voucher_id_from_code
+from audiencekit.functions.codes import voucher_id_from_code, with_campaign_code
 from audiencekit.functions.dates import ts_lit
 from audiencekit.functions.rulevalues import decode_values, encode_values
 from audiencekit.functions.text import strip_ws
@@ -28,7 +28,7 @@ def assign_codes(audience: DataFrame, campaign: str, secret: str, clock: RunCloc
     if not secret:
         raise ValueError("an empty secret cannot issue voucher codes")
     iso = clock.iso_week if campaign == "restock" else None
-    return audience.withColumn("code", campaign_code(campaign, secret, F.col("user_id"), clock.as_of.year, iso, tier))
+    return with_campaign_code(audience, campaign, secret, clock.as_of.year, iso, tier)
 
 
 def _existing_by_code(vouchers: DataFrame) -> DataFrame:
@@ -236,12 +236,10 @@ def reuse_or_issue(requests: DataFrame, vouchers: DataFrame, rules: DataFrame, s
         lv = live_vouchers(vouchers, rules, f"WBI{t}-%", None, clock.as_of).select(
             "user_id", F.lit(t).alias("tier"), F.col("voucher_id").alias("_live_id"), F.col("code").alias("_live_code"))
         lives = lv if lives is None else lives.unionByName(lv)
-    week_code = F.when(F.col("tier") == 8, campaign_code("restock", secret, F.col("user_id"), clock.as_of.year, clock.iso_week, 8)) \
-        .otherwise(campaign_code("restock", secret, F.col("user_id"), clock.as_of.year, clock.iso_week, 6))
     known_codes = vouchers.select(F.col("code").alias("_week_code")).distinct().withColumn("_code_exists", F.lit(True))
     dec = (
-        req.join(lives, ["user_id", "tier"], "left")
-        .withColumn("_week_code", week_code)
+        with_campaign_code(req.join(lives, ["user_id", "tier"], "left"), "restock", secret, clock.as_of.year,
+                           clock.iso_week, F.col("tier"), out="_week_code")
         .join(known_codes, "_week_code", "left")
         .withColumn("action", F.when(F.col("_live_id").isNotNull(), F.lit("reused"))
                     .when(F.col("_code_exists").isNotNull(), F.lit("existing")).otherwise(F.lit("issued")))

@@ -20,8 +20,9 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "audiencekit") -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "audiencekit",
+                  driver_memory: str = "8g") -> SparkSession:
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -59,6 +59,20 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
+def column_names(name: str) -> list[str]:
+    """Top-level column names of a declared table, without a Spark session."""
+    names, depth, start, ddl = [], 0, 0, SCHEMAS[name]
+    for i, ch in enumerate(ddl + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split(" ")[0])
+            start = i + 1
+    return names
+
+
 @dataclass
 class Tables:
     """The shop snapshot one run reads. Attributes are DataFrames."""
