@@ -173,7 +173,7 @@ def fill_pool(drows: DataFrame) -> DataFrame:
 
 
 def wishlisted_in_pool(wishlists: DataFrame, pool: DataFrame) -> DataFrame:
-    return wishlists.select("user_id", "item_id").join(pool.select("item_id"), "item_id", "left_semi").distinct()
+    return wishlists.select("user_id", "item_id").join(pool.select("item_id"), "item_id", "left_semi").distinct().select("user_id", "item_id")
 
 
 def discount_fill(interests: DataFrame, pool: DataFrame, owned: DataFrame, as_of: datetime, k: int = 12) -> DataFrame:
