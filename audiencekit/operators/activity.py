@@ -62,14 +62,14 @@ def action_points():
 def popularity_scores(actions: DataFrame, as_of: datetime, days: int = 14) -> DataFrame:
     """Per item: view 1, wishlist 3, cart 5, bought 10 over actions strictly
     after as_of - days (no upper bound); repeated action_ids count once.
+    Other action kinds count 0 points, so an item seen only through them
+    still gets a row with score 0.
 
     The time filter is pushed to the scan; deduplication shuffles on
     (item_id, action_id), which is skew-free; the final sum aggregates
     map-side first so a hot item costs one partial row per partition.
     """
-    recent = actions.filter(F.col("created_at") > ts_lit(as_of - timedelta(days=days))).filter(
-        norm("action").isin(*ACTION_POINTS)
-    )
+    recent = actions.filter(F.col("created_at") > ts_lit(as_of - timedelta(days=days)))
     return (
         distinct_actions(recent)
         .groupBy("item_id")
