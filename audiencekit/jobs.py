@@ -356,7 +356,7 @@ def ready_wishlist_snapshot(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 5,
 def restock_wishlist_snapshot(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 5, cohort: DataFrame | None = None) -> DataFrame:
     s = _snap(spark, tables_dir, as_of)
     cohort = cohort if cohort is not None else profiles.contactable_users(s.tables.app_users).select("user_id")
-    return ranking.restock_wishlist_snapshot(cohort, s.tables.wishlists, s.catalog, s.clock.as_of, k)
+    return ranking.restock_wishlist_snapshot(cohort, s.tables.wishlists, s.items, s.catalog, s.clock.as_of, k)
 
 
 # ------------------------------------------------------------- backfills

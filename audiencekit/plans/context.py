@@ -11,7 +11,7 @@ from audiencekit.config import Links, RunClock
 from audiencekit.operators.activity import popularity_scores
 from audiencekit.operators.catalog import discount_price_expr, down_payment_expr, item_catalog, margin_expr
 from audiencekit.operators.history import order_history
-from audiencekit.operators.profiles import with_item_profiles
+from audiencekit.operators.profiles import ITEM_PROFILES, with_item_profiles
 from audiencekit.operators.recommend import discount_rows
 from audiencekit.sources.tables import Tables, unique_products
 
@@ -42,10 +42,21 @@ class Snapshot:
 
     @cached_property
     def items(self) -> DataFrame:
-        """catalog_items with profile flags; no product row required (the
-        deadline is NULL unless the item has exactly one product row)."""
-        deadline = unique_products(self.tables.item_products).select("item_id", "po_deadline")
-        return with_item_profiles(self.tables.catalog_items.join(deadline, "item_id", "left"), self.clock.today)
+        """catalog_items with the six profile flags; no product row required.
+
+        An item passes a profile when any of its product rows passes (an
+        item without one has a NULL deadline). The flags are folded per item
+        in one aggregation; the catalog columns ride along unchanged because
+        catalog_items has one row per item.
+        """
+        items = self.tables.catalog_items
+        rows = with_item_profiles(
+            items.join(self.tables.item_products.select("item_id", "po_deadline"), "item_id", "left"), self.clock.today)
+        cols = [c for c in items.columns if c != "item_id"]
+        return rows.groupBy("item_id").agg(
+            F.first(F.struct(*cols)).alias("_i"),
+            *[F.max(f"is_{p}").alias(f"is_{p}") for p in ITEM_PROFILES],
+        ).select("item_id", "_i.*", *[f"is_{p}" for p in ITEM_PROFILES])
 
     @cached_property
     def scores(self) -> DataFrame:

@@ -35,9 +35,11 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime()
     if isinstance(v, datetime):
-        return v.replace(tzinfo=None)
+        v = v.replace(tzinfo=None)
+        # a date read back through pandas becomes a midnight timestamp
+        return v.date() if v == datetime(v.year, v.month, v.day) else v
     if isinstance(v, date):
         return v
     if hasattr(v, "item"):
