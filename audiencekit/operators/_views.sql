@@ -71,7 +71,7 @@ history AS (
     row_number() OVER (PARTITION BY o.user_id ORDER BY o.created_at, o.order_id)::INTEGER AS pos,
     fl.line_id, fl.item_id,
     coalesce(ci.name, 'Item') AS name,
-    coalesce(hp.series_name, '') AS series_name,
+    CASE WHEN ci.item_id IS NULL THEN '' ELSE coalesce(hp.series_name, '') END AS series_name,
     o.created_at AS order_date,
     CASE WHEN ci.item_id IS NULL THEN '' ELSE 'https://shop.example/items/' || fl.item_id || '/' END AS url,
     CASE WHEN hpp.path IS NULL THEN '' ELSE 'https://cdn.shop.example/' || hpp.path || '.webp' END AS image_url
@@ -79,7 +79,7 @@ history AS (
   LEFT JOIN (SELECT DISTINCT ON (order_id) order_id, id AS line_id, item_id FROM order_lines ORDER BY order_id, id) fl
     ON fl.order_id = o.order_id
   LEFT JOIN catalog_items ci ON ci.item_id = fl.item_id
-  LEFT JOIN (SELECT ip.item_id, ip.series_name FROM item_products ip JOIN one_product USING (item_id)) hp ON hp.item_id = fl.item_id
+  LEFT JOIN (SELECT item_id, min(series_name) AS series_name FROM item_products GROUP BY item_id) hp ON hp.item_id = fl.item_id
   LEFT JOIN primary_path hpp ON hpp.item_id = fl.item_id
   WHERE o.st IN ('shipping', 'shipped')
 ),

@@ -6,7 +6,7 @@ WITH {views}, anchor AS (
   QUALIFY row_number() OVER (PARTITION BY o.user_id ORDER BY o.created_at DESC, l.id, o.order_id) = 1
 ), related AS (
   SELECT a.user_id, c.item_id,
-    row_number() OVER (PARTITION BY a.user_id ORDER BY (c.series_id = a.series_id) DESC NULLS LAST,
+    row_number() OVER (PARTITION BY a.user_id ORDER BY coalesce(c.series_id = a.series_id, false) DESC,
       c.view_count DESC NULLS LAST, c.updated_at DESC NULLS LAST, c.item_id)::INTEGER AS pos
   FROM anchor a JOIN catalog c ON c.is_open AND (c.series_id = a.series_id OR c.category_id = a.category_id)
   WHERE c.item_id <> a.item_id
