@@ -573,6 +573,34 @@ def popularity_score_stream(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir: str
     return streams.popularity_score_stream(spark, tables_dir, f"{base}/scores", f"{base}/_checkpoint")
 
 
+# ------------------------------------------------------------ cohort runs
+def cohort_force_campaign(spark, tables_dir, campaign: str, cohort: DataFrame, as_of=DEFAULT_AS_OF,
+                          secret: str | None = None, state_dir: str | None = None, links: Links = Links()) -> DataFrame:
+    """Send one campaign now to a cohort (user_id), bypassing audience rules,
+    weekday and cooldown: vouchers and payloads are written, no log rows."""
+    from audiencekit.plans.cohort import force_plan
+
+    store = StateStore(spark, tables_dir, state_dir or scratch_folder(spark, "state"))
+    cfg = CampaignConfig(secret=secret, links=links)
+    rid = run_campaigns(store, [campaign], as_of, cfg, build=lambda snap: [force_plan(snap, campaign, cohort, cfg)])
+    return run_jobs(store, rid, campaign)
+
+
+def cohort_preview_campaign(spark, tables_dir, campaigns: tuple[str, ...], cohort: DataFrame, as_of=DEFAULT_AS_OF,
+                            links: Links = Links()) -> DataFrame:
+    """Dry run of campaigns for a cohort: the jobs that would be built, with
+    live voucher codes or stubs. Nothing is written."""
+    from audiencekit.plans.cohort import preview_campaign
+
+    s = _snap(spark, tables_dir, as_of, links)
+    cfg = CampaignConfig(links=links)
+    out = None
+    for c in campaigns:
+        one = preview_campaign(s, c, cohort, cfg)
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
 # ------------------------------------------------------------ batch runs
 ALL_CAMPAIGNS = ("birthday", "anniversary", "cart", "discount", "winback", "restock", "preorder")
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -212,11 +213,13 @@ def _outcomes(store: StateStore, run_id: str, campaigns: list[str], failures: Da
 
 
 def run_campaigns(store: StateStore, campaigns: list[str], as_of: str | datetime, config: CampaignConfig,
-                  run_id: str | None = None, stop_after: str | None = None) -> str:
+                  run_id: str | None = None, stop_after: str | None = None,
+                  build: Callable[[Snapshot], list[CampaignPlan]] | None = None) -> str:
     """Plan the campaigns on one snapshot, materialize, write state, commit.
 
     All campaigns of one call see the same input snapshot: none sees log
-    rows or vouchers written by another in the same run.
+    rows or vouchers written by another in the same run. ``build`` replaces
+    the regular campaign builders (manual cohort runs use it).
     """
     clock = RunClock.of(as_of)
     run_id = run_id or f"{clock.as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -224,7 +227,7 @@ def run_campaigns(store: StateStore, campaigns: list[str], as_of: str | datetime
         return run_id
     paths = store.current_paths()
     snap = Snapshot(store.tables(paths), clock, config.links)
-    plans = [BUILDERS[c](snap, config) for c in campaigns]
+    plans = build(snap) if build is not None else [BUILDERS[c](snap, config) for c in campaigns]
     materialize(store, plans, run_id, paths)
     finish_run(store, run_id, clock.as_of, stop_after)
     return run_id
