@@ -523,7 +523,9 @@ def export_job_payloads(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir: str | N
     run_id = f"{s.clock.as_of:%Y%m%dT%H%M%S}"
     path = out_dir or scratch_folder(spark, "outbox")
     outbox.export_job_payloads(payloads, run_id, path)
-    return spark.read.parquet(path).filter(F.col("run_id") == run_id).select("queue_name", "run_id", "job_id", "payload")
+    # An explicit schema reads a run that exported no job as an empty table.
+    return (spark.read.schema("job_id string, payload string, queue_name string, run_id string").parquet(path)
+            .filter(F.col("run_id") == run_id).select("queue_name", "run_id", "job_id", "payload"))
 
 
 def log_queued_merge_job(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:

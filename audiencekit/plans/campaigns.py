@@ -186,10 +186,12 @@ def birthday_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
         F.when(F.col("flagged"), F.lit("birthday_voucher_already_sent_this_year"))
         .when(F.col("_exists").isNotNull(), F.lit("already_sent_or_issued_within_period")),
     ).withColumn("status", F.when(F.col("skip_reason").isNull(), F.lit("queued")).otherwise(F.lit("skipped")))
+    decided = snap.stage(decided, f"{feature}_decided")
     queued = decided.filter(F.col("status") == "queued")
     qusers = queued.select("user_id")
     wish = wishlist_top_k(t.wishlists.join(qusers, "user_id", "left_semi"), snap.catalog, "open", 1)
     fyp = personal_picks(item_affinity(t.item_actions.join(qusers, "user_id", "left_semi"), snap.catalog), 3)
+    wish, fyp = snap.stage(wish, "birthday_wish"), snap.stage(fyp, "birthday_fyp")
     popular_ids = _global_list(most_viewed(snap.catalog, 3), snap)
     lists = (
         qusers.join(list_columns(wish, snap, "wishlist_items"), "user_id", "left")
@@ -217,6 +219,7 @@ def birthday_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
         "fyp_item_ids": F.when(is_q, _ids_or_empty("fyp_items_ids")),
         "popular_item_ids": F.when(is_q, F.coalesce(popular_ids, F.array().cast("array<bigint>"))),
     })
+    full = snap.stage(full, f"{feature}_full")
     jobs = full.select("job_id", "user_id", "status", "skip_reason", "voucher_code", "wishlist_item_ids",
                        "fyp_item_ids", "popular_item_ids")
     q = full.filter(is_q)
@@ -253,12 +256,13 @@ def anniversary_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
         F.when(F.col("flagged"), F.lit("anniversary_voucher_already_sent_this_year"))
         .when(F.col("_exists").isNotNull(), F.lit("already_sent_or_issued_within_period")),
     ).withColumn("status", F.when(F.col("skip_reason").isNull(), F.lit("queued")).otherwise(F.lit("skipped")))
+    decided = snap.stage(decided, f"{feature}_decided")
     queued = decided.filter(F.col("status") == "queued")
     qusers = queued.select("user_id")
     wish = wishlist_top_k(t.wishlists.join(qusers, "user_id", "left_semi"), snap.catalog, "open_unsold", 3)
     picks = personal_picks(item_affinity(t.item_actions.join(qusers, "user_id", "left_semi"), snap.catalog), 3)
     popular = most_viewed(snap.catalog, 3)
-    grid = backfill_personal(qusers, wish, picks, popular, t.catalog_items, 6)
+    grid = snap.stage(backfill_personal(qusers, wish, picks, popular, t.catalog_items, 6), "anniversary_grid")
     prior = prior_campaign_years(t.delivery_logs, feature, clock.as_of.year)
     past = rotating_past_order(snap.history.join(qusers, "user_id", "left_semi"), prior, clock.midnight)
     popular_ids = _global_list(popular, snap)
@@ -279,6 +283,7 @@ def anniversary_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
         "past_order_id": F.when(is_q, F.col("past_order_id")),
         "popular_item_ids": F.when(is_q, F.coalesce(popular_ids, F.array().cast("array<bigint>"))),
     })
+    full = snap.stage(full, f"{feature}_full")
     jobs = full.select("job_id", "user_id", "status", "skip_reason", "years", "voucher_code", "grid_item_ids",
                        "past_order_id", "popular_item_ids")
     q = full.filter(is_q)
@@ -316,14 +321,15 @@ def cart_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     aud = aud.join(_users(snap), "user_id", "inner")
     users = aud.select("user_id")
     carts = t.cart_lines.join(users, "user_id", "left_semi")
-    cart_rows = cart_top_k(carts, snap.items, 4)
+    cart_rows = snap.stage(cart_top_k(carts, snap.items, 4), "cart_rows")
     hist = snap.history.join(users, "user_id", "left_semi")
     newest = hist.groupBy("user_id").agg(F.max_by("order_id", F.struct("order_date", "order_id")).alias("history_order_id"))
     anchors = latest_order_anchor(t.shop_orders.join(users, "user_id", "left_semi"), t.order_lines, t.item_products)
     known = known_pairs(anchors.select("user_id", "item_id"), carted_pairs(carts),
                         bought_pairs(t.shop_orders.join(users, "user_id", "left_semi"), t.order_lines, "paid"))
     related = related_items(anchors, snap.catalog, known, 3)
-    reco = backfill_related(users, related, most_viewed(snap.catalog, 3), hist, snap.links.placeholder_name, 3)
+    reco = snap.stage(backfill_related(users, related, most_viewed(snap.catalog, 3), hist, snap.links.placeholder_name, 3),
+                      "cart_reco")
     full = (
         aud.join(list_columns(cart_rows, snap, "cart_items"), "user_id", "left")
         .join(newest, "user_id", "left")
@@ -341,6 +347,7 @@ def cart_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
         "history_order_id": F.when(is_q, F.col("history_order_id")),
         "reco_item_ids": F.when(is_q, _ids_or_empty("reco_items_ids")),
     })
+    full = snap.stage(full, f"{feature}_full")
     jobs = full.select("job_id", "user_id", "status", "skip_reason", "cart_item_ids", "history_order_id", "reco_item_ids")
     q = full.filter(is_q)
     hist_struct = snap.history.select(F.col("order_id").alias("history_order_id"), F.struct(
@@ -369,9 +376,10 @@ def discount_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     aud = Q.discount_audience(t.app_users, t.wishlists, snap.starting(), t.delivery_logs, clock).join(_users(snap), "user_id")
     users = aud.select("user_id")
     wl = t.wishlists.join(users, "user_id", "left_semi")
-    wished = discounted_wishlist_top_k(wl, snap.sendable(), 12)
+    wished = snap.stage(discounted_wishlist_top_k(wl, snap.sendable(), 12), "discount_wished")
     pool = fill_pool(snap.discounts)
-    fill = discount_fill(series_interests(wl, snap.discounts), pool, wishlisted_in_pool(wl, pool), clock.as_of, 12)
+    fill = snap.stage(discount_fill(series_interests(wl, snap.discounts), pool, wishlisted_in_pool(wl, pool), clock.as_of, 12),
+                      "discount_fill")
     full = aud.join(list_columns(wished, snap, "wishlist_items"), "user_id", "left").join(
         list_columns(fill, snap, "fill_items"), "user_id", "left")
     has = F.size(F.coalesce("wishlist_items_ids", F.array())) > 0
@@ -383,6 +391,7 @@ def discount_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
         "wishlist_item_ids": F.when(is_q, _ids_or_empty("wishlist_items_ids")),
         "fill_item_ids": F.when(is_q, _ids_or_empty("fill_items_ids")),
     })
+    full = snap.stage(full, f"{feature}_full")
     jobs = full.select("job_id", "user_id", "status", "skip_reason", "wishlist_item_ids", "fill_item_ids")
     q = full.filter(is_q)
     log_q = _log_rows(q, feature, F.struct(F.size("wishlist_item_ids").alias("wishlist_item_count"),
@@ -408,10 +417,11 @@ def winback_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     decided = coded.join(exists, "code", "left").withColumn(
         "skip_reason", F.when(F.col("_exists").isNotNull(), F.lit("winback_voucher_already_issued_this_year"))
     ).withColumn("status", F.when(F.col("skip_reason").isNull(), F.lit("queued")).otherwise(F.lit("skipped")))
+    decided = snap.stage(decided, f"{feature}_decided")
     queued = decided.filter(F.col("status") == "queued")
     qusers = queued.select("user_id")
     wish = wishlist_top_k(t.wishlists.join(qusers, "user_id", "left_semi"), snap.catalog, "open", 12)
-    grid = backfill_ready(qusers, wish, trending_items(snap.catalog, snap.scores, 15), 12)
+    grid = snap.stage(backfill_ready(qusers, wish, trending_items(snap.catalog, snap.scores, 15), 12), "winback_grid")
     recent = recent_orders(snap.history.join(qusers, "user_id", "left_semi"), 3, clock.midnight)
     hist_ids = recent.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("pos", "order_id"))).alias("_h")).select(
         "user_id", F.transform("_h", lambda x: x["order_id"]).alias("_hist_ids"))
@@ -434,6 +444,7 @@ def winback_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
         "history_order_ids": F.when(is_q, _ids_or_empty("_hist_ids")),
         "popular_item_ids": F.when(is_q, F.coalesce(popular_ids, F.array().cast("array<bigint>"))),
     })
+    full = snap.stage(full, f"{feature}_full")
     jobs = full.select("job_id", "user_id", "status", "skip_reason", "voucher_code", "grid_item_ids",
                        "history_order_ids", "popular_item_ids")
     q = full.filter(is_q)
@@ -482,14 +493,16 @@ def restock_campaign(snap: Snapshot, cfg: CampaignConfig, days: int | None = Non
         return _empty_plan(snap, "restock", RESTOCK_COLUMNS)
     feed = Q.restock_feed(t.stock_logs, snap.items, snap.catalog, t.wishlists, t.app_users, t.delivery_logs, clock,
                           days or cfg.restock_days)
+    feed = snap.stage(feed, "restock_feed")
     digest = collect_digest(feed.select("user_id", "item_id", "pos"), cfg.restock_cap)
     capped = feed.filter(F.col("pos") <= cfg.restock_cap)
     tiers = margin_tier(capped.select("user_id", "margin"))
     users = digest.select("user_id")
-    grid = restock_grid(snap, users, 6)
+    grid = snap.stage(restock_grid(snap, users, 6), "restock_grid")
     companion = grid.select("user_id", "companion_item_id").distinct()
     requests = digest.join(tiers, "user_id").select("user_id", "tier", "item_ids")
     v = reuse_or_issue(requests, t.vouchers, t.voucher_rules, cfg.require_secret(), clock, clock.midnight, cfg.restock_tiers)
+    v.update({k: snap.stage(v[k], f"restock_{k}") for k in ("decisions", "issued", "scope_changes")})
     full = (
         requests.join(t.app_users.select("user_id", "name", "email"), "user_id", "left")
         .join(v["decisions"].select("user_id", F.col("code").alias("voucher_code"), "discount_percent", "action"), "user_id", "left")
@@ -506,6 +519,7 @@ def restock_campaign(snap: Snapshot, cfg: CampaignConfig, days: int | None = Non
     vid = v["issued"].select("code", "voucher_id").unionByName(
         t.vouchers.select("code", F.col("id").alias("voucher_id"))).groupBy("code").agg(F.max("voucher_id").alias("voucher_id"))
     full = full.join(vid.withColumnRenamed("code", "voucher_code"), "voucher_code", "left")
+    full = snap.stage(full, f"{feature}_full")
     jobs = full.select("job_id", "user_id", "item_ids", "tier", "voucher_code", "discount_percent", "companion_item_id", "reco_item_ids")
     claim = _claim_url(cfg, F.col("voucher_code"))
     log_q = _log_rows(full, feature, F.struct(
@@ -536,9 +550,11 @@ def preorder_campaign(snap: Snapshot, cfg: CampaignConfig, gate: bool = True) ->
     prefix, feature, weekday = CAMPAIGNS["preorder"]
     if gate and clock.weekday != weekday:
         return _empty_plan(snap, "preorder", PREORDER_COLUMNS)
-    feed = Q.preorder_feed(t.stock_logs, snap.catalog, t.wishlists, t.app_users, t.delivery_logs, clock)
+    feed = snap.stage(Q.preorder_feed(t.stock_logs, snap.catalog, t.wishlists, t.app_users, t.delivery_logs, clock),
+                      "preorder_feed")
     digest = collect_digest(feed.select("user_id", "item_id", "pos"), cfg.preorder_cap)
     full = digest.join(t.app_users.select("user_id", "name", "email"), "user_id", "left").withColumn("job_id", _date_id(prefix, snap))
+    full = snap.stage(full, f"{feature}_full")
     jobs = full.select("job_id", "user_id", "item_ids", "item_count")
     log_q = _log_rows(full, feature, F.struct(F.transform("item_ids", lambda x: x.cast("string")).alias("item_ids"), "item_count"))
     items = list_columns(feed.filter(F.col("pos") <= cfg.preorder_cap).select("user_id", "pos", "item_id"), snap, "items")

@@ -191,7 +191,7 @@ def force_plan(snap: Snapshot, campaign: str, cohort: DataFrame, cfg: CampaignCo
     clock, t = snap.clock, snap.tables
     _, feature, _ = CAMPAIGNS[campaign]
     users = _known_users(snap, cohort)
-    lists = cohort_lists(snap, campaign, users, cfg)
+    lists = snap.stage(cohort_lists(snap, campaign, users, cfg), f"cohort_{campaign}_lists")
     base = users.join(lists, "user_id", "left")
     new_rows = rules = scope_changes = None
     policy = {"birthday": cfg.birthday, "anniversary": cfg.anniversary, "winback": cfg.winback}.get(campaign)

@@ -21,10 +21,26 @@ class Snapshot:
     snapshot, so campaigns sharing a snapshot share one plan fragment for the
     catalog, the popularity scores and the order history."""
 
-    def __init__(self, tables: Tables, clock: RunClock, links: Links = Links()):
+    def __init__(self, tables: Tables, clock: RunClock, links: Links = Links(), stage_dir: str | None = None):
         self.tables = tables
         self.clock = clock
         self.links = links
+        self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a frame that many later steps reuse and read it back.
+
+        With a stage folder (a run's folder on shared storage), the frame is
+        computed once, later plans start from a plain Parquet scan (with column
+        pruning and pushed filters) instead of re-planning its whole lineage,
+        and a lost executor recomputes from the written copy. Without one the
+        frame stays lazy.
+        """
+        if not self.stage_dir:
+            return df
+        path = f"{self.stage_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @property
     def spark(self):
@@ -34,11 +50,11 @@ class Snapshot:
     def catalog(self) -> DataFrame:
         """item_catalog with display prices, down payment and margin."""
         c = item_catalog(self.tables.catalog_items, self.tables.item_products, self.clock.today, self.links)
-        return c.withColumns({
+        return self.stage(c.withColumns({
             "discount_price_shown": discount_price_expr(self.clock.today),
             "down_payment": down_payment_expr(),
             "margin": margin_expr(),
-        })
+        }), "catalog")
 
     @cached_property
     def items(self) -> DataFrame:
@@ -53,23 +69,25 @@ class Snapshot:
         rows = with_item_profiles(
             items.join(self.tables.item_products.select("item_id", "po_deadline"), "item_id", "left"), self.clock.today)
         cols = [c for c in items.columns if c != "item_id"]
-        return rows.groupBy("item_id").agg(
+        return self.stage(rows.groupBy("item_id").agg(
             F.first(F.struct(*cols)).alias("_i"),
             *[F.max(f"is_{p}").alias(f"is_{p}") for p in ITEM_PROFILES],
-        ).select("item_id", "_i.*", *[f"is_{p}" for p in ITEM_PROFILES])
+        ).select("item_id", "_i.*", *[f"is_{p}" for p in ITEM_PROFILES]), "items")
 
     @cached_property
     def scores(self) -> DataFrame:
-        return popularity_scores(self.tables.item_actions, self.clock.as_of)
+        return self.stage(popularity_scores(self.tables.item_actions, self.clock.as_of), "scores")
 
     @cached_property
     def history(self) -> DataFrame:
         t = self.tables
-        return order_history(t.shop_orders, t.order_lines, t.catalog_items, t.item_products, self.links)
+        return self.stage(order_history(t.shop_orders, t.order_lines, t.catalog_items, t.item_products, self.links),
+                          "history")
 
     @cached_property
     def discounts(self) -> DataFrame:
-        return discount_rows(self.tables.catalog_items, self.tables.item_products, self.clock.today)
+        return self.stage(discount_rows(self.tables.catalog_items, self.tables.item_products, self.clock.today),
+                          "discounts")
 
     def sendable(self) -> DataFrame:
         return self.discounts.filter(F.col("is_sendable")).select("item_id", "view_count").distinct()

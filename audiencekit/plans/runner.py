@@ -226,7 +226,7 @@ def run_campaigns(store: StateStore, campaigns: list[str], as_of: str | datetime
     if store.committed(run_id):
         return run_id
     paths = store.current_paths()
-    snap = Snapshot(store.tables(paths), clock, config.links)
+    snap = Snapshot(store.tables(paths), clock, config.links, stage_dir=store.path("runs", run_id, "_stage"))
     plans = build(snap) if build is not None else [BUILDERS[c](snap, config) for c in campaigns]
     materialize(store, plans, run_id, paths)
     finish_run(store, run_id, clock.as_of, stop_after)
