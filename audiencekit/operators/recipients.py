@@ -2,16 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencekit.functions.text import strip_ws
-from audiencekit.operators.ranking import top_k_per
 
 SEARCH_COLUMNS = ("name", "username", "email")
-# Free-text terms are matched by substring against every user, which needs the
-# term list on every executor; longer lists must use exact id matching.
-MAX_TEXT_TERMS = 10_000
+# Terms are matched through substrings of this length (trigrams).
+GRAM = 3
+
+
+def _grams(text: Column, size: int) -> Column:
+    """Distinct substrings of ``size`` characters of a text (empty when shorter or NULL)."""
+    n = F.coalesce(F.length(text), F.lit(0))
+    grams = F.transform(F.sequence(F.lit(1), n - size + 1), lambda i: text.substr(i, F.lit(size)))
+    return F.when(n >= size, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+
+
+def _user_grams(low: DataFrame, cols: list[str], sizes: list[int]) -> DataFrame:
+    """(user_id, gram) for every distinct substring of the given sizes in any search column."""
+    parts = [_grams(F.col(c), s) for c in cols for s in sizes]
+    return low.select("user_id", F.explode(F.array_distinct(F.flatten(F.array(*parts)))).alias("gram"))
+
+
+def text_matches(text_terms: DataFrame, users: DataFrame, cols: list[str]) -> DataFrame:
+    """(term, user_id, exact_name) for every user whose search columns contain the term, ignoring case.
+
+    An equi-join replaces the all-pairs substring test. A term of at most
+    ``GRAM`` characters is itself a substring of that length of every text
+    that contains it, so it joins the users' substrings of that length
+    directly. A longer term joins on its rarest trigram (every text that
+    contains the term contains all of its trigrams), and ``contains``
+    confirms each candidate. The join is exact and never builds all
+    (term, user) pairs. A trigram shared by many users only fans out to users
+    that really contain it; adaptive execution splits such a hot join key.
+    """
+    low = users.select("user_id", *[F.lower(F.col(c)).alias(c) for c in cols])
+    needles = text_terms.select("term", F.lower(F.col("_t")).alias("_needle"))
+    short = needles.filter(F.length("_needle") <= GRAM).withColumn("gram", F.col("_needle"))
+    short_sizes = [r[0] for r in short.select(F.length("_needle")).distinct().collect()]
+    longer = needles.filter(F.length("_needle") > GRAM)
+    keyed = short
+    if longer.limit(1).count():
+        tri = _user_grams(low, cols, [GRAM])
+        freq = tri.groupBy("gram").agg(F.count(F.lit(1)).alias("_users"))
+        options = longer.select("term", "_needle", F.explode(_grams(F.col("_needle"), GRAM)).alias("gram"))
+        rarest = options.join(freq, "gram", "left").groupBy("term", "_needle").agg(
+            F.min_by("gram", F.coalesce("_users", F.lit(0))).alias("gram"))
+        keyed = keyed.unionByName(rarest)
+    sizes = sorted(set(short_sizes) | ({GRAM} if GRAM not in short_sizes else set()))
+    cand = keyed.join(_user_grams(low, cols, sizes), "gram", "inner").join(low, "user_id", "inner")
+    hit = None
+    for c in cols:
+        one = F.coalesce(F.col(c).contains(F.col("_needle")), F.lit(False))
+        hit = one if hit is None else hit | one
+    return cand.filter(hit).select("term", "user_id", (F.col("name") == F.col("_needle")).alias("_exact_name"))
 
 
 def resolve_recipients(terms: DataFrame, users: DataFrame, exact: bool = False) -> DataFrame:
@@ -20,22 +65,15 @@ def resolve_recipients(terms: DataFrame, users: DataFrame, exact: bool = False)
     Per term an exact case-insensitive name match wins, then the lowest id."""
     t = terms.select("term", strip_ws("term").alias("_t"))
     by_id = t.filter(F.col("_t").rlike(r"^[0-9]+$")).join(
-        users.select("user_id", "name"), F.col("_t").cast("long") == F.col("user_id"), "inner"
+        users.select("user_id"), F.col("_t").cast("long") == F.col("user_id"), "inner"
     ).select("term", "user_id", F.lit(False).alias("_exact_name"))
-    if exact:
-        matches = by_id
-    else:
-        text = t.filter(~F.col("_t").rlike(r"^[0-9]+$") & (F.col("_t") != ""))
-        if text.limit(MAX_TEXT_TERMS + 1).count() > MAX_TEXT_TERMS:
-            raise ValueError(f"more than {MAX_TEXT_TERMS} free-text terms; resolve them by id")
-        needle = F.lower(F.col("_t"))
+    matches = by_id
+    if not exact:
         cols = [c for c in SEARCH_COLUMNS if c in users.columns]
-        cond = None
-        for c in cols:
-            hit = F.coalesce(F.lower(F.col(c)).contains(needle), F.lit(False))
-            cond = hit if cond is None else cond | hit
-        by_text = users.select("user_id", *cols).join(F.broadcast(text), cond, "inner").select(
-            "term", "user_id", (F.lower(F.col("name")) == needle).alias("_exact_name"))
-        matches = by_id.unionByName(by_text)
-    best = top_k_per(matches, "term", [F.col("_exact_name").desc(), F.col("user_id").asc()], 1, pos="_rn")
-    return best.select("term", "user_id")
+        text = t.filter(~F.col("_t").rlike(r"^[0-9]+$") & (F.col("_t") != ""))
+        matches = by_id.unionByName(text_matches(text, users, cols))
+    # The best user per term: exact name match first, then the lowest id. A
+    # min over a struct aggregates map-side, so a term that matches many
+    # users shuffles one partial row per partition.
+    best = matches.groupBy("term").agg(F.min(F.struct((~F.col("_exact_name")).alias("_rank"), "user_id")).alias("_b"))
+    return best.select("term", F.col("_b.user_id").alias("user_id"))

@@ -125,8 +125,9 @@ def test_resolve_recipients(spark):
     users = spark.createDataFrame([
         (1, "Ann Lee", "annie", "ann@x"), (2, "ann", "a2", "b@x"), (3, "Bob", "bobby", "ANN@y"), (4, "Cy", "cy", None),
     ], "user_id bigint, name string, username string, email string")
-    terms = spark.createDataFrame([(" 3 ",), ("ANN",), ("nobody",), ("bob",), ("99",)], "term string")
+    terms = spark.createDataFrame([(" 3 ",), ("ANN",), ("nobody",), ("bob",), ("99",), ("nn",), ("bobby",), ("ann@",),
+                                   ("c",), ("lee a",)], "term string")
     got = {r["term"]: r["user_id"] for r in resolve_recipients(terms, users).collect()}
-    assert got == {" 3 ": 3, "ANN": 2, "bob": 3}
+    assert got == {" 3 ": 3, "ANN": 2, "bob": 3, "nn": 1, "bobby": 3, "ann@": 1, "c": 4}
     exact = {r["term"]: r["user_id"] for r in resolve_recipients(terms, users, exact=True).collect()}
     assert exact == {" 3 ": 3}
