@@ -9,8 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime broadcast decisions
-# from measured sizes, skew-join splitting, partition coalescing) and UTC.
+# from measured sizes, skew-join splitting, partition coalescing), UTC, and a
+# RocksDB state store, because exact stream deduplication keeps every action
+# id it has seen (state larger than executor memory).
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -131,3 +131,22 @@ def test_resolve_recipients(spark):
     assert got == {" 3 ": 3, "ANN": 2, "bob": 3, "nn": 1, "bobby": 3, "ann@": 1, "c": 4}
     exact = {r["term"]: r["user_id"] for r in resolve_recipients(terms, users, exact=True).collect()}
     assert exact == {" 3 ": 3}
+
+
+def test_audience_calendar_matches_single_day_audiences(spark, tables_dir):
+    from datetime import timedelta
+
+    from audiencekit import jobs
+
+    last = date(2026, 7, 10)
+    cal = jobs.audience_calendar(spark, tables_dir, "2026-07-10 16:00:00", days=28)
+    got = {(r["run_date"], r["campaign"]): r["users"] for r in cal.collect()}
+    assert len(got) == 28 * 5
+    single = {
+        "birthday": jobs.birthday_audience, "anniversary": jobs.anniversary_audience, "cart": jobs.cart_audience,
+        "discount": jobs.discount_audience, "winback": jobs.winback_audience,
+    }
+    for day in (last, last - timedelta(days=9), last - timedelta(days=27)):
+        as_of = f"{day.isoformat()} 16:00:00"
+        for campaign, job in single.items():
+            assert got[(day, campaign)] == job(spark, tables_dir, as_of).count(), (day, campaign)
