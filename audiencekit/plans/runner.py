@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -189,7 +189,7 @@ def finish_run(store: StateStore, run_id: str, as_of: datetime, stop_after: str
     outcomes = _outcomes(store, run_id, campaigns, failures)
     run_summary(runs, outcomes).write.mode("overwrite").parquet(store.path("reports", run_id))
 
-    spark.createDataFrame([(run_id, datetime.utcnow().isoformat(), json.dumps(out))],
+    spark.createDataFrame([(run_id, datetime.now(timezone.utc).isoformat(), json.dumps(out))],
                           "run_id string, committed_at string, tables string").coalesce(1) \
         .write.mode("overwrite").json(store.path("_commits", run_id))
     return out
