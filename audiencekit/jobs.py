@@ -22,7 +22,7 @@ from audiencekit.plans.campaigns import CAMPAIGNS
 from audiencekit.plans.context import Snapshot
 from audiencekit.plans.reports import run_summary, skip_reasons
 from audiencekit.plans.runner import StateStore, resume_run, run_campaigns, run_jobs, RunStopped
-from audiencekit.session import scratch_folder
+from audiencekit.session import scratch_folder, write_and_read
 from audiencekit.sources import outbox
 from audiencekit.sources.ledger import log_queued_merge, log_skipped_merge
 from audiencekit.sources.tables import load_tables
@@ -34,6 +34,13 @@ def _snap(spark: SparkSession, tables_dir: str, as_of: str, links: Links = Links
     return Snapshot(load_tables(spark, tables_dir), RunClock.of(as_of), links)
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a frame that several branches of one job reuse to a new folder
+    under the shared checkpoint root and read it back, so the large order
+    tables behind it are scanned once instead of once per branch."""
+    return write_and_read(df, f"{scratch_folder(spark, 'stage')}/{name}")
+
+
 # ------------------------------------------------------------- predicates
 def contactable_users(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return profiles.contactable_users(load_tables(spark, tables_dir).app_users)
@@ -231,10 +238,14 @@ def discount_grid(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def _discount_lists(s: Snapshot) -> tuple[DataFrame, DataFrame]:
     t = s.tables
-    wished = ranking.discounted_wishlist_top_k(t.wishlists, s.sendable(), 12)
+    # Every discount list reads only wishlist rows of items with a live named
+    # discount (sendable and fill-pool items are named too): filter the large
+    # wishlist table once and reuse the written subset.
+    wl = _written(s.spark, recommend.named_wishlist_rows(t.wishlists, s.discounts), "wishlists")
+    wished = ranking.discounted_wishlist_top_k(wl, s.sendable(), 12)
     pool = recommend.fill_pool(s.discounts)
-    fill = recommend.discount_fill(recommend.series_interests(t.wishlists, s.discounts), pool,
-                                   recommend.wishlisted_in_pool(t.wishlists, pool), s.clock.as_of, 12)
+    fill = recommend.discount_fill(recommend.series_interests(wl, s.discounts), pool,
+                                   recommend.wishlisted_in_pool(wl, pool), s.clock.as_of, 12)
     return wished, fill
 
 
@@ -307,9 +318,9 @@ def trending_items(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 15) -> DataF
 def related_items(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 3) -> DataFrame:
     s = _snap(spark, tables_dir, as_of)
     t = s.tables
-    anchors = history.latest_order_anchor(t.shop_orders, t.order_lines, t.item_products)
-    known = recommend.known_pairs(anchors.select("user_id", "item_id"), recommend.carted_pairs(t.cart_lines),
-                                  recommend.bought_pairs(t.shop_orders, t.order_lines, "paid"))
+    anchors = _written(spark, history.latest_order_anchor(t.shop_orders, t.order_lines, t.item_products), "anchors")
+    known = _written(spark, recommend.known_pairs(anchors.select("user_id", "item_id"), recommend.carted_pairs(t.cart_lines),
+                                                  recommend.bought_pairs(t.shop_orders, t.order_lines, "paid")), "known")
     return recommend.related_items(anchors, s.catalog, known, k)
 
 
@@ -319,10 +330,12 @@ def discount_fill(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 12) -> DataFr
 
 def _cross_sell_inputs(s: Snapshot):
     t = s.tables
-    anchors = history.completed_purchase_anchor(t.shop_orders, t.order_lines, t.item_products)
-    known = recommend.known_pairs(anchors.select("user_id", "item_id"), recommend.wishlisted_pairs(t.wishlists),
-                                  recommend.bought_pairs(t.shop_orders, t.order_lines, "paid_loose", ordered_only=True))
-    return anchors, known, recommend.cross_sell_pool(s.catalog, s.scores)
+    anchors = _written(s.spark, history.completed_purchase_anchor(t.shop_orders, t.order_lines, t.item_products),
+                       "anchors")
+    known = _written(s.spark, recommend.known_pairs(
+        anchors.select("user_id", "item_id"), recommend.wishlisted_pairs(t.wishlists),
+        recommend.bought_pairs(t.shop_orders, t.order_lines, "paid_loose", ordered_only=True)), "known")
+    return anchors, known, _written(s.spark, recommend.cross_sell_pool(s.catalog, s.scores), "pool")
 
 
 def series_cross_sell(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 6) -> DataFrame:
@@ -427,7 +440,7 @@ def restock_digest(spark, tables_dir, as_of=DEFAULT_AS_OF, cap: int = 10) -> Dat
     """For each customer: which wishlisted items came back last week (first
     ``cap`` in feed order) and which voucher tier they earn."""
     s = _snap(spark, tables_dir, as_of)
-    feed = _restock_feed(s)
+    feed = _written(spark, _restock_feed(s), "feed")
     digest = ranking.collect_digest(feed.select("user_id", "item_id", "pos"), cap)
     tiers = vouchers.margin_tier(feed.filter(F.col("pos") <= cap).select("user_id", "margin"))
     return digest.join(tiers, "user_id").select("user_id", "item_ids", "item_count", "tier")
@@ -445,7 +458,7 @@ def extend_scope(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _snap(spark, tables_dir, as_of)
     t = s.tables
     live = vouchers.live_vouchers(t.vouchers, t.voucher_rules, "WBI8-%", None, s.clock.as_of)
-    digest = ranking.collect_digest(_restock_feed(s).select("user_id", "item_id", "pos"), 10)
+    digest = ranking.collect_digest(_written(spark, _restock_feed(s), "feed").select("user_id", "item_id", "pos"), 10)
     additions = live.join(digest, "user_id").select("voucher_id", "item_ids")
     return vouchers.extend_scope(t.voucher_rules, additions)
 

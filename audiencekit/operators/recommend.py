@@ -161,6 +161,13 @@ def discount_rows(items: DataFrame, products: DataFrame, today) -> DataFrame:
     return j.withColumns({f"is_{k}": v for k, v in discount_profile_flags(today).items()})
 
 
+def named_wishlist_rows(wishlists: DataFrame, drows: DataFrame) -> DataFrame:
+    """Wishlist rows whose item has a live named discount: the only rows the
+    discount lists (sendable items, series interests, fill pool) can use."""
+    named = drows.filter(F.col("is_named")).select("item_id").distinct()
+    return wishlists.join(named, "item_id", "left_semi")
+
+
 def series_interests(wishlists: DataFrame, drows: DataFrame) -> DataFrame:
     """Distinct (user, series) of wishlisted items with a live named discount."""
     named = drows.filter(F.col("is_named") & F.col("series_id").isNotNull()).select("item_id", "series_id").distinct()

@@ -25,7 +25,7 @@ from audiencekit.operators.ranking import (
 )
 from audiencekit.operators.recommend import (
     backfill_personal, backfill_ready, backfill_related, bought_pairs, carted_pairs, category_cross_sell,
-    cross_sell_grid, cross_sell_pool, discount_fill, discount_grid, fill_pool, known_pairs, related_items,
+    cross_sell_grid, cross_sell_pool, discount_fill, named_wishlist_rows, discount_grid, fill_pool, known_pairs, related_items,
     series_cross_sell, series_interests, voucher_scope, wishlisted_in_pool, wishlisted_pairs,
 )
 from audiencekit.operators.suppression import logged_this_year, prior_campaign_years
@@ -375,7 +375,7 @@ def discount_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     prefix, feature, _ = CAMPAIGNS["discount"]
     aud = Q.discount_audience(t.app_users, t.wishlists, snap.starting(), t.delivery_logs, clock).join(_users(snap), "user_id")
     users = aud.select("user_id")
-    wl = t.wishlists.join(users, "user_id", "left_semi")
+    wl = snap.stage(named_wishlist_rows(t.wishlists.join(users, "user_id", "left_semi"), snap.discounts), "discount_wishlists")
     wished = snap.stage(discounted_wishlist_top_k(wl, snap.sendable(), 12), "discount_wished")
     pool = fill_pool(snap.discounts)
     fill = snap.stage(discount_fill(series_interests(wl, snap.discounts), pool, wishlisted_in_pool(wl, pool), clock.as_of, 12),

@@ -13,6 +13,7 @@ from audiencekit.operators.catalog import discount_price_expr, down_payment_expr
 from audiencekit.operators.history import order_history
 from audiencekit.operators.profiles import ITEM_PROFILES, with_item_profiles
 from audiencekit.operators.recommend import discount_rows
+from audiencekit.session import write_and_read
 from audiencekit.sources.tables import Tables, unique_products
 
 
@@ -38,9 +39,7 @@ class Snapshot:
         """
         if not self.stage_dir:
             return df
-        path = f"{self.stage_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return write_and_read(df, f"{self.stage_dir}/{name}")
 
     @property
     def spark(self):

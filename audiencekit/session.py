@@ -65,3 +65,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         os.makedirs(path, exist_ok=True)
         return path
     return f"{root.rstrip('/')}/audiencekit/{purpose}/{uuid.uuid4().hex}"
+
+
+def write_and_read(df, path: str):
+    """Write ``df`` as Parquet to ``path`` (shared storage) and return a scan of it.
+
+    Later plans start from the written copy: its lineage is cut, it is
+    computed once however many branches reuse it, and reads of it get column
+    pruning and pushed filters.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
