@@ -81,8 +81,15 @@ def item_affinity(actions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per (user, item): total stored weight and last action time over all
     time, for ``open`` items with a series (catalog from item_catalog)."""
     eligible = catalog.filter(F.col("is_open") & F.col("series_id").isNotNull()).select("item_id", "series_id")
-    deduped = distinct_actions(actions.select("action_id", "user_id", "item_id", "weight", "created_at"))
-    per_pair = deduped.groupBy("user_id", "item_id").agg(
+    # Only actions on eligible items matter, so the semi-join runs first. One
+    # shuffle on (user_id, item_id) then serves both the removal of repeated
+    # action ids (copies share user and item) and the per-pair sums; a hot
+    # item is spread over its many users.
+    kept = actions.select("action_id", "user_id", "item_id", "weight", "created_at").join(
+        eligible.select("item_id"), "item_id", "left_semi").repartition("user_id", "item_id")
+    once = kept.groupBy("user_id", "item_id", "action_id").agg(
+        F.first("weight").alias("weight"), F.max("created_at").alias("created_at"))
+    per_pair = once.groupBy("user_id", "item_id").agg(
         F.coalesce(F.sum("weight"), F.lit(0)).cast("long").alias("weight"),
         F.max("created_at").alias("last_action_at"),
     )
