@@ -116,3 +116,83 @@ def test_live_vouchers_picks_latest_expiry_and_skips_spent(spark):
     rules = spark.createDataFrame([(i, "user", " 42 ") for i in range(1, 8)], "voucher_id bigint, rule_type string, rule_value string")
     out = vouchers.live_vouchers(v, rules, "WBI8-%", None, CLOCK.as_of).collect()
     assert [(r["user_id"], r["voucher_id"]) for r in out] == [(42, 2)]
+
+
+def voucher_rows(spark, rows):
+    from audiencekit.sources.tables import schema_of
+
+    schema = schema_of("vouchers")
+    full = []
+    for r in rows:
+        base = {f.name: None for f in schema.fields}
+        base.update({"claims": [], "is_active": 1, "amount": 10, "max_discount": 1, "min_purchase": 0,
+                     "name": "x", "start_at": datetime(2026, 1, 1), "created_at": datetime(2026, 1, 1)})
+        base.update(r)
+        full.append(tuple(base[f.name] for f in schema.fields))
+    return spark.createDataFrame(full, schema)
+
+
+def test_issue_vouchers_returns_existing_and_creates_new(spark):
+    from audiencekit.config import BIRTHDAY_POLICY, WINBACK_POLICY
+
+    old = voucher_rows(spark, [dict(id=77, code="OLDCODE", amount=5, name="Old one", expired_at=datetime(2026, 9, 1))])
+    coded = spark.createDataFrame([(1, "OLDCODE", "Ann"), (2, "NEWCODE", "  Bo Lee\t")],
+                                  "user_id bigint, code string, user_name string")
+    start = datetime(2026, 7, 10, 16)
+    got = {r["code"]: r for r in vouchers.issue_vouchers(coded, old, BIRTHDAY_POLICY, start).collect()}
+    assert (got["OLDCODE"]["existed"], got["OLDCODE"]["voucher_id"], got["OLDCODE"]["amount"]) == (True, 77, 5)
+    new = got["NEWCODE"]
+    assert not new["existed"] and new["voucher_id"] != 77
+    assert (new["amount"], new["max_discount"], new["min_purchase"]) == (15, 150_000, 0)
+    assert (new["start_at"], new["expired_at"]) == (start, datetime(2026, 7, 24, 16))
+    assert new["name"] == "Birthday voucher Bo Lee"
+    wb = vouchers.issue_vouchers(coded.filter("user_id = 2"), old, WINBACK_POLICY, start).first()
+    assert (wb["amount"], wb["max_discount"], wb["min_purchase"], wb["name"]) == (12, 130_000, 300_000, "Welcome back voucher")
+
+
+def test_blank_owner_is_an_error(spark):
+    from audiencekit.config import BIRTHDAY_POLICY
+
+    coded = spark.createDataFrame([(None, "C1", "x")], "user_id bigint, code string, user_name string")
+    with pytest.raises(Exception):
+        vouchers.issue_vouchers(coded, voucher_rows(spark, []), BIRTHDAY_POLICY, datetime(2026, 7, 10)).collect()
+
+
+def test_link_pricing_by_id_or_code(spark):
+    from audiencekit.config import ANNIVERSARY_POLICY
+
+    old = voucher_rows(spark, [dict(id=5, code="PRICE-A"), dict(id=6, code="PRICE-B")])
+    new = spark.createDataFrame([(100,), (101,)], "voucher_id bigint")
+    by_code = vouchers.link_pricing(new, old, ANNIVERSARY_POLICY.with_parent(code="PRICE-B"), datetime(2026, 7, 10))
+    assert sorted((r["voucher_id"], r["pricing_voucher_id"], r["alias_mode"]) for r in by_code.collect()) == [
+        (100, 6, "pricing_only"), (101, 6, "pricing_only")]
+    by_id = vouchers.link_pricing(new, old, ANNIVERSARY_POLICY.with_parent(voucher_id=42), datetime(2026, 7, 10))
+    assert {r["pricing_voucher_id"] for r in by_id.collect()} == {42}
+    with pytest.raises(Exception):
+        vouchers.link_pricing(new, old, ANNIVERSARY_POLICY.with_parent(code="NOPE"), datetime(2026, 7, 10)).collect()
+
+
+def test_expand_rules_order_and_encoding(spark):
+    from audiencekit.config import RuleTemplate, VoucherPolicy
+
+    policy = VoucherPolicy(
+        campaign="restock", title="t", percent=8, cap=1,
+        rules=(RuleTemplate("item_age_min", "30", None), RuleTemplate("user", "9", "include"),
+               RuleTemplate("item_id", "{{item_ids}}", " "), RuleTemplate(" ", "1", "include")),
+        business_rules=(RuleTemplate("gp_ratio_min", " 35 , 40 ", "exclude"), RuleTemplate("owner", "{{user_id}}", "include"),
+                        RuleTemplate("empty_scope", "", "include")),
+        item_types=("ready",),
+    )
+    new = spark.createDataFrame([(1, 42), (2, 43)], "voucher_id bigint, user_id bigint")
+    scope = spark.createDataFrame([(1, [7, 8]), (2, [])], "voucher_id bigint, item_ids array<bigint>")
+    rows = vouchers.expand_rules(new, scope, policy, datetime(2026, 7, 10)).collect()
+    got = {}
+    for r in sorted(rows, key=lambda r: (r["voucher_id"], r["seq"])):
+        got.setdefault(r["voucher_id"], []).append((r["seq"], r["rule_type"], r["rule_value"], r["rule_operator"]))
+    assert got[1] == [
+        (1, "user", "42", "include"), (2, "item_age_min", "30", "include"), (3, "item_id", "[7,8]", "include"),
+        (4, "gp_ratio_min", "[35,40]", "exclude"), (5, "owner", "42", "include"), (6, "empty_scope", "[7,8]", "include"),
+        (7, "item_type", '["ready"]', "include"),
+    ]
+    # an empty scope resolves to nothing, so those templates give no row
+    assert [x[1] for x in got[2]] == ["user", "item_age_min", "gp_ratio_min", "owner", "item_type"]
