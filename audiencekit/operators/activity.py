@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencekit.functions.dates import ts_lit
@@ -100,13 +100,21 @@ def converted_in_window(windows: DataFrame, orders: DataFrame) -> DataFrame:
     """Per input window (user_id, from_ts, to_ts): a not_cancelled order in
     [from_ts, to_ts)? Input rows keep their multiplicity.
 
-    Windows are numbered so repeated windows stay separate; the range test is
-    a theta condition on the user equi-join.
+    A window holds an order exactly when the user's first order at or after
+    from_ts comes before to_ts. Windows and orders are sorted together per
+    user (a window sorts before an order at the same instant) and a running
+    minimum over the following rows finds that first order, so a user with
+    many windows and many orders costs one sort, never all window-order pairs.
     """
-    w = windows.withColumn("_wid", F.monotonically_increasing_id())
-    o = orders.filter(order_profile("not_cancelled")).select(F.col("user_id").alias("_ou"), F.col("created_at").alias("_ot"))
-    cond = (w["user_id"] == o["_ou"]) & (o["_ot"] >= w["from_ts"]) & (o["_ot"] < w["to_ts"])
-    hits = w.join(o, cond, "left_semi").select("_wid").withColumn("_hit", F.lit(True))
-    return w.join(hits, "_wid", "left").select(
-        "user_id", "from_ts", "to_ts", F.coalesce("_hit", F.lit(False)).alias("converted")
+    w = windows.select("user_id", "from_ts", "to_ts", F.col("from_ts").alias("_t"), F.lit(0).alias("_kind"),
+                       F.lit(None).cast("timestamp_ntz").alias("_order_at"))
+    o = orders.filter(order_profile("not_cancelled") & F.col("user_id").isNotNull()).select(
+        "user_id", F.lit(None).cast("timestamp_ntz").alias("from_ts"), F.lit(None).cast("timestamp_ntz").alias("to_ts"),
+        F.col("created_at").alias("_t"), F.lit(1).alias("_kind"), F.col("created_at").alias("_order_at"))
+    ahead = (Window.partitionBy("user_id").orderBy(F.col("_t").asc_nulls_last(), "_kind")
+             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    marked = w.unionByName(o).withColumn("_next_order", F.min("_order_at").over(ahead))
+    return marked.filter(F.col("_kind") == 0).select(
+        "user_id", "from_ts", "to_ts",
+        F.coalesce(F.col("_next_order") < F.col("to_ts"), F.lit(False)).alias("converted"),
     )

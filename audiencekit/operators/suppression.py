@@ -20,18 +20,21 @@ def _live_rows(log: DataFrame, feature: str | tuple[str, ...]) -> DataFrame:
 
 def suppress_recent(audience: DataFrame, log: DataFrame, feature: str, since: datetime) -> DataFrame:
     """Drop users with a live log row of ``feature`` created at or after ``since``."""
-    recent = _live_rows(log, feature).filter(F.col("created_at") >= ts_lit(since)).select("user_id")
+    recent = _live_rows(log, feature).filter(F.col("created_at") >= ts_lit(since)).select("user_id").distinct()
     return audience.join(recent, "user_id", "left_anti")
 
 
 def suppress_since_activity(audience: DataFrame, log: DataFrame, feature: str) -> DataFrame:
     """Drop users with a live row of ``feature`` at or after their own last_activity.
 
-    An equi-join on user_id with a theta condition; no nested loop.
+    A live row at or after the activity exists exactly when the user's newest
+    live row is, so the log is first reduced to one newest time per user (a
+    map-side combined aggregate, which also tames a user with very many log
+    rows), then compared on a plain equi-join.
     """
-    rows = _live_rows(log, feature).select(F.col("user_id").alias("_uid"), F.col("created_at").alias("_logged"))
-    cond = (audience["user_id"] == rows["_uid"]) & (rows["_logged"] >= audience["last_activity"])
-    return audience.join(rows, cond, "left_anti")
+    newest = _live_rows(log, feature).groupBy(F.col("user_id").alias("_uid")).agg(F.max("created_at").alias("_logged"))
+    cond = (audience["user_id"] == newest["_uid"]) & (newest["_logged"] >= audience["last_activity"])
+    return audience.join(newest, cond, "left_anti")
 
 
 def announced_pairs(log: DataFrame, as_of: datetime, days: int = 90) -> DataFrame:
