@@ -156,7 +156,7 @@ def email_conversions(spark, tables_dir, as_of=DEFAULT_AS_OF, days: int = 7) ->
     windows = t.delivery_logs.filter(profiles.live_status() & F.col("user_id").isNotNull()).select(
         "user_id", F.col("created_at").alias("from_ts"),
         (F.col("created_at") + F.expr(f"INTERVAL {int(days)} DAYS")).alias("to_ts"))
-    return activity.converted_in_window(windows, t.shop_orders)
+    return activity.converted_in_window(windows, t.shop_orders).select("user_id", "from_ts", "to_ts", "converted")
 
 
 def exclude_known(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 12) -> DataFrame:
@@ -483,6 +483,15 @@ def log_run_summary(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return run_summary(runs, outcomes)
 
 
+def campaign_conversions(spark, tables_dir, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Per campaign feature and send day: live emails, how many were followed
+    by a non-cancelled order within ``days`` days, and the conversion rate."""
+    from audiencekit.plans.reports import campaign_conversions as conversions
+
+    t = load_tables(spark, tables_dir)
+    return conversions(t.delivery_logs, t.shop_orders, days)
+
+
 # -------------------------------------------------------------- planning
 def audience_calendar(spark, tables_dir, as_of=DEFAULT_AS_OF, days: int = 28, first: date | None = None,
                       last: date | None = None, hour: int | None = None) -> DataFrame:

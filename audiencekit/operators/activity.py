@@ -97,8 +97,9 @@ def item_affinity(actions: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def converted_in_window(windows: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per input window (user_id, from_ts, to_ts): a not_cancelled order in
-    [from_ts, to_ts)? Input rows keep their multiplicity.
+    """Per input window (user_id, from_ts, to_ts, any other columns): a
+    not_cancelled order in [from_ts, to_ts)? Input rows keep their
+    multiplicity and their other columns; ``converted`` is added.
 
     A window holds an order exactly when the user's first order at or after
     from_ts comes before to_ts. Windows and orders are sorted together per
@@ -106,15 +107,13 @@ def converted_in_window(windows: DataFrame, orders: DataFrame) -> DataFrame:
     minimum over the following rows finds that first order, so a user with
     many windows and many orders costs one sort, never all window-order pairs.
     """
-    w = windows.select("user_id", "from_ts", "to_ts", F.col("from_ts").alias("_t"), F.lit(0).alias("_kind"),
-                       F.lit(None).cast("timestamp_ntz").alias("_order_at"))
+    cols = windows.columns
+    w = windows.withColumns({"_t": F.col("from_ts"), "_kind": F.lit(0),
+                             "_order_at": F.lit(None).cast("timestamp_ntz")})
     o = orders.filter(order_profile("not_cancelled") & F.col("user_id").isNotNull()).select(
-        "user_id", F.lit(None).cast("timestamp_ntz").alias("from_ts"), F.lit(None).cast("timestamp_ntz").alias("to_ts"),
-        F.col("created_at").alias("_t"), F.lit(1).alias("_kind"), F.col("created_at").alias("_order_at"))
+        "user_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"), F.col("created_at").alias("_order_at"))
     ahead = (Window.partitionBy("user_id").orderBy(F.col("_t").asc_nulls_last(), "_kind")
              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    marked = w.unionByName(o).withColumn("_next_order", F.min("_order_at").over(ahead))
+    marked = w.unionByName(o, allowMissingColumns=True).withColumn("_next_order", F.min("_order_at").over(ahead))
     return marked.filter(F.col("_kind") == 0).select(
-        "user_id", "from_ts", "to_ts",
-        F.coalesce(F.col("_next_order") < F.col("to_ts"), F.lit(False)).alias("converted"),
-    )
+        *cols, F.coalesce(F.col("_next_order") < F.col("to_ts"), F.lit(False)).alias("converted"))
\ No newline at end of file

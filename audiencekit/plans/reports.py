@@ -44,3 +44,19 @@ def skip_reasons(log: DataFrame, k: int = 10) -> DataFrame:
         "feature", "run_date", F.col("rank").cast("int"), "reason", F.col("rows").cast("long"),
         F.greatest(F.col("_n") - F.lit(k), F.lit(0)).cast("long").alias("remaining"),
     )
+
+
+def campaign_conversions(log: DataFrame, orders: DataFrame, days: int = 7) -> DataFrame:
+    """Per campaign feature and send day: live emails (queued, sending or
+    sent, with a known customer), how many were followed by a non-cancelled
+    order of that customer within ``days`` days of the email, and the rate."""
+    from audiencekit.operators.activity import converted_in_window
+    from audiencekit.operators.profiles import live_status
+
+    emails = log.filter(live_status() & F.col("user_id").isNotNull()).select(
+        "user_id", "feature", F.col("created_at").alias("from_ts"),
+        (F.col("created_at") + F.expr(f"INTERVAL {int(days)} DAYS")).alias("to_ts"))
+    flagged = converted_in_window(emails, orders)
+    return flagged.groupBy("feature", F.to_date("from_ts").alias("send_date")).agg(
+        F.count(F.lit(1)).alias("emails"), F.sum(F.col("converted").cast("long")).alias("converted"),
+    ).select("feature", "send_date", "emails", "converted", (F.col("converted") / F.col("emails")).alias("conversion_rate"))
