@@ -7,8 +7,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from audiencekit.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1 (and the small dirty copy 'odd')."""
@@ -20,6 +18,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from audiencekit.session import build_session
+
     session = build_session("local[8]", shuffle_partitions=8, app="audiencekit-tests")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="audiencekit-tests-"))
