@@ -150,3 +150,27 @@ def test_audience_calendar_matches_single_day_audiences(spark, tables_dir):
         as_of = f"{day.isoformat()} 16:00:00"
         for campaign, job in single.items():
             assert got[(day, campaign)] == job(spark, tables_dir, as_of).count(), (day, campaign)
+
+
+def test_profiles_pass_when_any_product_row_passes(spark):
+    from audiencekit.operators.profiles import sellable_items
+    from audiencekit.plans.context import Snapshot
+    from audiencekit.sources.tables import Tables
+
+    items = spark.createDataFrame([
+        (1, "a", None, "PO", 5, 1, None, 1, None, None, None, None, None, None, None, datetime(2026, 1, 1), None, []),
+        (2, "b", None, "ready", 5, 1, None, 1, None, None, None, None, None, None, None, datetime(2026, 1, 1), None, []),
+        (3, "c", None, "po", 5, 1, None, 1, None, None, None, None, None, None, None, datetime(2026, 1, 1), None, []),
+    ], schema_of("catalog_items"))
+    products = spark.createDataFrame([
+        # item 1: one product row past its deadline, one still open
+        (1, 10, None, None, None, None, 1, None, date(2026, 7, 1), None, None, None),
+        (1, 10, None, None, None, None, 1, None, date(2026, 8, 1), None, None, None),
+        # item 3: its only product row is past its deadline
+        (3, 10, None, None, None, None, 1, None, date(2026, 7, 9), None, None, None),
+    ], schema_of("item_products"))
+    want = {r["item_id"] for r in sellable_items(items, products, CLOCK.today).filter("profile = 'ready_or_po'").collect()}
+    assert want == {1, 2}  # item 2 has no product row, so no deadline
+    tables = Tables(**{name: None for name in Tables.__dataclass_fields__}).replace(catalog_items=items, item_products=products)
+    flags = Snapshot(tables, CLOCK).items
+    assert {r["item_id"] for r in flags.filter("is_ready_or_po").collect()} == want
