@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,12 +58,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root.replace("file:", ""), "audiencekit", purpose, uuid.uuid4().hex)
-    if root.startswith("file:") or "://" not in root:
-        os.makedirs(path, exist_ok=True)
-        return path
-    return f"{root.rstrip('/')}/audiencekit/{purpose}/{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark).rstrip('/')}/audiencekit/{purpose}/{uuid.uuid4().hex}"
 
 
 def write_and_read(df, path: str):
