@@ -62,13 +62,20 @@ class WordStore:
     def _places(self, words: list[str]) -> np.ndarray:
         """Where the store has each word, after adding the new ones."""
         known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
+        places = [known.get(w, -1) for w in words]
+        missing = [i for i, p in enumerate(places) if p < 0]
+        new = list(dict.fromkeys(words[i] for i in missing))
         for word, ids in zip(new, self.encode_words(new), strict=True):
             known[word] = len(self.starts)
             self.starts.append(len(self.pool))
             self.lengths.append(len(ids))
             self.pool.extend(ids)
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        for i in missing:
+            places[i] = known[words[i]]
+        return np.array(places, np.int64)
+
+    def _ids(self, place: int) -> Sequence[int]:
+        return self.pool[self.starts[place] : self.starts[place] + self.lengths[place]]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids begin (one more entry than texts)."""
@@ -85,7 +92,7 @@ class WordStore:
         bounds = bounds - bounds[0]
         coded = pieces.flatten().dictionary_encode()
         words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        places = self._places([self.later_space + w for w in words])[codes]
+        places = self._places([self.later_space + w for w in words] if self.later_space else words)[codes]
         if self.first_space != self.later_space:
             places[bounds[:-1]] = self._places([self.first_space + words[c] for c in codes[bounds[:-1]]])
         if wide.any():
@@ -122,8 +129,9 @@ class WordEncoder(WordStore):
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode_words(self, words: list[str]) -> Iterator[list[int]]:
-        model = self.tokenizer.model
+    def encode_words(self, words: list[str]) -> Iterator[Sequence[int]]:
+        tokenize, known = self.tokenizer.model.tokenize, self.known
+        marks = {m: array("I", [t.id for t in tokenize(m)]) for m in ".,"} | {"": array("I")}
         for word in words:
             if not (found := _PLAIN_WORD(word)):
                 yield self._whole(word)
@@ -131,8 +139,11 @@ class WordEncoder(WordStore):
             letters, mark = found.groups()
             if self.lowers:
                 letters = letters.lower()
-            ids = [t.id for t in model.tokenize(letters.translate(self.letters))]
-            yield ids + [t.id for t in model.tokenize(mark)] if mark else ids
+            # The same letters may be known without the mark or in lower case.
+            if letters != word and letters in known:
+                yield self._ids(known[letters]) + marks[mark]
+            else:
+                yield array("I", [t.id for t in tokenize(letters.translate(self.letters))]) + marks[mark]
 
 
 @lru_cache(maxsize=2)

@@ -122,7 +122,7 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(cells, kinds, strict=True)], names)
 
         for batch in batches:
-            for a, b in slices(batch.column("text"), 2 << 20):
+            for a, b in slices(batch.column("text"), 4 << 20):
                 rows = batch.slice(a, b - a)
                 own, bounds = with_end(*encoder.encode(rows.column("text")), end_id)
                 doc_ids += rows.column("doc_id").to_pylist()
