@@ -391,7 +391,7 @@ def backfill_ready(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 12) -> DataF
 def backfill_related(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 3) -> DataFrame:
     s = _snap(spark, tables_dir, as_of)
     t = s.tables
-    users = t.cart_lines.select("user_id").distinct()
+    users = s.history.select("user_id").distinct()
     related = related_items(spark, tables_dir, as_of, k)
     return recommend.backfill_related(users, related, ranking.most_viewed(s.catalog, 3), s.history,
                                       s.links.placeholder_name, k)

@@ -103,17 +103,17 @@ def converted_in_window(windows: DataFrame, orders: DataFrame) -> DataFrame:
 
     A window holds an order exactly when the user's first order at or after
     from_ts comes before to_ts. Windows and orders are sorted together per
-    user (a window sorts before an order at the same instant) and a running
-    minimum over the following rows finds that first order, so a user with
-    many windows and many orders costs one sort, never all window-order pairs.
+    user, latest first (an order sorts before a window at the same instant),
+    and a running minimum of the order times so far is that first order. So a
+    user with many windows and many orders costs one sort and one pass.
     """
     cols = windows.columns
     w = windows.withColumns({"_t": F.col("from_ts"), "_kind": F.lit(0),
                              "_order_at": F.lit(None).cast("timestamp_ntz")})
     o = orders.filter(order_profile("not_cancelled") & F.col("user_id").isNotNull()).select(
         "user_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"), F.col("created_at").alias("_order_at"))
-    ahead = (Window.partitionBy("user_id").orderBy(F.col("_t").asc_nulls_last(), "_kind")
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    ahead = (Window.partitionBy("user_id").orderBy(F.col("_t").desc_nulls_first(), F.desc("_kind"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     marked = w.unionByName(o, allowMissingColumns=True).withColumn("_next_order", F.min("_order_at").over(ahead))
     return marked.filter(F.col("_kind") == 0).select(
         *cols, F.coalesce(F.col("_next_order") < F.col("to_ts"), F.lit(False)).alias("converted"))
\ No newline at end of file

@@ -18,13 +18,13 @@ WITH {views}, anchor AS (
 named AS (
   SELECT user_id FROM history
   QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY pos DESC) = 1 AND name <> '' AND name <> 'Item'
-), cart_users AS (SELECT DISTINCT user_id FROM cart_lines),
+), customers AS (SELECT DISTINCT user_id FROM history),
 src AS (
   SELECT user_id, 1 AS prio, pos, item_id FROM related
-  UNION ALL SELECT u.user_id, 2, m.pos, m.item_id FROM cart_users u CROSS JOIN most_viewed m
+  UNION ALL SELECT u.user_id, 2, m.pos, m.item_id FROM customers u CROSS JOIN most_viewed m
 ), best AS (
   SELECT s.user_id, s.item_id, min(s.prio * 1000 + s.pos) AS k FROM src s
-  JOIN cart_users u ON u.user_id = s.user_id JOIN named n ON n.user_id = s.user_id
+  JOIN customers u ON u.user_id = s.user_id JOIN named n ON n.user_id = s.user_id
   GROUP BY s.user_id, s.item_id
 )
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY k)::INTEGER AS pos, item_id FROM best

@@ -65,7 +65,7 @@ def resolve_recipients(terms: DataFrame, users: DataFrame, exact: bool = False)
     Per term an exact case-insensitive name match wins, then the lowest id."""
     t = terms.select("term", strip_ws("term").alias("_t"))
     by_id = t.filter(F.col("_t").rlike(r"^[0-9]+$")).join(
-        users.select("user_id"), F.col("_t").cast("long") == F.col("user_id"), "inner"
+        users.select("user_id"), F.col("_t").try_cast("long") == F.col("user_id"), "inner"
     ).select("term", "user_id", F.lit(False).alias("_exact_name"))
     matches = by_id
     if not exact:

@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from audiencekit.plans.campaigns import BUILDERS, CampaignPlan
 from audiencekit.plans.context import Snapshot
 from audiencekit.plans.reports import run_summary
 from audiencekit.sources.ledger import log_failed_update, log_queued_merge, log_skipped_merge
-from audiencekit.sources.outbox import export_job_payloads, marker_exists, write_marker
+from audiencekit.sources.outbox import export_job_payloads, marker_exists, path_exists, write_marker
 from audiencekit.sources.tables import SCHEMAS, Tables, load_tables, schema_of
 
 STATE_TABLES = ("delivery_logs", "vouchers", "voucher_rules", "voucher_pricing_aliases")
@@ -53,6 +54,9 @@ class RunStopped(RuntimeError):
     """Raised when a run is deliberately stopped after a step (for drills)."""
 
 
+COMMIT_SCHEMA = "run_id string, committed_at string, tables string"
+
+
 class StateStore:
     """Base tables (read-only input) plus committed state snapshots."""
 
@@ -67,14 +71,37 @@ class StateStore:
     def current_paths(self) -> dict[str, str]:
         """Table -> folder of its latest committed snapshot (or base file)."""
         paths = {t: f"{self.base_dir}/{t}.parquet" for t in STATE_TABLES}
-        try:
-            commits = self.spark.read.json(self.path("_commits", "*")).orderBy("committed_at", "run_id").collect()
-        except Exception:
-            commits = []
-        for row in commits:
+        for row in self.commits():
             paths.update(json.loads(row["tables"]))
         return paths
 
+    def commits(self) -> list:
+        """One row per committed run, oldest first. A missing folder means none; an unreadable record is an error."""
+        if not path_exists(self.spark, self.path("_commits")):
+            return []
+        records = self.spark.read.schema(COMMIT_SCHEMA).option("mode", "FAILFAST").json(self.path("_commits", "*"))
+        return records.orderBy("committed_at", "run_id").collect()
+
+    def claim(self, number: int, run_id: str) -> bool:
+        """Take a commit number for this run unless another has it, so that no two runs commit on the same state.
+
+        Creating the file is atomic. A run that stopped between its claim and
+        its commit keeps the number, and resuming it goes on.
+        """
+        jvm, path = self.spark._jvm, self.path("_claims", f"{number:09d}")
+        where = jvm.org.apache.hadoop.fs.Path(path)
+        store = where.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not store.exists(where):
+            try:
+                out = store.create(where, False)
+                out.write(bytearray(run_id.encode()))
+                out.close()
+            except Py4JJavaError:
+                if not store.exists(where):
+                    raise
+        owner = self.spark.read.text(path).first()
+        return owner is not None and owner["value"] == run_id
+
     def tables(self, paths: dict[str, str] | None = None) -> Tables:
         base = load_tables(self.spark, self.base_dir)
         paths = paths or self.current_paths()
@@ -117,10 +144,8 @@ def materialize(store: StateStore, plans: list[CampaignPlan], run_id: str, input
 
 
 def _read_part(store: StateStore, run_id: str, campaign: str, part: str) -> DataFrame | None:
-    try:
-        return store.spark.read.parquet(store.path("runs", run_id, campaign, part))
-    except Exception:
-        return None
+    path = store.path("runs", run_id, campaign, part)
+    return store.spark.read.parquet(path) if path_exists(store.spark, path) else None
 
 
 def _union(frames: list[DataFrame | None], part: str, spark: SparkSession) -> DataFrame:
@@ -133,13 +158,17 @@ def _union(frames: list[DataFrame | None], part: str, spark: SparkSession) -> Da
 
 
 def finish_run(store: StateStore, run_id: str, as_of: datetime, stop_after: str | None = None) -> dict[str, str]:
-    """Derive every state write from the materialized run, then commit."""
+    """Apply the changes of the materialized run to the current state, then commit.
+
+    The state is that of now, not of when the run began, so what other runs
+    committed in between stays.
+    """
     from audiencekit.operators.vouchers import apply_scope_changes, check_new_ids
 
     spark = store.spark
     meta = json.loads(spark.read.json(store.path("runs", run_id, "_materialized")).first()["meta"])
-    inputs = meta["inputs"]
-    old = store.tables(inputs)
+    number = len(store.commits())
+    old = store.tables()
     campaigns = [m["campaign"] for m in meta["plans"]]
 
     def parts(name: str) -> DataFrame:
@@ -162,7 +191,7 @@ def finish_run(store: StateStore, run_id: str, as_of: datetime, stop_after: str
 
     queued, skipped = parts("queued"), parts("skipped")
     failures = spark.createDataFrame([], "job_id string, attempt int, reason string")
-    error = None
+    errors: dict[str, str] = {}
     for c in campaigns:
         p = _read_part(store, run_id, c, "payloads")
         if p is None or p.schema["fields"].dataType.simpleString() == "struct<x:int>":
@@ -172,10 +201,10 @@ def finish_run(store: StateStore, run_id: str, as_of: datetime, stop_after: str
         except Exception as exc:
             # A failed publish marks the campaign's queued jobs failed, which
             # lifts their cooldown for the next run.
-            error = f"publish failed: {type(exc).__name__}"
+            errors[c] = f"publish failed: {type(exc).__name__}"
             q = _read_part(store, run_id, c, "queued")
             if q is not None:
-                failures = failures.unionByName(q.select("job_id", F.lit(1).alias("attempt"), F.lit(error).alias("reason")))
+                failures = failures.unionByName(q.select("job_id", F.lit(1).alias("attempt"), F.lit(errors[c]).alias("reason")))
     if stop_after == "outbox":
         raise RunStopped("stopped after outbox")
 
@@ -184,7 +213,12 @@ def finish_run(store: StateStore, run_id: str, as_of: datetime, stop_after: str
     log = log_failed_update(log, failures, as_of)
     log.write.mode("overwrite").parquet(out["delivery_logs"])
 
-    runs = spark.createDataFrame([(m["campaign"], run_id, bool(m["weekday_skipped"]), error) for m in meta["plans"]],
+    if not store.claim(number, run_id):
+        if len(store.commits()) == number:
+            raise RuntimeError(f"another run is committing; resume run {run_id} after it")
+        return finish_run(store, run_id, as_of, stop_after)  # on the state that the other run left
+
+    runs = spark.createDataFrame([(m["campaign"], run_id, bool(m["weekday_skipped"]), errors.get(m["campaign"])) for m in meta["plans"]],
                                  "campaign string, run_id string, weekday_skipped boolean, error string")
     outcomes = _outcomes(store, run_id, campaigns, failures)
     run_summary(runs, outcomes).write.mode("overwrite").parquet(store.path("reports", run_id))
