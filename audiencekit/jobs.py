@@ -13,7 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencekit.config import CampaignConfig, Links, RunClock
+from audiencekit.config import CampaignConfig, Links, RunClock, VoucherPolicy
 from audiencekit.operators import activity, audiences, catalog, events, history, profiles, ranking, recommend
 from audiencekit.operators import suppression, vouchers
 from audiencekit.plans import planning
@@ -22,7 +22,7 @@ from audiencekit.plans.reports import run_summary, skip_reasons
 from audiencekit.plans.runner import StateStore, resume_run, run_campaigns, run_jobs, RunStopped
 from audiencekit.session import scratch_folder, write_and_read
 from audiencekit.sources import outbox
-from audiencekit.sources.ledger import log_queued_merge, log_skipped_merge
+from audiencekit.sources.ledger import log_failed_update, log_queued_merge, log_skipped_merge
 from audiencekit.sources.tables import load_tables
 
 DEFAULT_AS_OF = "2026-07-10 16:00:00"
@@ -32,6 +32,16 @@ def _snap(spark: SparkSession, tables_dir: str, as_of: str, links: Links = Links
     return Snapshot(load_tables(spark, tables_dir), RunClock.of(as_of), links)
 
 
+def _staged_snap(spark: SparkSession, tables_dir: str, as_of: str) -> Snapshot:
+    """A snapshot that writes the frames which a whole campaign reuses, so each large table is scanned once."""
+    return Snapshot(load_tables(spark, tables_dir), RunClock.of(as_of), stage_dir=scratch_folder(spark, "stage"))
+
+
+def _stored(spark: SparkSession, out_dir: str | None, table: str) -> str:
+    """Where a job writes the new version of a table: below ``out_dir``, or a new shared folder without one."""
+    return f"{(out_dir or scratch_folder(spark, 'tables')).rstrip('/')}/{table}"
+
+
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a frame that several branches of one job reuse to a new folder
     under the shared checkpoint root and read it back, so the large order
@@ -450,15 +460,58 @@ def live_vouchers(spark, tables_dir, as_of=DEFAULT_AS_OF, like: str = "WBI8-%",
     return vouchers.live_vouchers(t.vouchers, t.voucher_rules, like, not_like, RunClock.of(as_of).as_of)
 
 
-def extend_scope(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def extend_scope(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Extend the item scope of live high-tier restock vouchers with the
-    items of this week's restock emails (the reuse step)."""
+    items of this week's restock emails (the reuse step), and store the rules."""
     s = _snap(spark, tables_dir, as_of)
     t = s.tables
     live = vouchers.live_vouchers(t.vouchers, t.voucher_rules, "WBI8-%", None, s.clock.as_of)
     digest = ranking.collect_digest(_written(spark, _restock_feed(s), "feed").select("user_id", "item_id", "pos"), 10)
     additions = live.join(digest, "user_id").select("voucher_id", "item_ids")
-    return vouchers.extend_scope(t.voucher_rules, additions)
+    changes = _written(spark, vouchers.extend_scope(t.voucher_rules, additions), "changes")
+    stored = vouchers.change_rules(t.voucher_rules, None, changes, s.clock.as_of, _stored(spark, out_dir, "voucher_rules"))
+    scopes = stored.filter(F.col("rule_type") == "item_id").select("voucher_id", "rule_value")
+    return changes.select("voucher_id", "created").join(scopes, "voucher_id").select("voucher_id", "rule_value", "created")
+
+
+def issue_vouchers(spark, tables_dir, coded: DataFrame, policy: VoucherPolicy, as_of, start=None,
+                   out_dir: str | None = None) -> DataFrame:
+    """Issue a voucher per coded customer (user_id, user_name, code), append the new ones to a stored copy
+    of the vouchers table, and return the terms, those of new vouchers as stored."""
+    t, clock = load_tables(spark, tables_dir), RunClock.of(as_of)
+    issued = _written(spark, vouchers.issue_vouchers(coded, t.vouchers, policy, start or clock.as_of), "issued")
+    new = vouchers.new_voucher_rows(issued, policy, clock.as_of)
+    stored = vouchers.append_vouchers(t.vouchers, new, _stored(spark, out_dir, "vouchers"))
+    fresh = issued.filter(~F.col("existed")).select("user_id", F.col("voucher_id").alias("id"), "existed").join(stored, "id")
+    return issued.filter("existed").unionByName(fresh.withColumnRenamed("id", "voucher_id").select(*issued.columns))
+
+
+def link_pricing(spark, tables_dir, new: DataFrame, policy: VoucherPolicy, as_of, out_dir: str | None = None) -> DataFrame:
+    """Link new vouchers (voucher_id) to the policy's pricing voucher and return the links as stored."""
+    t = load_tables(spark, tables_dir)
+    links = vouchers.link_pricing(new, t.vouchers, policy, RunClock.of(as_of).as_of)
+    stored = vouchers.append_aliases(t.voucher_pricing_aliases, links, _stored(spark, out_dir, "voucher_pricing_aliases"))
+    return stored.join(new, "voucher_id", "left_semi").select("voucher_id", "pricing_voucher_id", "alias_mode")
+
+
+def expand_rules(spark, tables_dir, new: DataFrame, scope: DataFrame, policy: VoucherPolicy, as_of,
+                 out_dir: str | None = None) -> DataFrame:
+    """Write the rules of new vouchers (voucher_id, user_id) and append them to a stored copy of the rules table."""
+    t, clock = load_tables(spark, tables_dir), RunClock.of(as_of)
+    rows = _written(spark, vouchers.expand_rules(new, scope, policy, clock.as_of), "rules")
+    vouchers.change_rules(t.voucher_rules, rows, None, clock.as_of, _stored(spark, out_dir, "voucher_rules"))
+    return rows.select("voucher_id", "seq", "rule_type", "rule_value", "rule_operator")
+
+
+def reuse_or_issue(spark, tables_dir, requests: DataFrame, secret: str, as_of,
+                   tiers: tuple[VoucherPolicy, ...] = CampaignConfig().restock_tiers, out_dir: str | None = None) -> DataFrame:
+    """Decide on a restock voucher per request (user_id, tier, item_ids) and store the vouchers and rules that follow."""
+    t, clock = load_tables(spark, tables_dir), RunClock.of(as_of)
+    out = vouchers.reuse_or_issue(requests, t.vouchers, t.voucher_rules, secret, clock, clock.midnight, tiers)
+    decisions, new = _written(spark, out["decisions"], "decisions"), _written(spark, out["new_vouchers"], "vouchers")
+    vouchers.append_vouchers(t.vouchers, new, _stored(spark, out_dir, "vouchers"))
+    vouchers.change_rules(t.voucher_rules, out["new_rules"], out["scope_changes"], clock.as_of, _stored(spark, out_dir, "voucher_rules"))
+    return decisions
 
 
 # ---------------------------------------------------------------- reports
@@ -510,34 +563,24 @@ def load_campaign_tables(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir: str |
 
 
 # --------------------------------------------------------------- campaigns
-def run_campaign(spark, tables_dir, campaign: str, as_of=DEFAULT_AS_OF, secret: str | None = None,
-                 state_dir: str | None = None, links: Links = Links()) -> DataFrame:
-    """Run one campaign end to end (vouchers, log, outbox, report) and return its jobs."""
-    store = StateStore(spark, tables_dir, state_dir or scratch_folder(spark, "state"))
+def run_campaign(spark, tables_dir, campaign: str, as_of, state_dir: str, secret: str | None = None,
+                 links: Links = Links()) -> DataFrame:
+    """Run one campaign end to end (vouchers, log, outbox, report) and return its jobs.
+
+    ``state_dir`` keeps what runs have sent and issued. Give all runs the same
+    one, or customers get the same email again.
+    """
+    store = StateStore(spark, tables_dir, state_dir)
     cfg = CampaignConfig(secret=secret, links=links)
     rid = run_campaigns(store, [campaign], as_of, cfg)
     return run_jobs(store, rid, campaign)
 
 
-def cart_campaign(spark, tables_dir, as_of=DEFAULT_AS_OF, state_dir: str | None = None) -> DataFrame:
-    return run_campaign(spark, tables_dir, "cart", as_of, None, state_dir)
-
-
-def discount_campaign(spark, tables_dir, as_of=DEFAULT_AS_OF, state_dir: str | None = None) -> DataFrame:
-    return run_campaign(spark, tables_dir, "discount", as_of, None, state_dir)
-
-
-def preorder_campaign(spark, tables_dir, as_of: str | None = None, state_dir: str | None = None) -> DataFrame:
-    """The Saturday pre-order run; by default the Saturday after DEFAULT_AS_OF."""
-    as_of = as_of or (RunClock.of(DEFAULT_AS_OF).as_of + timedelta(days=1)).isoformat(sep=" ")
-    return run_campaign(spark, tables_dir, "preorder", as_of, None, state_dir)
-
-
 def export_job_payloads(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Build the discount jobs and write their payloads to an outbox."""
     from audiencekit.plans.campaigns import discount_campaign as plan_discount
 
-    s = _snap(spark, tables_dir, as_of)
+    s = _staged_snap(spark, tables_dir, as_of)
     cfg = CampaignConfig()
     payloads = plan_discount(s, cfg).payloads
     run_id = f"{s.clock.as_of:%Y%m%dT%H%M%S}"
@@ -548,25 +591,31 @@ def export_job_payloads(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir: str | N
             .filter(F.col("run_id") == run_id).select("queue_name", "run_id", "job_id", "payload"))
 
 
-def log_queued_merge_job(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def log_queued_merge_job(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """The delivery log after merging this run's discount and cart jobs."""
     from audiencekit.plans.campaigns import cart_campaign as plan_cart, discount_campaign as plan_discount
 
-    s = _snap(spark, tables_dir, as_of)
+    s = _staged_snap(spark, tables_dir, as_of)
     cfg = CampaignConfig()
     queued = plan_discount(s, cfg).queued.unionByName(plan_cart(s, cfg).queued)
-    return log_queued_merge(s.tables.delivery_logs, queued, s.clock.as_of).select(
+    return write_and_read(log_queued_merge(s.tables.delivery_logs, queued, s.clock.as_of), _stored(spark, out_dir, "delivery_logs")).select(
         "job_id", "attempt", "user_id", "feature", "reference_id", "status", "metadata", "queued_at", "created_at", "updated_at")
 
 
-def log_skipped_merge_job(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def log_failures(spark, log: DataFrame, failures: DataFrame, as_of, out_dir: str | None = None) -> DataFrame:
+    """The delivery log, as stored, after marking the jobs in ``failures`` (job_id, attempt, reason) as failed."""
+    return write_and_read(log_failed_update(log, failures, RunClock.of(as_of).as_of), _stored(spark, out_dir, "delivery_logs")).select(
+        "job_id", "attempt", "status", "failure_reason", "failed_at", "updated_at")
+
+
+def log_skipped_merge_job(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """The delivery log after merging this run's discount and cart skips."""
     from audiencekit.plans.campaigns import cart_campaign as plan_cart, discount_campaign as plan_discount
 
-    s = _snap(spark, tables_dir, as_of)
+    s = _staged_snap(spark, tables_dir, as_of)
     cfg = CampaignConfig()
     skips = plan_discount(s, cfg).skipped.unionByName(plan_cart(s, cfg).skipped)
-    return log_skipped_merge(s.tables.delivery_logs, skips, s.clock.as_of).select(
+    return write_and_read(log_skipped_merge(s.tables.delivery_logs, skips, s.clock.as_of), _stored(spark, out_dir, "delivery_logs")).select(
         "job_id", "attempt", "user_id", "feature", "status", "skip_reason", "skipped_at", "updated_at")
 
 
@@ -593,13 +642,13 @@ def popularity_score_stream(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir: str
 
 
 # ------------------------------------------------------------ cohort runs
-def cohort_force_campaign(spark, tables_dir, campaign: str, cohort: DataFrame, as_of=DEFAULT_AS_OF,
-                          secret: str | None = None, state_dir: str | None = None, links: Links = Links()) -> DataFrame:
+def cohort_force_campaign(spark, tables_dir, campaign: str, cohort: DataFrame, as_of, state_dir: str,
+                          secret: str | None = None, links: Links = Links()) -> DataFrame:
     """Send one campaign now to a cohort (user_id), bypassing audience rules,
     weekday and cooldown: vouchers and payloads are written, no log rows."""
     from audiencekit.plans.cohort import force_plan
 
-    store = StateStore(spark, tables_dir, state_dir or scratch_folder(spark, "state"))
+    store = StateStore(spark, tables_dir, state_dir)
     cfg = CampaignConfig(secret=secret, links=links)
     rid = run_campaigns(store, [campaign], as_of, cfg, build=lambda snap: [force_plan(snap, campaign, cohort, cfg)])
     return run_jobs(store, rid, campaign)
@@ -624,11 +673,10 @@ def cohort_preview_campaign(spark, tables_dir, campaigns: tuple[str, ...], cohor
 ALL_CAMPAIGNS = ("birthday", "anniversary", "cart", "discount", "winback", "restock", "preorder")
 
 
-def daily_campaign_batch(spark, tables_dir, as_of=DEFAULT_AS_OF, secret: str | None = None,
-                         state_dir: str | None = None, links: Links = Links()) -> DataFrame:
+def daily_campaign_batch(spark, tables_dir, as_of, state_dir: str, secret: str | None = None, links: Links = Links()) -> DataFrame:
     """All seven campaigns on one snapshot, one materialized run, one commit;
     returns queued and skipped counts per campaign from the run report."""
-    store = StateStore(spark, tables_dir, state_dir or scratch_folder(spark, "state"))
+    store = StateStore(spark, tables_dir, state_dir)
     rid = run_campaigns(store, list(ALL_CAMPAIGNS), as_of, CampaignConfig(secret=secret, links=links))
     return spark.read.parquet(store.path("reports", rid)).select("campaign", "queued", "skipped")
 

@@ -17,6 +17,7 @@ from audiencekit.functions.codes import voucher_id_from_code, with_campaign_code
 from audiencekit.functions.dates import ts_lit
 from audiencekit.functions.rulevalues import decode_values, encode_values
 from audiencekit.functions.text import strip_ws
+from audiencekit.session import write_and_read
 
 ITEM_IDS_PLACEHOLDER = "{{item_ids}}"
 USER_ID_PLACEHOLDER = "{{user_id}}"
@@ -89,6 +90,26 @@ def check_new_ids(new_rows: DataFrame, vouchers: DataFrame) -> None:
         raise RuntimeError("derived voucher ids collide; refusing to write vouchers")
 
 
+def append_vouchers(vouchers: DataFrame, new: DataFrame, path: str) -> DataFrame:
+    """Write the vouchers table with the new rows to ``path`` and return it as stored."""
+    check_new_ids(new, vouchers)
+    return write_and_read(vouchers.unionByName(new.select(*vouchers.columns)), path)
+
+
+def append_aliases(aliases: DataFrame, new: DataFrame, path: str) -> DataFrame:
+    """Write the table of pricing links with the new rows to ``path`` and return it as stored."""
+    return write_and_read(aliases.unionByName(new.select(*aliases.columns)), path)
+
+
+def change_rules(rules: DataFrame, new: DataFrame | None, scope_changes: DataFrame | None, as_of: datetime,
+                 path: str) -> DataFrame:
+    """Write the rules table with extended item scopes and new rows to ``path`` and return it as stored."""
+    out = rules if scope_changes is None else apply_scope_changes(rules, scope_changes, as_of)
+    if new is not None:
+        out = out.unionByName(new.select(*rules.columns))
+    return write_and_read(out.select(*rules.columns), path)
+
+
 def link_pricing(new: DataFrame, vouchers: DataFrame, policy: VoucherPolicy, as_of: datetime) -> DataFrame:
     """One pricing_only alias per new voucher; the parent is the policy's id,
     else the voucher with the policy's parent code (missing code: error)."""

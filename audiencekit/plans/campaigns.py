@@ -78,21 +78,57 @@ def _date_skip_id(prefix: str, snap: Snapshot) -> Column:
     return F.concat(F.lit(f"skip-{prefix}-{snap.clock.today.isoformat()}-user-"), F.col("user_id").cast("string"))
 
 
-def _item_struct() -> Column:
-    return F.struct(
-        F.col("item_id").cast("string").alias("id"), "name", "url", "image_url", "price", "status",
-        "manufacturer", "series_name",
-    )
+# The item object that each kind of email list shows.
+ITEM_FIELDS = {
+    "wishlist": ("id", "name", "url", "image_url", "price", "status", "manufacturer", "series_name",
+                 "po_deadline", "po_release_at", "is_wishlisted"),
+    "pick": ("id", "name", "kind", "series_id", "image_url", "price", "status", "manufacturer", "series_name",
+             "po_deadline", "po_release_at"),
+    "discount": ("id", "name", "character_name", "url", "image_url", "original_price", "sale_price", "discount_name",
+                 "discount_end", "status", "manufacturer", "series_name", "in_wishlist"),
+    "preorder": ("id", "name", "url", "image_url", "price", "discount_price", "ready_at"),
+    "restock": ("id", "name", "url", "image_url", "price", "status", "manufacturer", "series_name", "category_name",
+                "restocked_at", "discount_price", "down_payment"),
+}
+
+
+def _item_object(kind: str, offset: str) -> Column:
+    """Required fields are never NULL; optional ones are NULL when zero or false, and the payload leaves them out."""
+    price = F.coalesce("price", F.lit(0))
+    special = {
+        "id": F.col("item_id").cast("string"),
+        "price": price,
+        "original_price": price,
+        "sale_price": F.coalesce("discount_price", F.lit(0)),
+        "discount_price": F.nullif("discount_price_shown", F.lit(0)),
+        "down_payment": F.nullif("down_payment", F.lit(0)),
+        "po_deadline": rfc3339(F.col("po_deadline"), offset),
+        "po_release_at": rfc3339(F.col("po_release_date"), offset),
+        "discount_end": rfc3339(F.col("discount_end_date"), offset),
+        "ready_at": rfc3339(F.col("event_at"), offset),
+        "restocked_at": rfc3339(F.coalesce("event_at", "restocked_at"), offset),
+        "is_wishlisted": F.when(F.col("is_wishlisted"), F.lit(True)),
+        "in_wishlist": F.coalesce("is_wishlisted", F.lit(False)),
+    }
+    renamed = {"sale_price": "discount_price", "in_wishlist": "is_wishlisted"}
+    return F.struct(*[
+        (special[f] if f in special else F.coalesce(F.col(f).cast("string"), F.lit(""))).alias(renamed.get(f, f))
+        for f in ITEM_FIELDS[kind]
+    ])
 
 
-def list_columns(rows: DataFrame, snap: Snapshot, name: str) -> DataFrame:
-    """(user_id, pos, item_id) -> user_id, <name>_ids array<bigint>, <name> array of display structs.
+def list_columns(rows: DataFrame, snap: Snapshot, cfg: CampaignConfig, name: str, kind: str) -> DataFrame:
+    """(user_id, pos, item_id) -> user_id, <name>_ids array<bigint>, <name> array of item objects of one kind.
 
-    Lists are bounded by their k, so collecting them per user is safe.
+    ``rows`` may also have event_at (when the item came back or became ready)
+    and is_wishlisted. Lists are bounded by their k, so collecting them per
+    user is safe.
     """
-    cat = snap.catalog.select("item_id", "name", "url", "image_url", "price", "status", "manufacturer", "series_name")
-    hyd = rows.select("user_id", "pos", "item_id").join(cat, "item_id", "left")
-    agg = hyd.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct(F.col("pos"), F.col("item_id"), _item_struct().alias("s")))).alias("_l"))
+    own = {"event_at": F.lit(None).cast("timestamp_ntz"), "is_wishlisted": F.lit(False)}
+    listed = rows.select("user_id", "pos", "item_id", *[c if c in rows.columns else v.alias(c) for c, v in own.items()])
+    hyd = listed.join(snap.catalog, "item_id", "left")
+    item = _item_object(kind, cfg.timezone_offset)
+    agg = hyd.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct(F.col("pos"), F.col("item_id"), item.alias("s")))).alias("_l"))
     return agg.select(
         "user_id",
         F.transform("_l", lambda x: x["item_id"]).alias(f"{name}_ids"),
@@ -100,6 +136,10 @@ def list_columns(rows: DataFrame, snap: Snapshot, name: str) -> DataFrame:
     )
 
 
+def _day(snap: Snapshot, cfg: CampaignConfig) -> Column:
+    return F.lit(f"{snap.clock.today.isoformat()}T00:00:00{cfg.timezone_offset}")
+
+
 def _global_list(rows: DataFrame, snap: Snapshot) -> Column:
     """A bounded global top-k list as one scalar value (ids)."""
     return rows.select(F.array_sort(F.collect_list(F.struct("pos", "item_id"))).alias("l")).select(
@@ -118,13 +158,13 @@ def _claim_url(snap_cfg: CampaignConfig, code: Column) -> Column:
     return F.when(code.isNull() | (code == ""), F.lit(base)).otherwise(F.concat(F.lit(f"{base}{sep}claim="), F.url_encode(code)))
 
 
-def _log_rows(df: DataFrame, feature: str, metadata: Column) -> DataFrame:
+def _log_rows(df: DataFrame, feature: str, metadata: Column, url: Column | None = None) -> DataFrame:
     return df.select(
         "job_id", F.lit(1).alias("attempt"), F.col("user_id").cast("string").alias("user_id"),
         F.lit(feature).alias("feature"), F.col("user_id").cast("string").alias("reference_id"),
         F.lit(f"email:{feature}").alias("queue_name"), F.col("email").alias("to_email"),
         F.lit(None).cast("string").alias("template_id"), F.lit(None).cast("string").alias("subject"),
-        F.lit(None).cast("string").alias("action_url"), F.to_json(metadata).alias("metadata"),
+        (F.lit(None).cast("string") if url is None else url).alias("action_url"), F.to_json(metadata).alias("metadata"),
     )
 
 
@@ -170,10 +210,6 @@ def _empty_plan(snap: Snapshot, campaign: str, columns: str) -> CampaignPlan:
 
 
 # ---------------------------------------------------------------- birthday
-BIRTHDAY_COLUMNS = ("job_id string, user_id bigint, status string, skip_reason string, voucher_code string, "
-                    "wishlist_item_ids array<bigint>, fyp_item_ids array<bigint>, popular_item_ids array<bigint>")
-
-
 def birthday_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     t, clock = snap.tables, snap.clock
     prefix, feature, _ = CAMPAIGNS["birthday"]
@@ -194,8 +230,8 @@ def birthday_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     wish, fyp = snap.stage(wish, "birthday_wish"), snap.stage(fyp, "birthday_fyp")
     popular_ids = _global_list(most_viewed(snap.catalog, 3), snap)
     lists = (
-        qusers.join(list_columns(wish, snap, "wishlist_items"), "user_id", "left")
-        .join(list_columns(fyp.select("user_id", "pos", "item_id"), snap, "fyp_items"), "user_id", "left")
+        qusers.join(list_columns(wish, snap, cfg, "wishlist_items", "wishlist"), "user_id", "left")
+        .join(list_columns(fyp.select("user_id", "pos", "item_id"), snap, cfg, "fyp_items", "pick"), "user_id", "left")
     )
     popular_rows = qusers.select("user_id", F.posexplode(popular_ids).alias("pos", "item_id")).withColumn("pos", F.col("pos") + 1)
     scope_rows = (
@@ -224,11 +260,11 @@ def birthday_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
                        "fyp_item_ids", "popular_item_ids")
     q = full.filter(is_q)
     claim = _claim_url(cfg, F.col("voucher_code"))
-    log_q = _log_rows(q, feature, F.struct(F.col("voucher_id"), F.col("voucher_code"), claim.alias("claim_url")))
-    popular_struct = list_columns(popular_rows, snap, "popular_items").select("user_id", "popular_items")
+    log_q = _log_rows(q, feature, F.struct(F.col("voucher_id"), F.col("voucher_code"), claim.alias("claim_url")), claim)
+    popular_struct = list_columns(popular_rows, snap, cfg, "popular_items", "pick").select("user_id", "popular_items")
     qp = q.join(popular_struct, "user_id", "left")
     payloads = _payloads(qp, feature, [
-        F.lit(clock.today.isoformat()).alias("birthday_date"),
+        _day(snap, cfg).alias("birthday_date"),
         F.nullif(F.col("voucher_code"), F.lit("")).alias("voucher_code"),
         F.nullif(F.col("voucher_id"), F.lit(0)).alias("voucher_id"),
         F.coalesce("wishlist_items", F.array()).alias("wishlist_items"),
@@ -240,10 +276,6 @@ def birthday_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
 
 
 # ------------------------------------------------------------- anniversary
-ANNIVERSARY_COLUMNS = ("job_id string, user_id bigint, status string, skip_reason string, years int, "
-                       "voucher_code string, grid_item_ids array<bigint>, past_order_id bigint, popular_item_ids array<bigint>")
-
-
 def anniversary_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     t, clock = snap.tables, snap.clock
     prefix, feature, _ = CAMPAIGNS["anniversary"]
@@ -271,7 +303,7 @@ def anniversary_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     issued = new_rows = aliases = rules = None
     if cfg.anniversary is not None:
         issued, new_rows, aliases, rules = _voucher_steps(queued, snap, cfg.anniversary, scope_rows, cfg)
-    full = decided.join(list_columns(grid, snap, "wishlist_items"), "user_id", "left").join(
+    full = decided.join(list_columns(grid, snap, cfg, "wishlist_items", "wishlist"), "user_id", "left").join(
         past.select("user_id", F.col("order_id").alias("past_order_id"), "days_ago"), "user_id", "left")
     full = full.join(issued.select("user_id", "voucher_id"), "user_id", "left") if issued is not None else \
         full.withColumn("voucher_id", F.lit(None).cast("long"))
@@ -288,17 +320,18 @@ def anniversary_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
                        "past_order_id", "popular_item_ids")
     q = full.filter(is_q)
     log_q = _log_rows(q, feature, F.struct("voucher_id", "voucher_code",
-                                           _claim_url(cfg, F.col("voucher_code")).alias("claim_url"), "years"))
+                                           _claim_url(cfg, F.col("voucher_code")).alias("claim_url"), "years"),
+                      _claim_url(cfg, F.col("voucher_code")))
     hist = snap.history.select("user_id", F.col("order_id").alias("past_order_id"), "name", "series_name", "image_url",
                                "url", "order_date").withColumnRenamed("name", "_oname")
-    qp = q.join(list_columns(popular_rows, snap, "popular_items").select("user_id", "popular_items"), "user_id", "left") \
+    qp = q.join(list_columns(popular_rows, snap, cfg, "popular_items", "pick").select("user_id", "popular_items"), "user_id", "left") \
         .join(hist.drop("user_id"), "past_order_id", "left")
     past_struct = F.when(F.col("past_order_id").isNotNull(), F.struct(
         F.col("_oname").alias("name"), F.nullif("series_name", F.lit("")).alias("series_name"), "image_url",
         F.nullif("url", F.lit("")).alias("url"), rfc3339(F.col("order_date"), cfg.timezone_offset).alias("order_date"),
         "days_ago"))
     payloads = _payloads(qp, feature, [
-        F.lit(clock.today.isoformat()).alias("anniversary_date"), "years",
+        _day(snap, cfg).alias("anniversary_date"), "years",
         F.nullif(F.col("voucher_code"), F.lit("")).alias("voucher_code"),
         F.nullif(F.col("voucher_id"), F.lit(0)).alias("voucher_id"),
         past_struct.alias("historical_item"),
@@ -310,10 +343,6 @@ def anniversary_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
 
 
 # -------------------------------------------------------------------- cart
-CART_COLUMNS = ("job_id string, user_id bigint, status string, skip_reason string, cart_item_ids array<bigint>, "
-                "history_order_id bigint, reco_item_ids array<bigint>")
-
-
 def cart_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     t, clock = snap.tables, snap.clock
     prefix, feature, _ = CAMPAIGNS["cart"]
@@ -331,9 +360,9 @@ def cart_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     reco = snap.stage(backfill_related(users, related, most_viewed(snap.catalog, 3), hist, snap.links.placeholder_name, 3),
                       "cart_reco")
     full = (
-        aud.join(list_columns(cart_rows, snap, "cart_items"), "user_id", "left")
+        aud.join(list_columns(cart_rows, snap, cfg, "cart_items", "wishlist"), "user_id", "left")
         .join(newest, "user_id", "left")
-        .join(list_columns(reco, snap, "reco_items"), "user_id", "left")
+        .join(list_columns(reco, snap, cfg, "reco_items", "pick"), "user_id", "left")
     )
     has_cart = F.size(F.coalesce("cart_items_ids", F.array())) > 0
     full = full.withColumns({
@@ -358,7 +387,7 @@ def cart_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
                                             F.col("historical_item.name").alias("historical_item"),
                                             F.size("reco_item_ids").alias("reco_item_count")))
     payloads = _payloads(qh, feature, [
-        F.lit(clock.today.isoformat()).alias("date"), "historical_item",
+        _day(snap, cfg).alias("date"), "historical_item",
         F.coalesce("cart_items", F.array()).alias("cart_items"), F.coalesce("reco_items", F.array()).alias("reco_items"),
     ])
     return CampaignPlan("cart", feature, jobs, log_q, _skip_rows(full.filter(~is_q), feature), payloads,
@@ -366,10 +395,6 @@ def cart_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
 
 
 # ---------------------------------------------------------------- discount
-DISCOUNT_COLUMNS = ("job_id string, user_id bigint, status string, skip_reason string, "
-                    "wishlist_item_ids array<bigint>, fill_item_ids array<bigint>")
-
-
 def discount_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     t, clock = snap.tables, snap.clock
     prefix, feature, _ = CAMPAIGNS["discount"]
@@ -380,8 +405,8 @@ def discount_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     pool = fill_pool(snap.discounts)
     fill = snap.stage(discount_fill(series_interests(wl, snap.discounts), pool, wishlisted_in_pool(wl, pool), clock.as_of, 12),
                       "discount_fill")
-    full = aud.join(list_columns(wished, snap, "wishlist_items"), "user_id", "left").join(
-        list_columns(fill, snap, "fill_items"), "user_id", "left")
+    full = aud.join(list_columns(wished, snap, cfg, "wishlist_items", "wishlist"), "user_id", "left").join(
+        list_columns(fill, snap, cfg, "fill_items", "discount"), "user_id", "left")
     has = F.size(F.coalesce("wishlist_items_ids", F.array())) > 0
     full = full.withColumns({"status": F.when(has, F.lit("queued")).otherwise(F.lit("skipped")),
                              "skip_reason": F.when(~has, F.lit("no_discounted_wishlist_items"))})
@@ -397,17 +422,13 @@ def discount_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     log_q = _log_rows(q, feature, F.struct(F.size("wishlist_item_ids").alias("wishlist_item_count"),
                                            F.size("fill_item_ids").alias("fill_item_count")))
     grid = discount_grid(wished, fill)
-    payloads = _payloads(q.join(list_columns(grid, snap, "items"), "user_id", "left"), feature, [
-        F.lit(clock.today.isoformat()).alias("date"), F.coalesce("items", F.array()).alias("items")])
+    payloads = _payloads(q.join(list_columns(grid, snap, cfg, "items", "discount"), "user_id", "left"), feature, [
+        _day(snap, cfg).alias("date"), F.coalesce("items", F.array()).alias("items")])
     return CampaignPlan("discount", feature, jobs, log_q, _skip_rows(full.filter(~is_q), feature), payloads,
                         extras={"grid": grid}, shared=[wished, fill, full])
 
 
 # ----------------------------------------------------------------- winback
-WINBACK_COLUMNS = ("job_id string, user_id bigint, status string, skip_reason string, voucher_code string, "
-                   "grid_item_ids array<bigint>, history_order_ids array<bigint>, popular_item_ids array<bigint>")
-
-
 def winback_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     t, clock = snap.tables, snap.clock
     prefix, feature, _ = CAMPAIGNS["winback"]
@@ -433,7 +454,7 @@ def winback_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     issued = new_rows = aliases = rules = None
     if cfg.winback is not None:
         issued, new_rows, aliases, rules = _voucher_steps(queued, snap, cfg.winback, scope_rows, cfg)
-    full = decided.join(list_columns(grid, snap, "grid_items"), "user_id", "left").join(hist_ids, "user_id", "left")
+    full = decided.join(list_columns(grid, snap, cfg, "grid_items", "wishlist"), "user_id", "left").join(hist_ids, "user_id", "left")
     full = full.join(issued.select("user_id", "voucher_id"), "user_id", "left") if issued is not None else \
         full.withColumn("voucher_id", F.lit(None).cast("long"))
     is_q = F.col("status") == "queued"
@@ -448,19 +469,25 @@ def winback_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     jobs = full.select("job_id", "user_id", "status", "skip_reason", "voucher_code", "grid_item_ids",
                        "history_order_ids", "popular_item_ids")
     q = full.filter(is_q)
-    head = recent.filter("is_headline").join(snap.history.select("order_id", "name"), "order_id").select(
-        "user_id", F.col("name").alias("_headline"))
-    qh = q.join(head, "user_id", "left").join(
-        list_columns(popular_rows, snap, "popular_items").select("user_id", "popular_items"), "user_id", "left")
+    past = recent.join(snap.history.drop("user_id", "pos"), "order_id").select("user_id", "pos", F.struct(
+        "name", F.nullif("series_name", F.lit("")).alias("series_name"), "image_url", F.nullif("url", F.lit("")).alias("url"),
+        rfc3339(F.col("order_date"), cfg.timezone_offset).alias("order_date"), "days_ago").alias("order"))
+    past = past.groupBy("user_id").agg(
+        F.max_by("order", "pos").alias("historical_item"),
+        F.sort_array(F.collect_list(F.struct("pos", "order")), asc=False).alias("_past"),
+    ).select("user_id", "historical_item", F.transform("_past", lambda x: x["order"]).alias("historical_items"))
+    qh = q.join(past, "user_id", "left").join(
+        list_columns(popular_rows, snap, cfg, "popular_items", "pick").select("user_id", "popular_items"), "user_id", "left")
     log_q = _log_rows(qh, feature, F.struct("voucher_id", "voucher_code",
                                             _claim_url(cfg, F.col("voucher_code")).alias("claim_url"),
-                                            F.col("_headline").alias("historical_item")))
+                                            F.col("historical_item.name").alias("historical_item")),
+                      _claim_url(cfg, F.col("voucher_code")))
     payloads = _payloads(qh, feature, [
-        F.lit(clock.today.isoformat()).alias("date"),
+        _day(snap, cfg).alias("date"),
         F.nullif(F.col("voucher_code"), F.lit("")).alias("voucher_code"),
         F.nullif(F.col("voucher_id"), F.lit(0)).alias("voucher_id"),
         F.coalesce("grid_items", F.array()).alias("wishlist_items"),
-        F.col("history_order_ids").alias("historical_items"),
+        "historical_item", "historical_items",
         F.coalesce("popular_items", F.array()).alias("popular_items"),
     ])
     return CampaignPlan("winback", feature, jobs, log_q, _skip_rows(full.filter(~is_q), feature), payloads,
@@ -500,6 +527,9 @@ def restock_campaign(snap: Snapshot, cfg: CampaignConfig, days: int | None = Non
     users = digest.select("user_id")
     grid = snap.stage(restock_grid(snap, users, 6), "restock_grid")
     companion = grid.select("user_id", "companion_item_id").distinct()
+    companion_rows = companion.select("user_id", F.lit(1).alias("pos"), F.col("companion_item_id").alias("item_id"))
+    companion_object = list_columns(companion_rows, snap, cfg, "companion", "restock").select(
+        "user_id", F.get("companion", F.lit(0)).alias("companion_item"))
     requests = digest.join(tiers, "user_id").select("user_id", "tier", "item_ids")
     v = reuse_or_issue(requests, t.vouchers, t.voucher_rules, cfg.require_secret(), clock, clock.midnight, cfg.restock_tiers)
     v.update({k: snap.stage(v[k], f"restock_{k}") for k in ("decisions", "issued", "scope_changes")})
@@ -507,8 +537,9 @@ def restock_campaign(snap: Snapshot, cfg: CampaignConfig, days: int | None = Non
         requests.join(t.app_users.select("user_id", "name", "email"), "user_id", "left")
         .join(v["decisions"].select("user_id", F.col("code").alias("voucher_code"), "discount_percent", "action"), "user_id", "left")
         .join(companion, "user_id", "left")
-        .join(list_columns(grid, snap, "reco_items"), "user_id", "left")
-        .join(list_columns(capped.select("user_id", "pos", "item_id"), snap, "items"), "user_id", "left")
+        .join(companion_object, "user_id", "left")
+        .join(list_columns(grid, snap, cfg, "reco_items", "restock"), "user_id", "left")
+        .join(list_columns(capped.select("user_id", "pos", "item_id", F.col("restocked_at").alias("event_at")), snap, cfg, "items", "restock"), "user_id", "left")
     )
     full = full.withColumns({
         "job_id": _date_id(prefix, snap),
@@ -525,14 +556,14 @@ def restock_campaign(snap: Snapshot, cfg: CampaignConfig, days: int | None = Non
     log_q = _log_rows(full, feature, F.struct(
         F.transform("item_ids", lambda x: x.cast("string")).alias("item_ids"), F.size("item_ids").alias("item_count"),
         "companion_item_id", "voucher_id", F.coalesce("voucher_code", F.lit("")).alias("voucher_code"),
-        F.col("discount_percent").alias("voucher_discount_percent"), claim.alias("claim_url")))
+        F.col("discount_percent").alias("voucher_discount_percent"), claim.alias("claim_url")), claim)
     payloads = _payloads(full, feature, [
-        F.lit(clock.today.isoformat()).alias("date"),
+        _day(snap, cfg).alias("date"),
         F.nullif(F.col("voucher_code"), F.lit("")).alias("voucher_code"),
         F.nullif(F.col("voucher_id"), F.lit(0)).alias("voucher_id"),
         F.nullif(F.col("discount_percent"), F.lit(0)).alias("voucher_discount_percent"),
         F.coalesce("items", F.array()).alias("items"),
-        F.col("companion_item_id").alias("companion_item"),
+        "companion_item",
         F.when(F.size("reco_item_ids") > 0, F.col("reco_items")).alias("reco_items"),
     ])
     skipped = snap.spark.createDataFrame([], "job_id string, user_id string, feature string, reference_id string, skip_reason string")
@@ -557,9 +588,10 @@ def preorder_campaign(snap: Snapshot, cfg: CampaignConfig, gate: bool = True) ->
     full = snap.stage(full, f"{feature}_full")
     jobs = full.select("job_id", "user_id", "item_ids", "item_count")
     log_q = _log_rows(full, feature, F.struct(F.transform("item_ids", lambda x: x.cast("string")).alias("item_ids"), "item_count"))
-    items = list_columns(feed.filter(F.col("pos") <= cfg.preorder_cap).select("user_id", "pos", "item_id"), snap, "items")
+    items = list_columns(feed.filter(F.col("pos") <= cfg.preorder_cap).select(
+        "user_id", "pos", "item_id", F.col("ready_at").alias("event_at")), snap, cfg, "items", "preorder")
     payloads = _payloads(full.join(items.select("user_id", "items"), "user_id", "left"), feature, [
-        F.lit(clock.today.isoformat()).alias("date"), F.coalesce("items", F.array()).alias("items")])
+        _day(snap, cfg).alias("date"), F.coalesce("items", F.array()).alias("items")])
     skipped = snap.spark.createDataFrame([], "job_id string, user_id string, feature string, reference_id string, skip_reason string")
     return CampaignPlan("preorder", feature, jobs, log_q, skipped, payloads, extras={"feed": feed},
                         shared=[feed, full])

@@ -34,9 +34,6 @@ from audiencekit.operators.vouchers import (
 from audiencekit.plans.campaigns import CAMPAIGNS, CampaignPlan
 from audiencekit.plans.context import Snapshot
 
-COHORT_COLUMNS = ("job_id string, campaign string, user_id bigint, status string, skip_reason string, "
-                  "voucher_code string, item_ids array<bigint>, extra_item_ids array<bigint>, order_ids array<bigint>")
-
 # Code patterns of each campaign's live vouchers, shown by the preview.
 LIVE_PATTERNS = {"anniversary": ("ANV%", None), "winback": ("WB%", "WBI%")}
 PREVIEW_STUB = "PREVIEW"

@@ -29,11 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencekit.config import CampaignConfig, RunClock
+from audiencekit.operators.vouchers import append_aliases, append_vouchers, change_rules
 from audiencekit.plans.campaigns import BUILDERS, CampaignPlan
 from audiencekit.plans.context import Snapshot
 from audiencekit.plans.reports import run_summary
 from audiencekit.sources.ledger import log_failed_update, log_queued_merge, log_skipped_merge
-from audiencekit.sources.outbox import export_job_payloads, marker_exists, path_exists, write_marker
+from audiencekit.sources.outbox import marker_exists, path_exists, release_payloads, write_payloads
 from audiencekit.sources.tables import SCHEMAS, Tables, load_tables, schema_of
 
 STATE_TABLES = ("delivery_logs", "vouchers", "voucher_rules", "voucher_pricing_aliases")
@@ -163,8 +164,6 @@ def finish_run(store: StateStore, run_id: str, as_of: datetime, stop_after: str
     The state is that of now, not of when the run began, so what other runs
     committed in between stays.
     """
-    from audiencekit.operators.vouchers import apply_scope_changes, check_new_ids
-
     spark = store.spark
     meta = json.loads(spark.read.json(store.path("runs", run_id, "_materialized")).first()["meta"])
     number = len(store.commits())
@@ -176,16 +175,12 @@ def finish_run(store: StateStore, run_id: str, as_of: datetime, stop_after: str
 
     out = {t: store.path("tables", t, run_id) for t in STATE_TABLES}
 
-    new_v = parts("new_vouchers")
-    check_new_ids(new_v, old.vouchers)
-    old.vouchers.unionByName(new_v.select(*old.vouchers.columns)).write.mode("overwrite").parquet(out["vouchers"])
+    append_vouchers(old.vouchers, parts("new_vouchers"), out["vouchers"])
     if stop_after == "vouchers":
         raise RunStopped("stopped after vouchers")
 
-    rules = apply_scope_changes(old.voucher_rules, parts("scope_changes"), as_of)
-    rules.unionByName(parts("new_rules").select(*old.voucher_rules.columns)).write.mode("overwrite").parquet(out["voucher_rules"])
-    old.voucher_pricing_aliases.unionByName(parts("aliases").select(*old.voucher_pricing_aliases.columns)) \
-        .write.mode("overwrite").parquet(out["voucher_pricing_aliases"])
+    change_rules(old.voucher_rules, parts("new_rules"), parts("scope_changes"), as_of, out["voucher_rules"])
+    append_aliases(old.voucher_pricing_aliases, parts("aliases"), out["voucher_pricing_aliases"])
     if stop_after == "rules":
         raise RunStopped("stopped after rules")
 
@@ -197,7 +192,7 @@ def finish_run(store: StateStore, run_id: str, as_of: datetime, stop_after: str
         if p is None or p.schema["fields"].dataType.simpleString() == "struct<x:int>":
             continue
         try:
-            export_job_payloads(p, run_id, store.path("outbox"))
+            write_payloads(p, run_id, store.path("outbox"))
         except Exception as exc:
             # A failed publish marks the campaign's queued jobs failed, which
             # lifts their cooldown for the next run.
@@ -205,6 +200,7 @@ def finish_run(store: StateStore, run_id: str, as_of: datetime, stop_after: str
             q = _read_part(store, run_id, c, "queued")
             if q is not None:
                 failures = failures.unionByName(q.select("job_id", F.lit(1).alias("attempt"), F.lit(errors[c]).alias("reason")))
+    release_payloads(spark, run_id, store.path("outbox"))
     if stop_after == "outbox":
         raise RunStopped("stopped after outbox")
 

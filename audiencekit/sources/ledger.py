@@ -22,13 +22,18 @@ DEFAULT_FEATURE = "birthday_voucher"
 
 def _normalize(changes: DataFrame) -> DataFrame:
     """Defaults: attempt <= 0 or NULL -> 1; blank reference -> user id;
-    blank feature -> birthday_voucher; non-numeric user id -> NULL."""
+    blank feature -> birthday_voucher; non-numeric user id -> NULL. Of changes
+    that then have the same key, the one with the highest given attempt stays."""
     uid_text = strip_ws(F.col("user_id").cast("string"))
-    out = changes
+    out = changes.filter(F.col("job_id").isNotNull()).withColumn(
+        "_given", F.col("attempt") if "attempt" in changes.columns else F.lit(1))
     if "attempt" in changes.columns:
         out = out.withColumn("attempt", F.when(F.coalesce(F.col("attempt"), F.lit(0)) <= 0, F.lit(1)).otherwise(F.col("attempt")).cast("int"))
     else:
         out = out.withColumn("attempt", F.lit(1))
+    rest = [c for c in changes.columns if c not in ("job_id", "attempt")]
+    out = out.groupBy("job_id", "attempt").agg(F.max(F.struct("_given", *rest)).alias("_row")).select(
+        "job_id", "attempt", *[F.col(f"_row.{c}").alias(c) for c in rest])
     return out.withColumns({
         "reference_id": F.when(F.coalesce(strip_ws("reference_id"), F.lit("")) == "", uid_text).otherwise(F.col("reference_id")),
         "feature": F.when(F.coalesce(strip_ws("feature"), F.lit("")) == "", F.lit(DEFAULT_FEATURE)).otherwise(F.col("feature")),

@@ -18,7 +18,7 @@ def lists_by_user(rows):
 
 
 def test_discount_campaign_matches_its_parts(spark, tables_dir):
-    jobs_df = jobs.discount_campaign(spark, tables_dir, AS_OF, state_dir=tempfile.mkdtemp(prefix="state-"))
+    jobs_df = jobs.run_campaign(spark, tables_dir, "discount", AS_OF, tempfile.mkdtemp(prefix="state-"))
     audience = {r["user_id"] for r in jobs.discount_audience(spark, tables_dir).collect()}
     wished = lists_by_user(jobs.discounted_wishlist_top_k(spark, tables_dir))
     fill = lists_by_user(jobs.discount_fill(spark, tables_dir))
@@ -37,7 +37,7 @@ def test_discount_campaign_matches_its_parts(spark, tables_dir):
 
 
 def test_cart_campaign_matches_its_parts(spark, tables_dir):
-    jobs_df = jobs.cart_campaign(spark, tables_dir, AS_OF, state_dir=tempfile.mkdtemp(prefix="state-"))
+    jobs_df = jobs.run_campaign(spark, tables_dir, "cart", AS_OF, tempfile.mkdtemp(prefix="state-"))
     audience = {r["user_id"] for r in jobs.cart_audience(spark, tables_dir).collect()}
     carts = lists_by_user(jobs.cart_top_k(spark, tables_dir))
     reco = lists_by_user(jobs.backfill_related(spark, tables_dir))
@@ -59,10 +59,10 @@ def test_cart_campaign_matches_its_parts(spark, tables_dir):
 
 
 def test_preorder_campaign_is_gated_to_saturday(spark, tables_dir):
-    friday = jobs.preorder_campaign(spark, tables_dir, AS_OF, state_dir=tempfile.mkdtemp(prefix="state-"))
+    friday = jobs.run_campaign(spark, tables_dir, "preorder", AS_OF, tempfile.mkdtemp(prefix="state-"))
     assert friday.count() == 0
     saturday = "2026-07-11 16:00:00"
-    got = jobs.preorder_campaign(spark, tables_dir, saturday, state_dir=tempfile.mkdtemp(prefix="state-"))
+    got = jobs.run_campaign(spark, tables_dir, "preorder", saturday, tempfile.mkdtemp(prefix="state-"))
     feed = lists_by_user(jobs.preorder_feed(spark, tables_dir, saturday))
     rows = {r["user_id"]: r for r in got.collect()}
     assert set(rows) == set(feed)
