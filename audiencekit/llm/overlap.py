@@ -87,13 +87,18 @@ def _may_link(size: Column, place: Column, other: Column, other_place: Column, p
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose overlap, summed over the fragments, is large enough."""
-    parts = nodes.select("node", "size", F.posexplode("parts").alias("fragment", "part"))
-    b = pairs.join(parts.select(F.col("node").alias("b"), F.col("size").alias("b_size"), "fragment", F.col("part").alias("b_part")), "b")
-    both = b.join(parts.select(F.col("node").alias("a"), F.col("size").alias("a_size"), "fragment", F.col("part").alias("a_part")), ["a", "fragment"])
-    counted = both.select("a", "b", "a_size", "b_size", F.size(F.array_intersect("a_part", "b_part")).alias("common"))
-    summed = counted.groupBy("a", "b").agg(F.sum("common").alias("common"), F.first("a_size").alias("x"), F.first("b_size").alias("y"))
-    return summed.where((100 + percent) * F.col("common") >= percent * (F.col("x") + F.col("y"))).select("a", "b")
+    """The pairs whose overlap, summed over the fragments, is large enough.
+
+    The pairs are written first: while they are few, Spark knows their size and
+    sends them to the sets, and only sets that are in a pair are shuffled.
+    """
+    pairs = stage(pairs)
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+    sides = nodes.join(ends, "node").select("a", "b", "size", F.posexplode("parts").alias("fragment", "part"))
+    both = sides.groupBy("a", "b", "fragment").agg(F.collect_list("part").alias("parts"), F.sum("size").alias("sizes"))
+    common = F.size(F.array_intersect(F.col("parts")[0], F.col("parts")[1]))
+    summed = both.groupBy("a", "b").agg(F.sum(common).alias("common"), F.first("sizes").alias("sizes"))
+    return summed.where((100 + percent) * F.col("common") >= percent * F.col("sizes")).select("a", "b")
 
 
 def _labelled(sets: DataFrame, roots: DataFrame) -> DataFrame:
