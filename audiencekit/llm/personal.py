@@ -181,21 +181,31 @@ def number_tagger() -> NumberTagger:
     return NumberTagger((Path(__file__).parent / "labelled_numbers.txt").read_text().splitlines())
 
 
+def _as_words(text: str, spans: list[Span]) -> str:
+    """The text with each span overwritten by as many letters."""
+    out, done = [], 0
+    for _, start, end in spans:
+        if end > done:
+            out += [text[done:start], "x" * (end - max(start, done))]
+            done = end
+    return "".join([*out, text[done:]])
+
+
 def find_spans(texts: list[str], most_tokens: int = 64) -> list[tuple[list[Span], list[Span]]]:
     """For each text, the spans of the patterns, and these with the added ones.
 
     Candidates for the field are numbers of seven digits or more with two words
     on each side. A longer chain than ``most_tokens`` is a list of figures and none.
-    An added span never overlaps one of the patterns.
+    What the patterns found counts as a word, so an added span never overlaps it,
+    and the numbers beside it are candidates too.
     """
     base = [base_spans(t) for t in texts]
     where, sequences = [], []
     for i, text in enumerate(texts):
+        text = _as_words(text, base[i])
         for m in _NUMBER.finditer(text):
             if m.end() - m.start() < _LEAST_DIGITS or len(_NOT_DIGIT.sub("", m[0])) < _LEAST_DIGITS:
                 continue
-            if any(a < m.end() and m.start() < b for _, a, b in base[i]):
-                continue
             inside = list(_TOKEN.finditer(text, *m.span()))
             if len(inside) <= most_tokens:
                 before = _TOKEN.findall(text[max(0, m.start() - 40) : m.start()])[-2:]

@@ -166,6 +166,15 @@ def test_added_numbers_and_masking(spark):
     assert masked == {1: "call <phone>, card <card> since 2025-01-02 10:11:12, to <email>", 2: None}
 
 
+def test_numbers_beside_those_of_the_patterns():
+    # Made up for the test.
+    for text, want in [
+        ("at +1 (826) 555-4081 190.137.223.204 or", [("phone", "+1 (826) 555-4081"), ("ip", "190.137.223.204")]),
+        ("at +1 202 555 0143, 303-555-0178 or", [("phone", "+1 202 555 0143"), ("phone", "303-555-0178")]),
+    ]:
+        assert [(kind, text[a:b]) for kind, a, b in personal.find_spans([text])[0][1]] == want
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(4)
     good = lambda: " ".join(rng.choice(["the", "cat", "sat", "on", "a", "mat", "and", "slept"]) for _ in range(30))
