@@ -156,10 +156,24 @@ class NumberTagger:
                 square += up**2
                 weights += rate * up / np.sqrt(square)
 
-    def decode(self, sequences: list[list[str]]) -> list[np.ndarray]:
-        """The most likely labels of each sequence of tokens (Viterbi), for all sequences at once."""
-        if not sequences:
-            return []
+    def decode(self, sequences: list[list[str]], window: int = 64, margin: int = 16, at_once: int = 4096) -> list[np.ndarray]:
+        """The most likely labels of each sequence of tokens.
+
+        Sequences of more than ``window`` tokens are decoded in windows that
+        overlap by two margins; each label comes from a window that shows at
+        least ``margin`` tokens on both sides of it, where there are as many.
+        """
+        out = [np.zeros(len(s), np.int64) for s in sequences]
+        windows = [(i, a) for i, s in enumerate(sequences) for a in range(0, max(len(s) - 2 * margin, 1), window - 2 * margin)]
+        for start in range(0, len(windows), at_once):
+            part = windows[start : start + at_once]
+            for (i, a), labels in zip(part, self._best([sequences[i][a : a + window] for i, a in part]), strict=True):
+                skip = margin if a else 0
+                out[i][a + skip : a + window] = labels[skip:]  # the next window replaces the last labels
+        return out
+
+    def _best(self, sequences: list[list[str]]) -> list[np.ndarray]:
+        """The most likely labels of each sequence (Viterbi), for all sequences at once."""
         features, lengths = self._padded(sequences)
         scores = self.emit[features].sum(axis=2)
         best, back = scores[:, 0], np.zeros(scores.shape, np.int64)
@@ -191,11 +205,11 @@ def _as_words(text: str, spans: list[Span]) -> str:
     return "".join([*out, text[done:]])
 
 
-def find_spans(texts: list[str], most_tokens: int = 64) -> list[tuple[list[Span], list[Span]]]:
+def find_spans(texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
     """For each text, the spans of the patterns, and these with the added ones.
 
     Candidates for the field are numbers of seven digits or more with two words
-    on each side. A longer chain than ``most_tokens`` is a list of figures and none.
+    on each side.
     What the patterns found counts as a word, so an added span never overlaps it,
     and the numbers beside it are candidates too.
     """
@@ -207,24 +221,21 @@ def find_spans(texts: list[str], most_tokens: int = 64) -> list[tuple[list[Span]
             if m.end() - m.start() < _LEAST_DIGITS or len(_NOT_DIGIT.sub("", m[0])) < _LEAST_DIGITS:
                 continue
             inside = list(_TOKEN.finditer(text, *m.span()))
-            if len(inside) <= most_tokens:
-                before = _TOKEN.findall(text[max(0, m.start() - 40) : m.start()])[-2:]
-                after = _TOKEN.findall(text[m.end() : m.end() + 40])[:2]
-                where.append((i, len(before), inside))
-                sequences.append([*before, *(t[0] for t in inside), *after])
+            before = _TOKEN.findall(text[max(0, m.start() - 40) : m.start()])[-2:]
+            after = _TOKEN.findall(text[m.end() : m.end() + 40])[:2]
+            where.append((i, len(before), inside))
+            sequences.append([*before, *(t[0] for t in inside), *after])
     every = [list(b) for b in base]
-    for start in range(0, len(sequences), 4096):
-        part = slice(start, start + 4096)
-        for (i, skip, inside), labels in zip(where[part], number_tagger().decode(sequences[part]), strict=True):
-            labels = labels[skip : skip + len(inside)]
-            new = np.diff(labels) != 0
-            # Two long numbers side by side are two spans.
-            sizes = np.array([len(t[0]) * t[0].isdigit() for t in inside])
-            new |= (sizes[1:] >= 12) | (sizes[:-1] >= 12)
-            edges = [0, *(np.flatnonzero(new) + 1).tolist(), len(labels)]
-            for a, b in zip(edges, edges[1:], strict=False):
-                if labels[a] and sum(len(t[0]) for t in inside[a:b] if t[0].isdigit()) >= _LEAST_DIGITS:
-                    every[i].append((NumberTagger.labels[labels[a]], inside[a].start(), inside[b - 1].end()))
+    for (i, skip, inside), labels in zip(where, number_tagger().decode(sequences) if sequences else (), strict=True):
+        labels = labels[skip : skip + len(inside)]
+        new = np.diff(labels) != 0
+        # Two long numbers side by side are two spans.
+        sizes = np.array([len(t[0]) * t[0].isdigit() for t in inside])
+        new |= (sizes[1:] >= 12) | (sizes[:-1] >= 12)
+        edges = [0, *(np.flatnonzero(new) + 1).tolist(), len(labels)]
+        for a, b in zip(edges, edges[1:], strict=False):
+            if labels[a] and sum(len(t[0]) for t in inside[a:b] if t[0].isdigit()) >= _LEAST_DIGITS:
+                every[i].append((NumberTagger.labels[labels[a]], inside[a].start(), inside[b - 1].end()))
     for spans in every:
         spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return list(zip(base, every, strict=True))

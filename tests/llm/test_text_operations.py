@@ -175,6 +175,15 @@ def test_numbers_beside_those_of_the_patterns():
         assert [(kind, text[a:b]) for kind, a, b in personal.find_spans([text])[0][1]] == want
 
 
+def test_long_lists_of_numbers():
+    # Made up for the test.
+    phones = [f"({303 + i}) 555-0{100 + i}" for i in range(40)]
+    for sign in (", ", " / ", " | "):
+        text = f"staff: {sign.join(phones)} and more"
+        assert [(kind, text[a:b]) for kind, a, b in personal.find_spans([text])[0][1]] == [("phone", p) for p in phones]
+    assert personal.find_spans(["values " + ", ".join(f"{1.5 + 0.37 * i:.3f}" for i in range(100))]) == [([], [])]
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(4)
     good = lambda: " ".join(rng.choice(["the", "cat", "sat", "on", "a", "mat", "and", "slept"]) for _ in range(30))
