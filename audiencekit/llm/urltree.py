@@ -3,7 +3,8 @@
 The tree is learned from the urls that rules decide. Parts of a path that vary
 from url to url become wildcards, branches of a host that don't differ in
 their share of blocked urls are merged, and a template is blocked if most of
-its known urls are.
+its known urls are. A branch without known urls follows the same path on other
+hosts, and is allowed if that isn't known either.
 """
 
 from __future__ import annotations
@@ -50,8 +51,13 @@ def judge_urls(
     host whose share of blocked urls is within ``alike`` standard errors of the
     host's are merged. A template's share is smoothed with ``smoothing`` urls of
     its host's share, and the host's likewise with the share of all hosts; over
-    a half, it is blocked. Null and odd urls have an empty host and path and are
-    judged like any other template.
+    a half, it is blocked.
+
+    A branch without known urls doesn't follow its host, which may be blocked
+    for other branches. It takes the longest start of its path that is known on
+    any host. There each host has one vote, its share of blocked urls, and the
+    mean must be over a half by ``alike`` standard errors to block. Null and odd
+    urls have an empty host and path and are judged like any other template.
     """
     rule, verdict = _fitting(rules)
     parts = F.filter(F.split("path", "/"), lambda p: p != "")
@@ -75,15 +81,31 @@ def judge_urls(
     hosts = hosts.select("host", ((F.col("blocked") + smoothing * F.col("share")) / (F.col("known") + smoothing)).alias("host_share"))
     branches = tree.groupBy("host", *names).agg(*sums).join(hosts, "host")
     error = F.sqrt(F.col("host_share") * (1 - F.col("host_share")) / F.greatest("known", F.lit(1)))
-    merged = (F.col("known") == 0) | (F.abs(F.col("blocked") / F.col("known") - F.col("host_share")) <= alike * error)
+    merged = F.abs(F.col("blocked") / F.col("known") - F.col("host_share")) <= alike * error
     share = (F.col("blocked") + smoothing * F.col("host_share")) / (F.col("known") + smoothing)
-    branches = branches.select(
+    branches = branches.where("known > 0").select(
         "host", *names,
-        F.when(merged, F.concat("host", F.lit("/**"))).otherwise(F.rtrim(F.lit("/"), F.concat_ws("/", "host", *names))).alias("template"),
+        F.when(merged, F.concat("host", F.lit("/**"))).otherwise(F.rtrim(F.concat_ws("/", "host", *names), F.lit("/"))).alias("template"),
         F.when(F.when(merged, F.col("host_share")).otherwise(share) > 0.5, "block").otherwise("allow").alias("learned"),
     )
     own = [f"own{i}" for i in range(_LEVELS)]
-    judged = tree.join(branches, ["host", *names]).select("host", *(F.col(o).alias(n) for o, n in zip(own, names, strict=True)), "template", "learned")
+    judged = tree.join(branches, ["host", *names], "left").select("host", *own, "template", "learned")
+    for depth in range(_LEVELS, 0, -1):
+        start = own[:depth]
+        votes = tree.groupBy("host", *start).agg(*sums).where("known > 0").groupBy(*start).agg(
+            F.count("*").alias("hosts"), F.avg(F.col("blocked") / F.col("known")).alias("mean"))
+        votes = votes.crossJoin(F.broadcast(everywhere)).withColumn("hosts", F.col("hosts") + smoothing).withColumn(
+            "mean", (F.col("mean") * (F.col("hosts") - smoothing) + smoothing * F.col("share")) / F.col("hosts"))
+        clear = F.col("mean") - alike * F.sqrt(F.col("mean") * (1 - F.col("mean")) / F.col("hosts")) > 0.5
+        path = F.rtrim(F.concat_ws("/", F.lit("*"), *start), F.lit("/"))
+        votes = votes.select(
+            *start, (path if depth == _LEVELS else F.concat(path, F.lit("/**"))).alias("elsewhere"),
+            F.when(clear, "block").otherwise("allow").alias("voted"))
+        judged = judged.join(votes, start, "left").select(
+            "host", *own, F.coalesce("template", "elsewhere").alias("template"), F.coalesce("learned", "voted").alias("learned"))
+    judged = judged.select(
+        "host", *(F.col(o).alias(n) for o, n in zip(own, names, strict=True)),
+        F.coalesce("template", F.lit("**")).alias("template"), F.coalesce("learned", F.lit("allow")).alias("learned"))
     return read.join(judged, ["host", *names]).select(
         "page_id", "host", "path", "rule", F.coalesce("said", "learned").alias("verdict"), "template"
     )

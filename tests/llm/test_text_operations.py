@@ -207,6 +207,19 @@ def test_urls(spark):
     assert got[0]["verdict"] == "block" and got[7]["verdict"] == "block"
 
 
+def test_urls_of_branches_without_rules(spark):
+    hosts = [f"h{i}.com" for i in range(20)]
+    urls = [f"http://{h}/{part}/{i}" for h in hosts for part in ("bad", "bad", "new") for i in range(5)]
+    urls += ["http://other.net/bad/1", "http://other.net/bad/x/1", "http://other.net/new/1", "http://other.net/good/1", "http://a.org/good/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [(h, "/bad/", "block") for h in hosts] + [("org", "/", "allow")]
+    got = {r["page_id"]: r for r in urltree.judge_urls(pages, rules).collect()}
+    assert len(got) == len(urls)
+    for i, url in enumerate(urls):
+        assert got[i]["verdict"] == ("block" if "/bad/" in url else "allow"), url
+    assert [got[i]["template"] for i in range(len(urls) - 5, len(urls) - 1)] == ["*/bad/*", "*/bad/**", "**", "*/good/*"]
+
+
 def test_main_text(spark):
     side = "<div>all news of the day from our own town</div>"
     pages = [
