@@ -4,6 +4,9 @@ Two models give the probability of a text from its hashed n-grams: one of
 documents like those wanted, one of raw text. The log of their ratio is a
 document's weight. Adding Gumbel noise to the weights and taking the highest
 draws documents without replacement in proportion to their ratio.
+
+A few insults hardly change the mean over a long text. So toxic documents are
+told by single words that occur in toxic documents and hardly in others.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencekit.llm import counters
@@ -136,3 +139,27 @@ def resample(documents: DataFrame, labels: DataFrame, keep: int | None = None, s
     keep = min(keep, usable.count())
     least = kth_highest(usable, keep) if keep else float("inf")
     return drawn.select("doc_id", "log_weight", F.coalesce(F.col("key") >= least, F.lit(False)).alias("selected"))
+
+
+def _distinct_words() -> Column:
+    return F.array_distinct(F.split(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), r"[^\p{L}]+"))
+
+
+def toxic_words(documents: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, least: int = 5, share: float = 0.9) -> list[str]:
+    """Words in ``least`` toxic documents or more that make up ``share`` of all labelled documents with the word.
+
+    ``labels`` has doc_id and toxic (1 or 0). At most ``labelled_rows`` labels are used, picked by hash.
+    """
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    some = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
+    words = documents.join(F.broadcast(some), "doc_id").select("toxic", F.explode(_distinct_words()).alias("word")).where("word != ''")
+    counts = words.groupBy("word").agg(F.count("*").alias("all"), F.sum("toxic").alias("toxic"))
+    return sorted(r["word"] for r in counts.where((F.col("toxic") >= least) & (F.col("toxic") >= share * F.col("all"))).collect())
+
+
+def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents without those labelled toxic and those with a word that tells toxic ones."""
+    words = toxic_words(documents, labels)
+    known = labels.where("toxic = 1").select("doc_id").distinct()
+    others = documents.join(known, "doc_id", "left_anti")
+    return others.where(~F.arrays_overlap(_distinct_words(), F.array(*map(F.lit, words)))) if words else others

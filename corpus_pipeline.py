@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from audiencekit.llm.overlap import similar_documents
 from audiencekit.llm.packing import pack
 from audiencekit.llm.personal import mask_personal_data
-from audiencekit.llm.quality import resample
+from audiencekit.llm.quality import drop_toxic, resample
 from audiencekit.llm.staging import stage
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are less like those labelled good than like other text."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("good"))
-    selected = resample(docs, labels).where("selected").select("doc_id").distinct()
-    return docs.join(selected, "doc_id", "left_semi")
+    """Drop toxic documents, and those that are less like the ones labelled good than like other text."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    # Toxic documents of good quality are an example of neither kind.
+    good = F.when((F.col("quality") == 0) | F.coalesce(F.col("toxic") == 0, F.lit(True)), F.col("quality"))
+    selected = resample(docs, labels.select("doc_id", good.alias("good"))).where("selected").select("doc_id").distinct()
+    return drop_toxic(docs, labels).join(selected, "doc_id", "left_semi")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -196,6 +196,19 @@ def test_quality_on_held_out_documents(spark):
     assert few.count() == 17
 
 
+def test_toxic_documents_are_dropped(spark, tmp_path):
+    import corpus_pipeline
+
+    # Made up for the test: every fifth good document has one insult, and only the first 200 are labelled.
+    rng = random.Random(6)
+    good = lambda i: " ".join([*(rng.choice(["the", "cat", "sat", "on", "a", "mat"]) for _ in range(60)), "Idiot!" if i % 5 == 0 else "friend"])
+    docs = [(i, good(i) if i % 3 else "BUY!! NOW!! $$$ " * 9) for i in range(400)]
+    labels = [(i, int(i % 3 > 0), int(i % 5 == 0 and i % 3 > 0)) for i in range(200)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.keep_good(spark, spark.createDataFrame(docs, "doc_id long, text string"), str(tmp_path))
+    assert {r["doc_id"] for r in kept.collect()} == {i for i in range(400) if i % 3 and i % 5}
+
+
 def test_urls(spark):
     urls = ["http://A.Org/x/1?q#f", "https://b.com/good/7", "https://b.com/good/8/", "https://b.com/bad/9", "no host", None, "x://b.com?u", "http://b.com/bad/10"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
