@@ -233,6 +233,16 @@ def test_urls_of_branches_without_rules(spark):
     assert [got[i]["template"] for i in range(len(urls) - 5, len(urls) - 1)] == ["*/bad/*", "*/bad/**", "**", "*/good/*"]
 
 
+def test_markup_around_the_article():
+    kept = lambda page: [b.text for b in maintext.page_blocks(page) if b.inside and not b.left_out]
+    story = "<article class='no-sidebar comments-open'><section class='social-science'><p>story</p></section></article>"
+    for page in (story, f"<div class='with-sidebar'>{story}</div>", f"<form><nav>menu</nav>{story}</form>", "<article class='widget'>story</article>"):
+        assert kept(page) == ["story"], page
+    assert kept(f"<aside><article>teaser</article></aside>{story}<div class='ad'>buy</div>") == ["story"]
+    assert kept("<article>story<div class='comments'><article>hi</article></div></article>") == ["story"]
+    assert [b.left_out for b in maintext.page_blocks("<div class='with-sidebar'>story</div>")] == [False]
+
+
 def test_main_text(spark):
     side = "<div>all news of the day from our own town</div>"
     pages = [
