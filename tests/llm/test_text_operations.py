@@ -243,6 +243,17 @@ def test_markup_around_the_article():
     assert [b.left_out for b in maintext.page_blocks("<div class='with-sidebar'>story</div>")] == [False]
 
 
+def test_repeated_text_of_a_host(spark):
+    rng = random.Random(7)
+    words = lambda n: " ".join(f"w{rng.randrange(10_000)}" for _ in range(n))
+    menu, quote, copied = words(12), words(12), [words(30) for _ in range(4)]
+    stories = [[words(30), quote] if i < 3 else [words(30)] for i in range(20)] + [[*copied, words(12)] for _ in range(9)]
+    pages = [f"<div>{menu}</div>" + "".join(f"<p>{p}</p>" for p in story) for story in stories]
+    rows = spark.createDataFrame([(i, "http://h.org/", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in maintext.main_text(rows).collect()}
+    assert got == {i: "\n".join(story) for i, story in enumerate(stories)}
+
+
 def test_main_text(spark):
     side = "<div>all news of the day from our own town</div>"
     pages = [
