@@ -81,7 +81,8 @@ def near_neighbours(
 
     The trees are fitted to ``sample_rows`` rows at most; every row is in a
     leaf of every tree. ``share`` of the rows is searched: more finds more of
-    the true neighbours. Rows and queries have vec_id and vector (doubles of
+    the true neighbours. Small tables are searched until ``k`` other rows are
+    found, or all rows. Rows and queries have vec_id and vector (doubles of
     one length). Returns query_id, rank, vec_id and score; an empty table
     gives no rows. A leaf or a set of queries of any size is split into blocks.
     """
@@ -93,6 +94,7 @@ def near_neighbours(
         return own.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = matrix(picked["vector"])
     forest = [grow_tree(sample, depth, seed) for seed in range(trees)]
+    enough = max(math.ceil(share * len(sample)), min(k + 1, len(sample)))
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in (f for f in frames if len(f)):
@@ -102,7 +104,7 @@ def near_neighbours(
 
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in (f for f in frames if len(f)):
-            visits = [list(open_leaves(forest, v, math.ceil(share * len(sample)))) for v in matrix(frame["vector"])]
+            visits = [list(open_leaves(forest, v, enough)) for v in matrix(frame["vector"])]
             out = frame.loc[frame.index.repeat([len(v) for v in visits])]
             flat = np.array([x for v in visits for x in v])
             yield out.assign(tree=flat[:, 0], leaf=flat[:, 1])

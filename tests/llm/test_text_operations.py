@@ -139,6 +139,13 @@ def test_vector_searches(spark):
     assert found >= 0.9
 
 
+def test_near_vectors_of_a_small_table(spark):
+    vectors = np.random.default_rng(8).normal(size=(15, 8)).tolist()
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, vector array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in forest.near_neighbours(rows, rows, 20).collect()}
+    assert found == {(a, b) for a in range(15) for b in range(15) if a != b}
+
+
 def test_base_spans_equal_plain_patterns():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
