@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencekit.llm import forest, grammar, maintext, overlap, packing, personal, pieces, quality, topk, urltree
+from audiencekit.llm import (
+    copies, forest, grammar, maintext, negatives, overlap, packing, personal, pieces, quality, repeats, topk, urltree,
+)
 from audiencekit.llm.staging import new_folder
 from audiencekit.llm.vectors import usable_vectors
 
@@ -101,3 +103,31 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = maintext.main_text(_table(spark, tables_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document with the one that stays of those with exactly the same text."""
+    found = copies.equal_texts(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Five hard negatives for each of the five positives of every hundredth vector.
+
+    ``vectors`` has vec_id, label and embedding; components count in steps of 1/256.
+    """
+    rows = usable_vectors(vectors, "embedding", "label")
+    whole = F.transform("vector", lambda x: F.floor(x * 256))
+    return negatives.hard_negatives(rows.select("vec_id", "label", whole.alias("vector")), F.col("vec_id") % 100 == 0)
+
+
+def repeated_runs(documents: DataFrame) -> DataFrame:
+    """How many runs each document has, the one that repeats most often, and digests of all runs and of the collapsed text."""
+    found = repeats.collapse_repeats(documents)
+    fewer = lambda best, run: run["length"] * best["period"] > best["length"] * run["period"]
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(fewer(best, run), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    rows = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    exponent = F.floor(F.col("best.length") * 1000 / F.col("best.period").cast("decimal(19,0)")).cast("long")
+    return rows.select("doc_id", "n_runs", "best.*", exponent.alias("exponent_milli"), "runs_sha256", "collapsed_sha256")

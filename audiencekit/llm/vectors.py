@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def usable_vectors(vectors: DataFrame, vector_column: str = "embedding") -> DataFrame:
-    """vec_id and vector (doubles) of the rows that can take part, repeated rows once.
+def usable_vectors(vectors: DataFrame, vector_column: str = "embedding", *others: str) -> DataFrame:
+    """vec_id, vector (doubles) and the ``others`` of the rows that can take part, repeated rows once.
 
     Left out are rows whose vec_id or vector is null, and vectors that are
     empty or hold a null, NaN or infinite component.
@@ -25,7 +25,7 @@ def usable_vectors(vectors: DataFrame, vector_column: str = "embedding") -> Data
     clean = F.transform(vector, lambda x: x + F.lit(0.0))
     fits = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
     rows = vectors.where(F.col("vec_id").isNotNull() & vector.isNotNull() & (F.size(vector) > 0) & fits)
-    return rows.select(F.col("vec_id").cast("long").alias("vec_id"), clean.alias("vector")).distinct()
+    return rows.select(F.col("vec_id").cast("long").alias("vec_id"), clean.alias("vector"), *others).distinct()
 
 
 def distinct_vectors(rows: DataFrame, k: int) -> DataFrame:
