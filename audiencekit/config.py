@@ -150,6 +150,8 @@ class CampaignConfig:
     """Everything a campaign run needs beyond the tables and the clock."""
 
     secret: str | None = None
+    # Code of the pricing voucher that new vouchers link to, unless their policy names its own.
+    pricing_code: str | None = None
     links: Links = field(default_factory=Links)
     birthday: VoucherPolicy | None = BIRTHDAY_POLICY
     anniversary: VoucherPolicy | None = ANNIVERSARY_POLICY
@@ -164,3 +166,11 @@ class CampaignConfig:
         if not self.secret:
             raise ValueError("issuing voucher codes requires a non-empty secret")
         return self.secret
+
+    def priced(self, policy: VoucherPolicy) -> VoucherPolicy:
+        """The policy with a pricing voucher; issuing without one is an error."""
+        if policy.parent_voucher_id is not None or policy.parent_code:
+            return policy
+        if not self.pricing_code:
+            raise ValueError(f"{policy.campaign} vouchers need a pricing voucher: set pricing_code")
+        return policy.with_parent(code=self.pricing_code)

@@ -32,9 +32,9 @@ def _snap(spark: SparkSession, tables_dir: str, as_of: str, links: Links = Links
     return Snapshot(load_tables(spark, tables_dir), RunClock.of(as_of), links)
 
 
-def _staged_snap(spark: SparkSession, tables_dir: str, as_of: str) -> Snapshot:
+def _staged_snap(spark: SparkSession, tables_dir: str, as_of: str, links: Links = Links()) -> Snapshot:
     """A snapshot that writes the frames which a whole campaign reuses, so each large table is scanned once."""
-    return Snapshot(load_tables(spark, tables_dir), RunClock.of(as_of), stage_dir=scratch_folder(spark, "stage"))
+    return Snapshot(load_tables(spark, tables_dir), RunClock.of(as_of), links, stage_dir=scratch_folder(spark, "stage"))
 
 
 def _stored(spark: SparkSession, out_dir: str | None, table: str) -> str:
@@ -207,7 +207,7 @@ def popularity_scores(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def item_affinity(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _snap(spark, tables_dir, as_of)
-    return activity.item_affinity(s.tables.item_actions, s.catalog)
+    return activity.item_affinity(s.tables.item_actions, s.series)
 
 
 def series_interests(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -264,7 +264,7 @@ def voucher_scope(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = s.tables
     users = profiles.contactable_users(t.app_users).select("user_id")
     wish = ranking.wishlist_top_k(t.wishlists, s.catalog, "open_unsold", 3)
-    picks = ranking.personal_picks(activity.item_affinity(t.item_actions, s.catalog), 3).select("user_id", "pos", "item_id")
+    picks = ranking.personal_picks(activity.item_affinity(t.item_actions, s.series), 3).select("user_id", "pos", "item_id")
     pop = recommend.per_user(users, ranking.most_viewed(s.catalog, 3))
     rows = (wish.withColumn("list_no", F.lit(1)).unionByName(picks.withColumn("list_no", F.lit(2)))
             .unionByName(pop.withColumn("list_no", F.lit(3))))
@@ -274,7 +274,7 @@ def voucher_scope(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 # ---------------------------------------------------------------- windows
 def personal_picks(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 3) -> DataFrame:
     s = _snap(spark, tables_dir, as_of)
-    return ranking.personal_picks(activity.item_affinity(s.tables.item_actions, s.catalog), k)
+    return ranking.personal_picks(activity.item_affinity(s.tables.item_actions, s.series), k)
 
 
 def latest_order_anchor(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -377,7 +377,7 @@ def ready_wishlist_snapshot(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 5,
 def restock_wishlist_snapshot(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 5, cohort: DataFrame | None = None) -> DataFrame:
     s = _snap(spark, tables_dir, as_of)
     cohort = cohort if cohort is not None else profiles.contactable_users(s.tables.app_users).select("user_id")
-    return ranking.restock_wishlist_snapshot(cohort, s.tables.wishlists, s.items, s.catalog, s.clock.as_of, k)
+    return ranking.restock_wishlist_snapshot(cohort, s.tables.wishlists, s.items, s.prices(), s.clock.as_of, k)
 
 
 # ------------------------------------------------------------- backfills
@@ -386,7 +386,7 @@ def backfill_personal(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 6) -> Dat
     t = s.tables
     users = profiles.contactable_users(t.app_users).select("user_id")
     wish = ranking.wishlist_top_k(t.wishlists, s.catalog, "open_unsold", 3)
-    picks = ranking.personal_picks(activity.item_affinity(t.item_actions, s.catalog), 3)
+    picks = ranking.personal_picks(activity.item_affinity(t.item_actions, s.series), 3)
     return recommend.backfill_personal(users, wish, picks, ranking.most_viewed(s.catalog, 3), t.catalog_items, k)
 
 
@@ -480,6 +480,7 @@ def issue_vouchers(spark, tables_dir, coded: DataFrame, policy: VoucherPolicy, a
     of the vouchers table, and return the terms, those of new vouchers as stored."""
     t, clock = load_tables(spark, tables_dir), RunClock.of(as_of)
     issued = _written(spark, vouchers.issue_vouchers(coded, t.vouchers, policy, start or clock.as_of), "issued")
+    issued = vouchers.settle_ids(issued, t.vouchers, lambda rows, turn: _written(spark, rows, f"issued_{turn}"))
     new = vouchers.new_voucher_rows(issued, policy, clock.as_of)
     stored = vouchers.append_vouchers(t.vouchers, new, _stored(spark, out_dir, "vouchers"))
     fresh = issued.filter(~F.col("existed")).select("user_id", F.col("voucher_id").alias("id"), "existed").join(stored, "id")
@@ -504,14 +505,16 @@ def expand_rules(spark, tables_dir, new: DataFrame, scope: DataFrame, policy: Vo
 
 
 def reuse_or_issue(spark, tables_dir, requests: DataFrame, secret: str, as_of,
-                   tiers: tuple[VoucherPolicy, ...] = CampaignConfig().restock_tiers, out_dir: str | None = None) -> DataFrame:
-    """Decide on a restock voucher per request (user_id, tier, item_ids) and store the vouchers and rules that follow."""
-    t, clock = load_tables(spark, tables_dir), RunClock.of(as_of)
-    out = vouchers.reuse_or_issue(requests, t.vouchers, t.voucher_rules, secret, clock, clock.midnight, tiers)
-    decisions, new = _written(spark, out["decisions"], "decisions"), _written(spark, out["new_vouchers"], "vouchers")
-    vouchers.append_vouchers(t.vouchers, new, _stored(spark, out_dir, "vouchers"))
+                   pricing_code: str, tiers: tuple[VoucherPolicy, ...] = CampaignConfig().restock_tiers,
+                   out_dir: str | None = None) -> DataFrame:
+    """Decide on a restock voucher per request (user_id, tier, item_ids) and store the vouchers, rules and links that follow."""
+    t, clock, cfg = load_tables(spark, tables_dir), RunClock.of(as_of), CampaignConfig(pricing_code=pricing_code)
+    out = vouchers.reuse_or_issue(requests, t.vouchers, t.voucher_rules, secret, clock, clock.midnight,
+                                  tuple(cfg.priced(p) for p in tiers), lambda rows, name: _written(spark, rows, name))
+    vouchers.append_vouchers(t.vouchers, out["new_vouchers"], _stored(spark, out_dir, "vouchers"))
     vouchers.change_rules(t.voucher_rules, out["new_rules"], out["scope_changes"], clock.as_of, _stored(spark, out_dir, "voucher_rules"))
-    return decisions
+    vouchers.append_aliases(t.voucher_pricing_aliases, out["aliases"], _stored(spark, out_dir, "voucher_pricing_aliases"))
+    return out["decisions"]
 
 
 # ---------------------------------------------------------------- reports
@@ -564,14 +567,16 @@ def load_campaign_tables(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir: str |
 
 # --------------------------------------------------------------- campaigns
 def run_campaign(spark, tables_dir, campaign: str, as_of, state_dir: str, secret: str | None = None,
-                 links: Links = Links()) -> DataFrame:
+                 pricing_code: str | None = None, links: Links = Links()) -> DataFrame:
     """Run one campaign end to end (vouchers, log, outbox, report) and return its jobs.
 
     ``state_dir`` keeps what runs have sent and issued. Give all runs the same
-    one, or customers get the same email again.
+    one, or customers get the same email again. Campaigns with vouchers need
+    ``secret`` for the codes and ``pricing_code``, the pricing voucher that new
+    vouchers link to.
     """
     store = StateStore(spark, tables_dir, state_dir)
-    cfg = CampaignConfig(secret=secret, links=links)
+    cfg = CampaignConfig(secret=secret, pricing_code=pricing_code, links=links)
     rid = run_campaigns(store, [campaign], as_of, cfg)
     return run_jobs(store, rid, campaign)
 
@@ -642,29 +647,30 @@ def popularity_score_stream(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir: str
 
 
 # ------------------------------------------------------------ cohort runs
-def cohort_force_campaign(spark, tables_dir, campaign: str, cohort: DataFrame, as_of, state_dir: str,
-                          secret: str | None = None, links: Links = Links()) -> DataFrame:
-    """Send one campaign now to a cohort (user_id), bypassing audience rules,
-    weekday and cooldown: vouchers and payloads are written, no log rows."""
+def cohort_force_campaign(spark, tables_dir, campaign: str, as_of, state_dir: str,
+                          secret: str | None = None, pricing_code: str | None = None, links: Links = Links()) -> DataFrame:
+    """Send one campaign now to the customers picked for it in campaign_cohorts,
+    bypassing audience rules, weekday and cooldown: vouchers and payloads are written, no log rows."""
     from audiencekit.plans.cohort import force_plan
 
     store = StateStore(spark, tables_dir, state_dir)
-    cfg = CampaignConfig(secret=secret, links=links)
+    cohort = load_tables(spark, tables_dir).campaign_cohorts.filter(F.col("campaign") == campaign)
+    cfg = CampaignConfig(secret=secret, pricing_code=pricing_code, links=links)
     rid = run_campaigns(store, [campaign], as_of, cfg, build=lambda snap: [force_plan(snap, campaign, cohort, cfg)])
     return run_jobs(store, rid, campaign)
 
 
-def cohort_preview_campaign(spark, tables_dir, campaigns: tuple[str, ...], cohort: DataFrame, as_of=DEFAULT_AS_OF,
-                            links: Links = Links()) -> DataFrame:
-    """Dry run of campaigns for a cohort: the jobs that would be built, with
-    live voucher codes or stubs. Nothing is written."""
+def cohort_preview_campaign(spark, tables_dir, as_of=DEFAULT_AS_OF, links: Links = Links()) -> DataFrame:
+    """Dry run of each campaign for the customers picked for it in
+    campaign_cohorts: the jobs that would be built, with
+    live voucher codes or stubs. No state is written."""
     from audiencekit.plans.cohort import preview_campaign
 
-    s = _snap(spark, tables_dir, as_of, links)
+    s = _staged_snap(spark, tables_dir, as_of, links)
     cfg = CampaignConfig(links=links)
     out = None
-    for c in campaigns:
-        one = preview_campaign(s, c, cohort, cfg)
+    for c in ALL_CAMPAIGNS:
+        one = preview_campaign(s, c, s.tables.campaign_cohorts.filter(F.col("campaign") == c), cfg)
         out = one if out is None else out.unionByName(one)
     return out
 
@@ -673,22 +679,23 @@ def cohort_preview_campaign(spark, tables_dir, campaigns: tuple[str, ...], cohor
 ALL_CAMPAIGNS = ("birthday", "anniversary", "cart", "discount", "winback", "restock", "preorder")
 
 
-def daily_campaign_batch(spark, tables_dir, as_of, state_dir: str, secret: str | None = None, links: Links = Links()) -> DataFrame:
+def daily_campaign_batch(spark, tables_dir, as_of, state_dir: str, secret: str | None = None,
+                         pricing_code: str | None = None, links: Links = Links()) -> DataFrame:
     """All seven campaigns on one snapshot, one materialized run, one commit;
     returns queued and skipped counts per campaign from the run report."""
     store = StateStore(spark, tables_dir, state_dir)
-    rid = run_campaigns(store, list(ALL_CAMPAIGNS), as_of, CampaignConfig(secret=secret, links=links))
+    rid = run_campaigns(store, list(ALL_CAMPAIGNS), as_of, CampaignConfig(secret=secret, pricing_code=pricing_code, links=links))
     return spark.read.parquet(store.path("reports", rid)).select("campaign", "queued", "skipped")
 
 
 def campaign_rerun_after_stop(spark, tables_dir, as_of=DEFAULT_AS_OF, secret: str | None = None,
-                              campaign: str = "birthday", stop_after: str = "vouchers") -> DataFrame:
+                              pricing_code: str | None = None, campaign: str = "birthday", stop_after: str = "vouchers") -> DataFrame:
     """Drill: stop a run after one write step, resume it, and compare the final
     state with an uninterrupted run of the same run id.
 
     Returns (table_name, rows_resumed, rows_uninterrupted, same).
     """
-    cfg = CampaignConfig(secret=secret)
+    cfg = CampaignConfig(secret=secret, pricing_code=pricing_code)
     run_id = f"drill-{RunClock.of(as_of).as_of:%Y%m%dT%H%M%S}"
     stopped = StateStore(spark, tables_dir, scratch_folder(spark, "state"))
     try:

@@ -88,16 +88,22 @@ scores AS (
                                             WHEN 'bought' THEN 10 ELSE 0 END)::BIGINT AS score
   FROM (SELECT DISTINCT ON (action_id) * FROM item_actions WHERE created_at > TIMESTAMP '{as_of}' - INTERVAL 14 DAY)
   GROUP BY item_id
+  HAVING score > 0
 ),
 most_viewed AS (
   SELECT row_number() OVER (ORDER BY view_count DESC NULLS LAST, updated_at DESC NULLS LAST, item_id)::INTEGER AS pos, item_id
   FROM catalog WHERE is_open
   QUALIFY pos <= 3
 ),
+open_series AS (
+  SELECT DISTINCT f.item_id, ip.series_id FROM flags f JOIN item_products ip ON ip.item_id = f.item_id
+  WHERE f.is_base AND ip.series_id IS NOT NULL
+    AND (ip.po_deadline IS NULL OR ip.po_deadline >= CAST(TIMESTAMP '{as_of}' AS DATE))
+),
 affinity AS (
   SELECT a.user_id, a.item_id, c.series_id, coalesce(sum(a.weight), 0)::BIGINT AS weight, max(a.created_at) AS last_action_at
   FROM (SELECT DISTINCT ON (action_id) * FROM item_actions) a
-  JOIN catalog c ON c.item_id = a.item_id AND c.is_open AND c.series_id IS NOT NULL
+  JOIN open_series c ON c.item_id = a.item_id
   GROUP BY a.user_id, a.item_id, c.series_id
 ),
 series_rank AS (

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencekit.functions.dates import ts_lit
 from audiencekit.functions.text import norm
-from audiencekit.operators.profiles import order_profile
+from audiencekit.operators.profiles import order_profile, with_item_profiles
 from audiencekit.sources.tables import distinct_actions
 
 NO_ORDER_TIME = datetime(2000, 1, 1)
@@ -61,15 +61,14 @@ def action_points():
 
 def popularity_scores(actions: DataFrame, as_of: datetime, days: int = 14) -> DataFrame:
     """Per item: view 1, wishlist 3, cart 5, bought 10 over actions strictly
-    after as_of - days (no upper bound); repeated action_ids count once.
-    Other action kinds count 0 points, so an item seen only through them
-    still gets a row with score 0.
+    after as_of - days (no upper bound); repeated action_ids count once. Other
+    kinds of action don't count.
 
     The time filter is pushed to the scan; deduplication shuffles on
     (item_id, action_id), which is skew-free; the final sum aggregates
     map-side first so a hot item costs one partial row per partition.
     """
-    recent = actions.filter(F.col("created_at") > ts_lit(as_of - timedelta(days=days)))
+    recent = actions.filter((F.col("created_at") > ts_lit(as_of - timedelta(days=days))) & (action_points() > 0))
     return (
         distinct_actions(recent)
         .groupBy("item_id")
@@ -77,23 +76,30 @@ def popularity_scores(actions: DataFrame, as_of: datetime, days: int = 14) -> Da
     )
 
 
-def item_affinity(actions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per (user, item): total stored weight and last action time over all
-    time, for ``open`` items with a series (catalog from item_catalog)."""
-    eligible = catalog.filter(F.col("is_open") & F.col("series_id").isNotNull()).select("item_id", "series_id")
+def open_series(items: DataFrame, products: DataFrame, today: date) -> DataFrame:
+    """(item_id, series_id) for items open for sale. An item with two product
+    rows is judged by each of them, and may belong to two series."""
+    rows = items.join(products.select("item_id", "po_deadline", "series_id"), "item_id")
+    return with_item_profiles(rows, today).filter(F.col("is_open") & F.col("series_id").isNotNull()).select(
+        "item_id", "series_id").distinct()
+
+
+def item_affinity(actions: DataFrame, series: DataFrame) -> DataFrame:
+    """Per (user, item, series): total stored weight and last action time over
+    all time, for the items in ``series`` (from open_series)."""
     # Only actions on eligible items matter, so the semi-join runs first. One
     # shuffle on (user_id, item_id) then serves both the removal of repeated
     # action ids (copies share user and item) and the per-pair sums; a hot
     # item is spread over its many users.
     kept = actions.select("action_id", "user_id", "item_id", "weight", "created_at").join(
-        eligible.select("item_id"), "item_id", "left_semi").repartition("user_id", "item_id")
+        series.select("item_id"), "item_id", "left_semi").repartition("user_id", "item_id")
     once = kept.groupBy("user_id", "item_id", "action_id").agg(
         F.first("weight").alias("weight"), F.max("created_at").alias("created_at"))
     per_pair = once.groupBy("user_id", "item_id").agg(
         F.coalesce(F.sum("weight"), F.lit(0)).cast("long").alias("weight"),
         F.max("created_at").alias("last_action_at"),
     )
-    return per_pair.join(eligible, "item_id", "inner").select("user_id", "item_id", "series_id", "weight", "last_action_at")
+    return per_pair.join(series, "item_id", "inner").select("user_id", "item_id", "series_id", "weight", "last_action_at")
 
 
 def converted_in_window(windows: DataFrame, orders: DataFrame) -> DataFrame:

@@ -1,12 +1,3 @@
--- Per customer and open item with a series: total stored weight and last action time.
-WITH p AS (
-  SELECT c.item_id, ip.series_id FROM catalog_items c
-  JOIN item_products ip ON ip.item_id = c.item_id
-  JOIN (SELECT item_id FROM item_products GROUP BY item_id HAVING count(*) = 1) one ON one.item_id = c.item_id
-  WHERE c.is_available = 1 AND c.stock > 0 AND coalesce(c.is_adult, 0) <> 1
-    AND (ip.po_deadline IS NULL OR ip.po_deadline >= CAST(TIMESTAMP '{as_of}' AS DATE))
-    AND ip.series_id IS NOT NULL
-), a AS (SELECT DISTINCT ON (action_id) * FROM item_actions)
-SELECT a.user_id, a.item_id, p.series_id, coalesce(sum(a.weight), 0)::BIGINT AS weight, max(a.created_at) AS last_action_at
-FROM a JOIN p ON p.item_id = a.item_id
-GROUP BY a.user_id, a.item_id, p.series_id
+-- Per customer, open item and series: total stored weight and last action time.
+WITH {views}
+SELECT user_id, item_id, series_id, weight, last_action_at FROM affinity

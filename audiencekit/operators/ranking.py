@@ -123,24 +123,23 @@ def ready_wishlist_snapshot(cohort: DataFrame, wishlists: DataFrame, items_with_
     return ranked.select("user_id", F.col("pos").cast("int"), "item_id", "ready_at")
 
 
-def restock_wishlist_snapshot(cohort: DataFrame, wishlists: DataFrame, items: DataFrame, catalog_priced: DataFrame,
+def restock_wishlist_snapshot(cohort: DataFrame, wishlists: DataFrame, items: DataFrame, prices: DataFrame,
                               as_of: datetime, k: int = 5) -> DataFrame:
     """For a cohort: distinct ``ready_or_po`` wishlisted items, most recently
     restocked first, with display prices and margin.
 
-    ``items`` carries the profile flags (no product row required);
-    ``catalog_priced`` is the catalog with discount_price_shown, down_payment
-    and margin, and an item missing from it shows NULL prices."""
+    ``items`` carries the profile flags (no product row required); ``prices``
+    has discount_price, down_payment and margin per item, and an item missing
+    from it shows NULL."""
     pairs = wishlists.select("user_id", "item_id").join(cohort.select("user_id"), "user_id", "left_semi").distinct()
-    prices = catalog_priced.select("item_id", "discount_price_shown", "down_payment", "margin")
     cand = pairs.join(
         items.filter(F.col("is_ready_or_po")).select("item_id", "restocked_at", "updated_at", "created_at"),
         "item_id", "inner",
     ).join(prices, "item_id", "left").withColumn(
         "restocked", F.coalesce("restocked_at", "updated_at", "created_at", ts_lit(as_of)))
     ranked = top_k_per(cand, "user_id", [F.col("restocked").desc(), F.col("item_id").asc()], k)
-    return ranked.select("user_id", F.col("pos").cast("int"), "item_id", "restocked",
-                         F.col("discount_price_shown").alias("discount_price"), "down_payment", "margin")
+    return ranked.select("user_id", F.col("pos").cast("int"), "item_id", "restocked", "discount_price",
+                         "down_payment", "margin")
 
 
 def collect_digest(rows: DataFrame, k: int) -> DataFrame:

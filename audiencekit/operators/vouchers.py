@@ -2,11 +2,12 @@
 
 Voucher ids are derived from the code (first 15 hex digits of its SHA-256)
 instead of an auto-increment, so a whole audience is issued in one
-distributed pass; ``check_new_ids`` verifies they collide with nothing.
+distributed pass; ``settle_ids`` finds a free id for codes whose id is taken.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -70,6 +71,27 @@ def issue_vouchers(coded: DataFrame, vouchers: DataFrame, policy: VoucherPolicy,
     )
 
 
+def settle_ids(issued: DataFrame, vouchers: DataFrame, stage: Callable[[DataFrame, int], DataFrame] = lambda rows, turn: rows) -> DataFrame:
+    """Give new codes another id where theirs belongs to an existing voucher or to a new one with a smaller code.
+
+    The next id is derived from the code and the number of the turn, so a
+    repeated run finds the same one. ``stage`` can write the rows of a turn.
+    """
+    turn = 0
+    while True:
+        new = issued.filter(~F.col("existed")).select("code", "voucher_id")
+        taken = new.join(vouchers.select(F.col("id").alias("voucher_id")), "voucher_id", "left_semi")
+        shared = new.groupBy("voucher_id").agg(F.min("code").alias("first"), F.max("code").alias("last")).filter("first != last")
+        clashes = taken.select("code").unionByName(new.join(shared, "voucher_id").filter("code != first").select("code")).distinct()
+        if not clashes.take(1):
+            return issued
+        turn += 1
+        marked = issued.join(clashes.withColumn("_clash", F.lit(True)), "code", "left")
+        other = voucher_id_from_code(F.concat("code", F.lit(f"#{turn}")))
+        moved = marked.withColumn("voucher_id", F.when(F.col("_clash"), other).otherwise(F.col("voucher_id")))
+        issued = stage(moved.select(*issued.columns), turn)
+
+
 def new_voucher_rows(issued: DataFrame, policy: VoucherPolicy, as_of: datetime) -> DataFrame:
     """Rows to append to the vouchers table for the not-yet-existing codes."""
     return issued.filter(~F.col("existed")).select(
@@ -119,8 +141,7 @@ def link_pricing(new: DataFrame, vouchers: DataFrame, policy: VoucherPolicy, as_
         found = vouchers.filter(F.col("code") == policy.parent_code).agg(F.min("id")).scalar()
         parent = F.when(found.isNull(), F.raise_error(F.lit(f"pricing voucher {policy.parent_code!r} not found"))).otherwise(found)
     else:
-        return new.sparkSession.createDataFrame(
-            [], "voucher_id bigint, pricing_voucher_id bigint, alias_mode string, created_at timestamp_ntz, updated_at timestamp_ntz")
+        raise ValueError(f"the {policy.campaign} policy names no pricing voucher")
     return new.select(
         "voucher_id", parent.cast("long").alias("pricing_voucher_id"), F.lit("pricing_only").alias("alias_mode"),
         ts_lit(as_of).alias("created_at"), ts_lit(as_of).alias("updated_at"),
@@ -208,19 +229,28 @@ def extend_scope(rules: DataFrame, additions: DataFrame) -> DataFrame:
     return j.select("voucher_id", encode_values(merged).alias("rule_value"), F.col("_old").isNull().alias("created"))
 
 
-def apply_scope_changes(rules: DataFrame, changes: DataFrame, as_of: datetime) -> DataFrame:
-    """The voucher_rules table with extended item_id rules replaced or added."""
-    untouched = rules.join(changes.select("voucher_id"), "voucher_id", "left_anti")
-    touched = rules.join(changes.select("voucher_id"), "voucher_id", "left_semi")
-    others = touched.filter(F.col("rule_type") != "item_id")
-    kept_item = touched.filter(F.col("rule_type") == "item_id").groupBy("voucher_id").agg(
-        F.max_by(F.struct("rule_operator", "created_at"), F.struct("updated_at", "created_at")).alias("r"))
-    new_item = changes.join(kept_item, "voucher_id", "left").select(
-        "voucher_id", F.lit("item_id").alias("rule_type"), "rule_value",
+def changed_scopes(rules: DataFrame, changes: DataFrame, as_of: datetime) -> DataFrame:
+    """The new item_id rule of each voucher in ``changes`` (voucher_id, rule_value), in the columns of voucher_rules.
+
+    Items that the present rule holds by now stay in it, before the others.
+    """
+    present = rules.filter(F.col("rule_type") == "item_id").join(changes.select("voucher_id"), "voucher_id", "left_semi")
+    newest = present.groupBy("voucher_id").agg(
+        F.max_by(F.struct("rule_value", "rule_operator", "created_at"), F.struct("updated_at", "created_at")).alias("r"))
+    old = F.when(F.col("r").isNull(), F.array().cast("array<string>")).otherwise(decode_values(F.col("r.rule_value")))
+    return changes.join(newest, "voucher_id", "left").select(
+        "voucher_id", F.lit("item_id").alias("rule_type"),
+        encode_values(F.array_distinct(F.concat(old, decode_values(F.col("rule_value"))))).alias("rule_value"),
         F.coalesce(F.col("r.rule_operator"), F.lit("include")).alias("rule_operator"),
         F.coalesce(F.col("r.created_at"), ts_lit(as_of)).alias("created_at"), ts_lit(as_of).alias("updated_at"),
     )
-    return untouched.unionByName(others).unionByName(new_item)
+
+
+def apply_scope_changes(rules: DataFrame, changes: DataFrame, as_of: datetime) -> DataFrame:
+    """The voucher_rules table with extended item_id rules replaced or added."""
+    new = changed_scopes(rules, changes, as_of)
+    replaced = changes.select("voucher_id", F.lit("item_id").alias("rule_type"))
+    return rules.join(replaced, ["voucher_id", "rule_type"], "left_anti").select(*rules.columns).unionByName(new.select(*rules.columns))
 
 
 def margin_tier(user_items: DataFrame) -> DataFrame:
@@ -242,13 +272,15 @@ def restock_policies(tiers: tuple[VoucherPolicy, ...]) -> dict[int, VoucherPolic
 
 
 def reuse_or_issue(requests: DataFrame, vouchers: DataFrame, rules: DataFrame, secret: str, clock: RunClock,
-                   start: datetime, tiers: tuple[VoucherPolicy, ...]) -> dict[str, DataFrame]:
+                   start: datetime, tiers: tuple[VoucherPolicy, ...],
+                   stage: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows) -> dict[str, DataFrame]:
     """Restock vouchers per (user, tier > 0).
 
     reused: a live WBI{tier}- voucher, whose item scope is extended; existing:
     this ISO week's code already exists (even spent); issued: a new voucher
     with rules scoped to the requested items. Returns the decisions plus the
-    new voucher rows, rule rows, scope changes and issued details.
+    new voucher rows, rule rows, pricing links, scope changes and issued
+    details. ``stage`` can write the frames that several of these derive from.
     """
     policies = restock_policies(tiers)
     req = requests.filter(F.col("tier") > 0)
@@ -266,28 +298,31 @@ def reuse_or_issue(requests: DataFrame, vouchers: DataFrame, rules: DataFrame, s
                     .when(F.col("_code_exists").isNotNull(), F.lit("existing")).otherwise(F.lit("issued")))
         .withColumn("code", F.when(F.col("action") == "reused", F.col("_live_code")).otherwise(F.col("_week_code")))
     )
-    decisions = dec.select("user_id", F.col("tier").cast("int"), "action", "code",
-                           F.col("tier").cast("int").alias("discount_percent"), "item_ids", "_live_id")
+    decisions = stage(dec.select("user_id", F.col("tier").cast("int"), "action", "code",
+                                 F.col("tier").cast("int").alias("discount_percent"), "item_ids", "_live_id"), "decisions")
     additions = decisions.filter(F.col("action") == "reused").select(F.col("_live_id").alias("voucher_id"), "item_ids")
-    scope_changes = extend_scope(rules, additions)
-    new_rows = None
-    rule_rows = None
-    issued_all = None
+    scope_changes = stage(extend_scope(rules, additions), "scope_changes")
+    issued = new_rows = rule_rows = aliases = None
     for t, policy in policies.items():
         want = decisions.filter((F.col("action") == "issued") & (F.col("tier") == t)).select(
-            "user_id", "code", "item_ids", F.lit(None).cast("string").alias("user_name"))
-        issued = issue_vouchers(want, vouchers, policy, start)
-        nv = new_voucher_rows(issued, policy, clock.as_of)
-        scope = want.join(issued.select("code", "voucher_id"), "code").select("voucher_id", "item_ids")
-        rr = expand_rules(issued.filter(~F.col("existed")).select("voucher_id", "user_id"), scope, policy, clock.as_of)
+            "user_id", "code", F.lit(None).cast("string").alias("user_name"))
+        one = issue_vouchers(want, vouchers, policy, start).withColumn("tier", F.lit(t))
+        issued = one if issued is None else issued.unionByName(one)
+    issued = settle_ids(stage(issued, "issued"), vouchers, lambda rows, turn: stage(rows, f"issued_{turn}"))
+    scope = issued.join(decisions.select("code", "item_ids"), "code").select("voucher_id", "item_ids")
+    for t, policy in policies.items():
+        own = issued.filter(F.col("tier") == t)
+        fresh = own.filter(~F.col("existed")).select("voucher_id", "user_id")
+        nv, rr = new_voucher_rows(own, policy, clock.as_of), expand_rules(fresh, scope, policy, clock.as_of)
+        links = link_pricing(fresh, vouchers, policy, clock.as_of)
         new_rows = nv if new_rows is None else new_rows.unionByName(nv)
         rule_rows = rr if rule_rows is None else rule_rows.unionByName(rr)
-        iss = issued.withColumn("tier", F.lit(t))
-        issued_all = iss if issued_all is None else issued_all.unionByName(iss)
+        aliases = links if aliases is None else aliases.unionByName(links)
     return {
         "decisions": decisions.drop("_live_id", "item_ids"),
         "new_vouchers": new_rows,
         "new_rules": rule_rows,
         "scope_changes": scope_changes,
-        "issued": issued_all,
+        "aliases": aliases,
+        "issued": issued,
     }

@@ -16,12 +16,14 @@ from audiencekit.config import CampaignConfig, VoucherPolicy
 from audiencekit.functions.dates import rfc3339, ts_lit
 from audiencekit.operators import audiences as Q
 from audiencekit.operators.activity import item_affinity
+from audiencekit.operators.events import conversion_events, latest_item_event
 from audiencekit.operators.history import (
     completed_purchase_anchor, latest_order_anchor, recent_orders, rotating_past_order,
 )
+from audiencekit.operators.profiles import contactable
 from audiencekit.operators.ranking import (
-    cart_top_k, collect_digest, discounted_wishlist_top_k, most_viewed, personal_picks, trending_items,
-    wishlist_top_k,
+    cart_top_k, collect_digest, discounted_wishlist_top_k, most_viewed, personal_picks, ready_wishlist_snapshot,
+    restock_wishlist_snapshot, trending_items, wishlist_top_k,
 )
 from audiencekit.operators.recommend import (
     backfill_personal, backfill_ready, backfill_related, bought_pairs, carted_pairs, category_cross_sell,
@@ -31,6 +33,7 @@ from audiencekit.operators.recommend import (
 from audiencekit.operators.suppression import logged_this_year, prior_campaign_years
 from audiencekit.operators.vouchers import (
     assign_codes, expand_rules, issue_vouchers, link_pricing, margin_tier, new_voucher_rows, reuse_or_issue,
+    settle_ids,
 )
 from audiencekit.plans.context import Snapshot
 
@@ -60,9 +63,6 @@ class CampaignPlan:
     scope_changes: DataFrame | None = None
     weekday_skipped: bool = False
     extras: dict = field(default_factory=dict)
-    # Frames several parts derive from; the runner persists them while it
-    # writes the parts so the shared lineage runs once.
-    shared: list = field(default_factory=list)
 
 
 # ------------------------------------------------------------------ helpers
@@ -94,7 +94,7 @@ ITEM_FIELDS = {
 
 def _item_object(kind: str, offset: str) -> Column:
     """Required fields are never NULL; optional ones are NULL when zero or false, and the payload leaves them out."""
-    price = F.coalesce("price", F.lit(0))
+    price = F.coalesce("own_price", "price", F.lit(0))
     special = {
         "id": F.col("item_id").cast("string"),
         "price": price,
@@ -120,13 +120,13 @@ def _item_object(kind: str, offset: str) -> Column:
 def list_columns(rows: DataFrame, snap: Snapshot, cfg: CampaignConfig, name: str, kind: str) -> DataFrame:
     """(user_id, pos, item_id) -> user_id, <name>_ids array<bigint>, <name> array of item objects of one kind.
 
-    ``rows`` may also have event_at (when the item came back or became ready)
-    and is_wishlisted. Lists are bounded by their k, so collecting them per
+    ``rows`` may also have event_at (when the item came back or became ready),
+    is_wishlisted, and own_price, which replaces the catalog price. Lists are bounded by their k, so collecting them per
     user is safe.
     """
-    own = {"event_at": F.lit(None).cast("timestamp_ntz"), "is_wishlisted": F.lit(False)}
+    own = {"event_at": F.lit(None).cast("timestamp_ntz"), "is_wishlisted": F.lit(False), "own_price": F.lit(None).cast("long")}
     listed = rows.select("user_id", "pos", "item_id", *[c if c in rows.columns else v.alias(c) for c, v in own.items()])
-    hyd = listed.join(snap.catalog, "item_id", "left")
+    hyd = listed.join(snap.shown, "item_id", "left")
     item = _item_object(kind, cfg.timezone_offset)
     agg = hyd.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct(F.col("pos"), F.col("item_id"), item.alias("s")))).alias("_l"))
     return agg.select(
@@ -173,20 +173,50 @@ def _skip_rows(df: DataFrame, feature: str) -> DataFrame:
                      F.col("user_id").cast("string").alias("reference_id"), "skip_reason")
 
 
-def _payloads(df: DataFrame, feature: str, fields: list[Column]) -> DataFrame:
-    user = F.struct(F.col("user_id").cast("string").alias("id"), F.col("name"), F.col("email"))
-    return df.select("job_id", "user_id", F.lit(feature).alias("feature"), F.struct(user.alias("user"), *fields).alias("fields"))
+def _payloads(df: DataFrame, snap: Snapshot, cfg: CampaignConfig, feature: str, fields: list[Column]) -> DataFrame:
+    """Each job's document, with the customer's own data as ``user``."""
+    user = F.struct(
+        F.col("user_id").cast("string").alias("id"), "name", "email", rfc3339(F.col("birthdate"), cfg.timezone_offset).alias("birthday"),
+        rfc3339(F.col("created_at"), cfg.timezone_offset).alias("created_at"), F.lit(True).alias("is_active"))
+    users = snap.tables.app_users.select("user_id", user.alias("user"))
+    documents = df.select("job_id", "user_id", F.lit(feature).alias("feature"), F.struct(*fields).alias("_own"))
+    return documents.join(users, "user_id").select("job_id", "user_id", "feature", F.struct("user", "_own.*").alias("fields"))
 
 
 def _users(snap: Snapshot) -> DataFrame:
     return snap.tables.app_users.select("user_id", "name", "email", "birthdate", F.col("created_at").alias("signup_at"))
 
 
+def _cohort_users(snap: Snapshot, cohort: DataFrame) -> DataFrame:
+    """Members of a hand-picked cohort that exist and can be emailed, once each."""
+    return _users(snap).filter(contactable()).join(cohort.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def _decided(coded: DataFrame, snap: Snapshot, feature: str, sent_reason: str | None, issued_reason: str | None) -> DataFrame:
+    """Audience rows with status and skip_reason: an email of this year, or a voucher with the same code, skips the customer.
+
+    Without a reason, the condition doesn't count.
+    """
+    t, reason = snap.tables, F.lit(None).cast("string")
+    if issued_reason:
+        coded = coded.join(t.vouchers.select("code").distinct().withColumn("_issued", F.lit(True)), "code", "left")
+        reason = F.when(F.col("_issued"), F.lit(issued_reason))
+    if sent_reason:
+        flagged = logged_this_year(coded.select("user_id"), t.delivery_logs, feature, snap.clock.as_of.year)
+        coded = coded.join(flagged, "user_id", "left")
+        reason = F.when(F.col("flagged"), F.lit(sent_reason)).otherwise(reason)
+    rows = coded.withColumn("skip_reason", reason)
+    rows = rows.withColumn("status", F.when(F.col("skip_reason").isNull(), F.lit("queued")).otherwise(F.lit("skipped")))
+    return snap.stage(rows.drop("_issued", "flagged"), f"{feature}_decided")
+
+
 def _voucher_steps(queued: DataFrame, snap: Snapshot, policy: VoucherPolicy, scope_rows: DataFrame,
                    cfg: CampaignConfig) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Issue, link and write rules for queued users (whose codes are new)."""
+    """Issue, link and write rules for queued users."""
+    policy = cfg.priced(policy)
     coded = queued.select("user_id", "code", F.col("name").alias("user_name"))
-    issued = issue_vouchers(coded, snap.tables.vouchers, policy, snap.clock.as_of)
+    issued = snap.stage(issue_vouchers(coded, snap.tables.vouchers, policy, snap.clock.as_of), f"{policy.campaign}_issued")
+    issued = settle_ids(issued, snap.tables.vouchers, lambda rows, turn: snap.stage(rows, f"{policy.campaign}_issued_{turn}"))
     new_rows = new_voucher_rows(issued, policy, snap.clock.as_of)
     fresh = issued.filter(~F.col("existed")).select("voucher_id", "user_id")
     aliases = link_pricing(fresh, snap.tables.vouchers, policy, snap.clock.as_of)
@@ -210,23 +240,18 @@ def _empty_plan(snap: Snapshot, campaign: str, columns: str) -> CampaignPlan:
 
 
 # ---------------------------------------------------------------- birthday
-def birthday_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
+def birthday_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame | None = None) -> CampaignPlan:
     t, clock = snap.tables, snap.clock
     prefix, feature, _ = CAMPAIGNS["birthday"]
-    aud = Q.birthday_audience(t.app_users, clock)
-    flagged = logged_this_year(aud.select("user_id"), t.delivery_logs, feature, clock.as_of.year)
+    aud = Q.birthday_audience(t.app_users, clock) if cohort is None else _cohort_users(snap, cohort)
     coded = assign_codes(aud, "birthday", cfg.require_secret(), clock)
-    exists = t.vouchers.select(F.col("code")).distinct().withColumn("_exists", F.lit(True))
-    decided = coded.join(flagged, "user_id", "left").join(exists, "code", "left").withColumn(
-        "skip_reason",
-        F.when(F.col("flagged"), F.lit("birthday_voucher_already_sent_this_year"))
-        .when(F.col("_exists").isNotNull(), F.lit("already_sent_or_issued_within_period")),
-    ).withColumn("status", F.when(F.col("skip_reason").isNull(), F.lit("queued")).otherwise(F.lit("skipped")))
-    decided = snap.stage(decided, f"{feature}_decided")
+    # There is one birthday voucher a year, also in a manual run.
+    decided = _decided(coded, snap, feature, "birthday_voucher_already_sent_this_year" if cohort is None else None,
+                       "already_sent_or_issued_within_period")
     queued = decided.filter(F.col("status") == "queued")
     qusers = queued.select("user_id")
     wish = wishlist_top_k(t.wishlists.join(qusers, "user_id", "left_semi"), snap.catalog, "open", 1)
-    fyp = personal_picks(item_affinity(t.item_actions.join(qusers, "user_id", "left_semi"), snap.catalog), 3)
+    fyp = personal_picks(item_affinity(t.item_actions.join(qusers, "user_id", "left_semi"), snap.series), 3)
     wish, fyp = snap.stage(wish, "birthday_wish"), snap.stage(fyp, "birthday_fyp")
     popular_ids = _global_list(most_viewed(snap.catalog, 3), snap)
     lists = (
@@ -263,7 +288,7 @@ def birthday_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     log_q = _log_rows(q, feature, F.struct(F.col("voucher_id"), F.col("voucher_code"), claim.alias("claim_url")), claim)
     popular_struct = list_columns(popular_rows, snap, cfg, "popular_items", "pick").select("user_id", "popular_items")
     qp = q.join(popular_struct, "user_id", "left")
-    payloads = _payloads(qp, feature, [
+    payloads = _payloads(qp, snap, cfg, feature, [
         _day(snap, cfg).alias("birthday_date"),
         F.nullif(F.col("voucher_code"), F.lit("")).alias("voucher_code"),
         F.nullif(F.col("voucher_id"), F.lit(0)).alias("voucher_id"),
@@ -272,27 +297,25 @@ def birthday_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
         F.coalesce("popular_items", F.array()).alias("popular_items"),
     ])
     return CampaignPlan("birthday", feature, jobs, log_q, _skip_rows(full.filter(~is_q), feature), payloads,
-                        new_rows, rules, aliases, shared=[decided, full])
+                        new_rows, rules, aliases)
 
 
 # ------------------------------------------------------------- anniversary
-def anniversary_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
+def anniversary_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame | None = None) -> CampaignPlan:
     t, clock = snap.tables, snap.clock
     prefix, feature, _ = CAMPAIGNS["anniversary"]
-    aud = Q.anniversary_audience(t.app_users, t.shop_orders, clock).join(_users(snap), "user_id", "inner")
-    flagged = logged_this_year(aud.select("user_id"), t.delivery_logs, feature, clock.as_of.year)
+    if cohort is None:
+        aud = Q.anniversary_audience(t.app_users, t.shop_orders, clock).join(_users(snap), "user_id", "inner")
+    else:
+        years = F.greatest(F.timestamp_diff("YEAR", F.col("signup_at"), ts_lit(clock.as_of)), F.lit(1))
+        aud = _cohort_users(snap, cohort).withColumn("years", years.cast("int"))
     coded = assign_codes(aud, "anniversary", cfg.require_secret(), clock)
-    exists = t.vouchers.select("code").distinct().withColumn("_exists", F.lit(True))
-    decided = coded.join(flagged, "user_id", "left").join(exists, "code", "left").withColumn(
-        "skip_reason",
-        F.when(F.col("flagged"), F.lit("anniversary_voucher_already_sent_this_year"))
-        .when(F.col("_exists").isNotNull(), F.lit("already_sent_or_issued_within_period")),
-    ).withColumn("status", F.when(F.col("skip_reason").isNull(), F.lit("queued")).otherwise(F.lit("skipped")))
-    decided = snap.stage(decided, f"{feature}_decided")
+    reasons = ("anniversary_voucher_already_sent_this_year", "already_sent_or_issued_within_period")
+    decided = _decided(coded, snap, feature, *(reasons if cohort is None else (None, None)))
     queued = decided.filter(F.col("status") == "queued")
     qusers = queued.select("user_id")
     wish = wishlist_top_k(t.wishlists.join(qusers, "user_id", "left_semi"), snap.catalog, "open_unsold", 3)
-    picks = personal_picks(item_affinity(t.item_actions.join(qusers, "user_id", "left_semi"), snap.catalog), 3)
+    picks = personal_picks(item_affinity(t.item_actions.join(qusers, "user_id", "left_semi"), snap.series), 3)
     popular = most_viewed(snap.catalog, 3)
     grid = snap.stage(backfill_personal(qusers, wish, picks, popular, t.catalog_items, 6), "anniversary_grid")
     prior = prior_campaign_years(t.delivery_logs, feature, clock.as_of.year)
@@ -330,7 +353,7 @@ def anniversary_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
         F.col("_oname").alias("name"), F.nullif("series_name", F.lit("")).alias("series_name"), "image_url",
         F.nullif("url", F.lit("")).alias("url"), rfc3339(F.col("order_date"), cfg.timezone_offset).alias("order_date"),
         "days_ago"))
-    payloads = _payloads(qp, feature, [
+    payloads = _payloads(qp, snap, cfg, feature, [
         _day(snap, cfg).alias("anniversary_date"), "years",
         F.nullif(F.col("voucher_code"), F.lit("")).alias("voucher_code"),
         F.nullif(F.col("voucher_id"), F.lit(0)).alias("voucher_id"),
@@ -339,15 +362,18 @@ def anniversary_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
         F.coalesce("popular_items", F.array()).alias("popular_items"),
     ])
     return CampaignPlan("anniversary", feature, jobs, log_q, _skip_rows(full.filter(~is_q), feature), payloads,
-                        new_rows, rules, aliases, shared=[decided, full])
+                        new_rows, rules, aliases)
 
 
 # -------------------------------------------------------------------- cart
-def cart_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
+def cart_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame | None = None) -> CampaignPlan:
     t, clock = snap.tables, snap.clock
     prefix, feature, _ = CAMPAIGNS["cart"]
-    aud = Q.cart_audience(t.app_users, t.cart_lines, t.shop_orders, snap.items, t.delivery_logs, clock)
-    aud = aud.join(_users(snap), "user_id", "inner")
+    if cohort is None:
+        aud = Q.cart_audience(t.app_users, t.cart_lines, t.shop_orders, snap.items, t.delivery_logs, clock)
+        aud = aud.join(_users(snap), "user_id", "inner")
+    else:
+        aud = _cohort_users(snap, cohort)
     users = aud.select("user_id")
     carts = t.cart_lines.join(users, "user_id", "left_semi")
     cart_rows = snap.stage(cart_top_k(carts, snap.items, 4), "cart_rows")
@@ -364,7 +390,7 @@ def cart_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
         .join(newest, "user_id", "left")
         .join(list_columns(reco, snap, cfg, "reco_items", "pick"), "user_id", "left")
     )
-    has_cart = F.size(F.coalesce("cart_items_ids", F.array())) > 0
+    has_cart = (F.size(F.coalesce("cart_items_ids", F.array())) > 0) | F.lit(cohort is not None)
     full = full.withColumns({
         "status": F.when(has_cart, F.lit("queued")).otherwise(F.lit("skipped")),
         "skip_reason": F.when(~has_cart, F.lit("no_available_cart_items")),
@@ -386,19 +412,21 @@ def cart_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     log_q = _log_rows(qh, feature, F.struct(F.size("cart_item_ids").alias("cart_item_count"),
                                             F.col("historical_item.name").alias("historical_item"),
                                             F.size("reco_item_ids").alias("reco_item_count")))
-    payloads = _payloads(qh, feature, [
+    payloads = _payloads(qh, snap, cfg, feature, [
         _day(snap, cfg).alias("date"), "historical_item",
         F.coalesce("cart_items", F.array()).alias("cart_items"), F.coalesce("reco_items", F.array()).alias("reco_items"),
     ])
-    return CampaignPlan("cart", feature, jobs, log_q, _skip_rows(full.filter(~is_q), feature), payloads,
-                        shared=[full])
+    return CampaignPlan("cart", feature, jobs, log_q, _skip_rows(full.filter(~is_q), feature), payloads)
 
 
 # ---------------------------------------------------------------- discount
-def discount_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
+def discount_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame | None = None) -> CampaignPlan:
     t, clock = snap.tables, snap.clock
     prefix, feature, _ = CAMPAIGNS["discount"]
-    aud = Q.discount_audience(t.app_users, t.wishlists, snap.starting(), t.delivery_logs, clock).join(_users(snap), "user_id")
+    if cohort is None:
+        aud = Q.discount_audience(t.app_users, t.wishlists, snap.starting(), t.delivery_logs, clock).join(_users(snap), "user_id")
+    else:
+        aud = _cohort_users(snap, cohort)
     users = aud.select("user_id")
     wl = snap.stage(named_wishlist_rows(t.wishlists.join(users, "user_id", "left_semi"), snap.discounts), "discount_wishlists")
     wished = snap.stage(discounted_wishlist_top_k(wl, snap.sendable(), 12), "discount_wished")
@@ -407,7 +435,7 @@ def discount_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
                       "discount_fill")
     full = aud.join(list_columns(wished, snap, cfg, "wishlist_items", "wishlist"), "user_id", "left").join(
         list_columns(fill, snap, cfg, "fill_items", "discount"), "user_id", "left")
-    has = F.size(F.coalesce("wishlist_items_ids", F.array())) > 0
+    has = (F.size(F.coalesce("wishlist_items_ids", F.array())) > 0) | F.lit(cohort is not None)
     full = full.withColumns({"status": F.when(has, F.lit("queued")).otherwise(F.lit("skipped")),
                              "skip_reason": F.when(~has, F.lit("no_discounted_wishlist_items"))})
     is_q = F.col("status") == "queued"
@@ -422,23 +450,22 @@ def discount_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
     log_q = _log_rows(q, feature, F.struct(F.size("wishlist_item_ids").alias("wishlist_item_count"),
                                            F.size("fill_item_ids").alias("fill_item_count")))
     grid = discount_grid(wished, fill)
-    payloads = _payloads(q.join(list_columns(grid, snap, cfg, "items", "discount"), "user_id", "left"), feature, [
+    payloads = _payloads(q.join(list_columns(grid, snap, cfg, "items", "discount"), "user_id", "left"), snap, cfg, feature, [
         _day(snap, cfg).alias("date"), F.coalesce("items", F.array()).alias("items")])
     return CampaignPlan("discount", feature, jobs, log_q, _skip_rows(full.filter(~is_q), feature), payloads,
-                        extras={"grid": grid}, shared=[wished, fill, full])
+                        extras={"grid": grid})
 
 
 # ----------------------------------------------------------------- winback
-def winback_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
+def winback_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame | None = None) -> CampaignPlan:
     t, clock = snap.tables, snap.clock
     prefix, feature, _ = CAMPAIGNS["winback"]
-    aud = Q.winback_audience(t.app_users, t.shop_orders, t.delivery_logs, clock).join(_users(snap), "user_id")
+    if cohort is None:
+        aud = Q.winback_audience(t.app_users, t.shop_orders, t.delivery_logs, clock).join(_users(snap), "user_id")
+    else:
+        aud = _cohort_users(snap, cohort)
     coded = assign_codes(aud, "winback", cfg.require_secret(), clock)
-    exists = t.vouchers.select("code").distinct().withColumn("_exists", F.lit(True))
-    decided = coded.join(exists, "code", "left").withColumn(
-        "skip_reason", F.when(F.col("_exists").isNotNull(), F.lit("winback_voucher_already_issued_this_year"))
-    ).withColumn("status", F.when(F.col("skip_reason").isNull(), F.lit("queued")).otherwise(F.lit("skipped")))
-    decided = snap.stage(decided, f"{feature}_decided")
+    decided = _decided(coded, snap, feature, None, "winback_voucher_already_issued_this_year" if cohort is None else None)
     queued = decided.filter(F.col("status") == "queued")
     qusers = queued.select("user_id")
     wish = wishlist_top_k(t.wishlists.join(qusers, "user_id", "left_semi"), snap.catalog, "open", 12)
@@ -482,7 +509,7 @@ def winback_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
                                             _claim_url(cfg, F.col("voucher_code")).alias("claim_url"),
                                             F.col("historical_item.name").alias("historical_item")),
                       _claim_url(cfg, F.col("voucher_code")))
-    payloads = _payloads(qh, feature, [
+    payloads = _payloads(qh, snap, cfg, feature, [
         _day(snap, cfg).alias("date"),
         F.nullif(F.col("voucher_code"), F.lit("")).alias("voucher_code"),
         F.nullif(F.col("voucher_id"), F.lit(0)).alias("voucher_id"),
@@ -491,7 +518,7 @@ def winback_campaign(snap: Snapshot, cfg: CampaignConfig) -> CampaignPlan:
         F.coalesce("popular_items", F.array()).alias("popular_items"),
     ])
     return CampaignPlan("winback", feature, jobs, log_q, _skip_rows(full.filter(~is_q), feature), payloads,
-                        new_rows, rules, aliases, shared=[decided, grid, full])
+                        new_rows, rules, aliases)
 
 
 # ----------------------------------------------------------------- restock
@@ -503,23 +530,27 @@ def restock_grid(snap: Snapshot, users: DataFrame, k: int = 6) -> DataFrame:
     """Six-item cross-sell grid for the given users (all or nothing)."""
     t = snap.tables
     orders = t.shop_orders.join(users, "user_id", "left_semi")
-    anchors = completed_purchase_anchor(orders, t.order_lines, t.item_products)
+    anchors = snap.stage(completed_purchase_anchor(orders, t.order_lines, t.item_products), "restock_anchors")
     known = known_pairs(anchors.select("user_id", "item_id"),
                         wishlisted_pairs(t.wishlists.join(users, "user_id", "left_semi")),
                         bought_pairs(orders, t.order_lines, "paid_loose", ordered_only=True))
     pool = cross_sell_pool(snap.catalog, snap.scores)
     s = series_cross_sell(anchors, pool, known, snap.clock.as_of, k)
     c = category_cross_sell(anchors, pool, known, k)
-    return cross_sell_grid(s, c, anchors, k)
+    grid = cross_sell_grid(s, c, anchors, k)
+    return grid.join(anchors.select("user_id", F.col("price").alias("companion_price")), "user_id")
 
 
-def restock_campaign(snap: Snapshot, cfg: CampaignConfig, days: int | None = None, gate: bool = True) -> CampaignPlan:
+def restock_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame | None = None) -> CampaignPlan:
     t, clock = snap.tables, snap.clock
     prefix, feature, weekday = CAMPAIGNS["restock"]
-    if gate and clock.weekday != weekday:
+    if cohort is None and clock.weekday != weekday:
         return _empty_plan(snap, "restock", RESTOCK_COLUMNS)
-    feed = Q.restock_feed(t.stock_logs, snap.items, snap.catalog, t.wishlists, t.app_users, t.delivery_logs, clock,
-                          days or cfg.restock_days)
+    if cohort is None:
+        feed = Q.restock_feed(t.stock_logs, snap.items, snap.catalog, t.wishlists, t.app_users, t.delivery_logs, clock, cfg.restock_days)
+    else:
+        feed = restock_wishlist_snapshot(_cohort_users(snap, cohort), t.wishlists, snap.items, snap.prices(), clock.as_of)
+        feed = feed.withColumnRenamed("restocked", "restocked_at")
     feed = snap.stage(feed, "restock_feed")
     digest = collect_digest(feed.select("user_id", "item_id", "pos"), cfg.restock_cap)
     capped = feed.filter(F.col("pos") <= cfg.restock_cap)
@@ -527,12 +558,14 @@ def restock_campaign(snap: Snapshot, cfg: CampaignConfig, days: int | None = Non
     users = digest.select("user_id")
     grid = snap.stage(restock_grid(snap, users, 6), "restock_grid")
     companion = grid.select("user_id", "companion_item_id").distinct()
-    companion_rows = companion.select("user_id", F.lit(1).alias("pos"), F.col("companion_item_id").alias("item_id"))
+    companion_rows = grid.select("user_id", F.lit(1).alias("pos"), F.col("companion_item_id").alias("item_id"),
+                                 F.col("companion_price").alias("own_price")).distinct()
     companion_object = list_columns(companion_rows, snap, cfg, "companion", "restock").select(
         "user_id", F.get("companion", F.lit(0)).alias("companion_item"))
     requests = digest.join(tiers, "user_id").select("user_id", "tier", "item_ids")
-    v = reuse_or_issue(requests, t.vouchers, t.voucher_rules, cfg.require_secret(), clock, clock.midnight, cfg.restock_tiers)
-    v.update({k: snap.stage(v[k], f"restock_{k}") for k in ("decisions", "issued", "scope_changes")})
+    tiers_priced = tuple(cfg.priced(p) for p in cfg.restock_tiers)
+    v = reuse_or_issue(requests, t.vouchers, t.voucher_rules, cfg.require_secret(), clock, clock.midnight, tiers_priced,
+                       lambda rows, name: snap.stage(rows, f"restock_{name}"))
     full = (
         requests.join(t.app_users.select("user_id", "name", "email"), "user_id", "left")
         .join(v["decisions"].select("user_id", F.col("code").alias("voucher_code"), "discount_percent", "action"), "user_id", "left")
@@ -557,7 +590,7 @@ def restock_campaign(snap: Snapshot, cfg: CampaignConfig, days: int | None = Non
         F.transform("item_ids", lambda x: x.cast("string")).alias("item_ids"), F.size("item_ids").alias("item_count"),
         "companion_item_id", "voucher_id", F.coalesce("voucher_code", F.lit("")).alias("voucher_code"),
         F.col("discount_percent").alias("voucher_discount_percent"), claim.alias("claim_url")), claim)
-    payloads = _payloads(full, feature, [
+    payloads = _payloads(full, snap, cfg, feature, [
         _day(snap, cfg).alias("date"),
         F.nullif(F.col("voucher_code"), F.lit("")).alias("voucher_code"),
         F.nullif(F.col("voucher_id"), F.lit(0)).alias("voucher_id"),
@@ -568,21 +601,24 @@ def restock_campaign(snap: Snapshot, cfg: CampaignConfig, days: int | None = Non
     ])
     skipped = snap.spark.createDataFrame([], "job_id string, user_id string, feature string, reference_id string, skip_reason string")
     return CampaignPlan("restock", feature, jobs, log_q, skipped, payloads, v["new_vouchers"], v["new_rules"],
-                        None, v["scope_changes"], extras={"feed": feed, "tiers": tiers},
-                        shared=[feed, requests, v["decisions"], v["issued"], full])
+                        v["aliases"], v["scope_changes"], extras={"feed": feed, "tiers": tiers})
 
 
 # ---------------------------------------------------------------- preorder
 PREORDER_COLUMNS = "job_id string, user_id bigint, item_ids array<bigint>, item_count int"
 
 
-def preorder_campaign(snap: Snapshot, cfg: CampaignConfig, gate: bool = True) -> CampaignPlan:
+def preorder_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame | None = None) -> CampaignPlan:
     t, clock = snap.tables, snap.clock
     prefix, feature, weekday = CAMPAIGNS["preorder"]
-    if gate and clock.weekday != weekday:
+    if cohort is None and clock.weekday != weekday:
         return _empty_plan(snap, "preorder", PREORDER_COLUMNS)
-    feed = snap.stage(Q.preorder_feed(t.stock_logs, snap.catalog, t.wishlists, t.app_users, t.delivery_logs, clock),
-                      "preorder_feed")
+    if cohort is None:
+        feed = Q.preorder_feed(t.stock_logs, snap.catalog, t.wishlists, t.app_users, t.delivery_logs, clock)
+    else:
+        ready = latest_item_event(conversion_events(t.stock_logs, None, None))
+        feed = ready_wishlist_snapshot(_cohort_users(snap, cohort), t.wishlists, snap.items, ready, clock.as_of)
+    feed = snap.stage(feed, "preorder_feed")
     digest = collect_digest(feed.select("user_id", "item_id", "pos"), cfg.preorder_cap)
     full = digest.join(t.app_users.select("user_id", "name", "email"), "user_id", "left").withColumn("job_id", _date_id(prefix, snap))
     full = snap.stage(full, f"{feature}_full")
@@ -590,11 +626,10 @@ def preorder_campaign(snap: Snapshot, cfg: CampaignConfig, gate: bool = True) ->
     log_q = _log_rows(full, feature, F.struct(F.transform("item_ids", lambda x: x.cast("string")).alias("item_ids"), "item_count"))
     items = list_columns(feed.filter(F.col("pos") <= cfg.preorder_cap).select(
         "user_id", "pos", "item_id", F.col("ready_at").alias("event_at")), snap, cfg, "items", "preorder")
-    payloads = _payloads(full.join(items.select("user_id", "items"), "user_id", "left"), feature, [
+    payloads = _payloads(full.join(items.select("user_id", "items"), "user_id", "left"), snap, cfg, feature, [
         _day(snap, cfg).alias("date"), F.coalesce("items", F.array()).alias("items")])
     skipped = snap.spark.createDataFrame([], "job_id string, user_id string, feature string, reference_id string, skip_reason string")
-    return CampaignPlan("preorder", feature, jobs, log_q, skipped, payloads, extras={"feed": feed},
-                        shared=[feed, full])
+    return CampaignPlan("preorder", feature, jobs, log_q, skipped, payloads, extras={"feed": feed})
 
 
 BUILDERS = {

@@ -1,14 +1,14 @@
 """Manual runs of one campaign for a given cohort of customers.
 
-``force`` sends now: the cohort replaces the campaign's audience, and the
-weekday gate and cooldowns are bypassed. It issues vouchers and writes
-payloads but no delivery-log rows, so the regular runs are not suppressed
-by it. An existing voucher code blocks only the birthday email (one birthday
-voucher per year). Restock and pre-order emails need at least one item: they
+``force`` sends now: it is the regular campaign with the cohort as its
+audience, so the emails are the same. The weekday gate and cooldowns are
+bypassed. It issues vouchers and writes payloads but no delivery-log rows, so
+the regular runs are not suppressed by it. An existing voucher code blocks only
+the birthday email (one birthday voucher per year). Restock and pre-order emails
 use the wishlist snapshots (most recently restocked or readied items) instead
-of last week's events, and a customer with none is skipped.
+of last week's events, and a customer with none gets no email.
 
-``preview`` is a dry run of the same plan that changes no state: it shows the
+``preview`` is a dry run that changes no state: it shows the
 customer's live voucher code for the campaign, or a stub when there is none
 (birthday shows none), and restock uses the feed of the latest Friday,
 falling back to the wishlist snapshot for customers without feed items.
@@ -19,6 +19,7 @@ lists stay bounded, and the cohort is a DataFrame joined like any audience.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -28,10 +29,8 @@ from audiencekit.config import CampaignConfig, RunClock
 from audiencekit.operators import activity, events, history, ranking, recommend
 from audiencekit.operators import audiences as Q
 from audiencekit.operators.profiles import contactable
-from audiencekit.operators.vouchers import (
-    assign_codes, expand_rules, issue_vouchers, live_vouchers, margin_tier, new_voucher_rows, reuse_or_issue,
-)
-from audiencekit.plans.campaigns import CAMPAIGNS, CampaignPlan
+from audiencekit.operators.vouchers import live_vouchers, margin_tier
+from audiencekit.plans.campaigns import BUILDERS, CAMPAIGNS, CampaignPlan
 from audiencekit.plans.context import Snapshot
 
 # Code patterns of each campaign's live vouchers, shown by the preview.
@@ -70,7 +69,7 @@ def cohort_lists(snap: Snapshot, campaign: str, cohort: DataFrame, cfg: Campaign
     hist = snap.history.join(users, "user_id", "left_semi")
     main = extra = orders = None
     if campaign in ("birthday", "anniversary"):
-        picks = ranking.personal_picks(activity.item_affinity(t.item_actions.join(users, "user_id", "left_semi"), cat), 3)
+        picks = ranking.personal_picks(activity.item_affinity(t.item_actions.join(users, "user_id", "left_semi"), snap.series), 3)
         if campaign == "birthday":
             main = ranking.wishlist_top_k(wished, cat, "open", 1)
             extra = picks.select("user_id", "pos", "item_id")
@@ -97,7 +96,7 @@ def cohort_lists(snap: Snapshot, campaign: str, cohort: DataFrame, cfg: Campaign
                                         ranking.trending_items(cat, snap.scores, 15), 12)
         orders = history.recent_orders(hist, 3, clock.midnight)
     elif campaign == "restock":
-        main = ranking.restock_wishlist_snapshot(users, wished, snap.items, cat, clock.as_of, 5)
+        main = ranking.restock_wishlist_snapshot(users, wished, snap.items, snap.prices(), clock.as_of, 5)
         if preview:
             friday = latest_friday(clock)
             feed = Q.restock_feed(t.stock_logs, snap.items, cat, wished, t.app_users, t.delivery_logs, friday,
@@ -164,19 +163,11 @@ def preview_campaign(snap: Snapshot, campaign: str, cohort: DataFrame, cfg: Camp
             "voucher_code", F.when(F.coalesce("tier", F.lit(0)) > 0, F.coalesce("code", F.lit(PREVIEW_STUB))))
     else:
         out = out.withColumn("voucher_code", F.lit(None).cast("string"))
-    return _finish(out, "preview", campaign, clock, "preview")
-
-
-def _finish(out: DataFrame, kind: str, campaign: str, clock: RunClock, ok_status: str) -> DataFrame:
-    needs = campaign in NEEDS_ITEMS
-    reason = F.when(F.lit(needs) & (F.size("item_ids") == 0), F.lit("no_items"))
-    if "skip_reason" in out.columns:
-        reason = F.coalesce(F.col("skip_reason"), reason)
-    out = out.withColumn("skip_reason", reason)
-    skipped = F.col("skip_reason").isNotNull()
+    skipped = F.lit(campaign in NEEDS_ITEMS) & (F.size("item_ids") == 0)
     return out.select(
-        _job_id(kind, campaign, clock).alias("job_id"), F.lit(campaign).alias("campaign"), "user_id",
-        F.when(skipped, F.lit("skipped")).otherwise(F.lit(ok_status)).alias("status"), "skip_reason",
+        _job_id("preview", campaign, clock).alias("job_id"), F.lit(campaign).alias("campaign"), "user_id",
+        F.when(skipped, F.lit("skipped")).otherwise(F.lit("preview")).alias("status"),
+        F.when(skipped, F.lit("no_items")).alias("skip_reason"),
         F.when(~skipped, F.col("voucher_code")).alias("voucher_code"),
         "item_ids", "extra_item_ids", "order_ids",
     )
@@ -185,50 +176,7 @@ def _finish(out: DataFrame, kind: str, campaign: str, clock: RunClock, ok_status
 def force_plan(snap: Snapshot, campaign: str, cohort: DataFrame, cfg: CampaignConfig) -> CampaignPlan:
     """A plan that sends one campaign to the cohort now: vouchers and payloads,
     no delivery-log rows."""
-    clock, t = snap.clock, snap.tables
-    _, feature, _ = CAMPAIGNS[campaign]
-    users = _known_users(snap, cohort)
-    lists = snap.stage(cohort_lists(snap, campaign, users, cfg), f"cohort_{campaign}_lists")
-    base = users.join(lists, "user_id", "left")
-    new_rows = rules = scope_changes = None
-    policy = {"birthday": cfg.birthday, "anniversary": cfg.anniversary, "winback": cfg.winback}.get(campaign)
-    if policy is not None:
-        coded = assign_codes(base, campaign, cfg.require_secret(), clock)
-        if campaign == "birthday":
-            exists = t.vouchers.select("code").distinct().withColumn("_exists", F.lit(True))
-            coded = coded.join(exists, "code", "left").withColumn(
-                "skip_reason", F.when(F.col("_exists"), F.lit("already_sent_or_issued_within_period")))
-        send = coded.filter(F.col("skip_reason").isNull()) if "skip_reason" in coded.columns else coded
-        issued = issue_vouchers(send.select("user_id", "code", F.col("name").alias("user_name")), t.vouchers, policy,
-                                clock.as_of)
-        new_rows = new_voucher_rows(issued, policy, clock.as_of)
-        scope = send.join(issued.select("user_id", "voucher_id"), "user_id").select(
-            "voucher_id", F.array_distinct(F.concat("item_ids", "extra_item_ids")).alias("item_ids"))
-        rules = expand_rules(issued.filter(~F.col("existed")).select("voucher_id", "user_id"), scope, policy, clock.as_of)
-        base = coded.withColumn("voucher_code", F.col("code"))
-    elif campaign == "restock":
-        tier = margin_tier(_margins(snap, lists).filter(F.col("margin").isNotNull()))
-        req = base.filter(F.size("item_ids") > 0).join(tier, "user_id", "left").select(
-            "user_id", F.coalesce("tier", F.lit(0)).alias("tier"), "item_ids")
-        decided = reuse_or_issue(req, t.vouchers, t.voucher_rules, cfg.require_secret(), clock, clock.midnight,
-                                 cfg.restock_tiers)
-        new_rows, rules, scope_changes = decided["new_vouchers"], decided["new_rules"], decided["scope_changes"]
-        base = base.join(decided["decisions"].select("user_id", F.col("code").alias("voucher_code")), "user_id", "left")
-    else:
-        base = base.withColumn("voucher_code", F.lit(None).cast("string"))
-    jobs = _finish(base, "force", campaign, clock, "queued")
-    sent = jobs.filter(F.col("status") == "queued").join(users, "user_id")
-    payloads = sent.select(
-        "job_id", "user_id", F.lit(feature).alias("feature"),
-        F.struct(
-            F.struct(F.col("user_id").cast("string").alias("id"), "name", "email").alias("user"),
-            F.lit(True).alias("forced"), F.nullif(F.col("voucher_code"), F.lit("")).alias("voucher_code"),
-            "item_ids", "extra_item_ids", "order_ids",
-        ).alias("fields"))
-    spark = snap.spark
-    no_log = spark.createDataFrame([], "job_id string, attempt int, user_id string, feature string, reference_id string, "
-                                       "queue_name string, to_email string, template_id string, subject string, "
-                                       "action_url string, metadata string")
-    no_skip = spark.createDataFrame([], "job_id string, user_id string, feature string, reference_id string, skip_reason string")
-    return CampaignPlan(campaign, feature, jobs, no_log, no_skip, payloads, new_rows, rules, None, scope_changes,
-                        shared=[lists])
+    plan = BUILDERS[campaign](snap, cfg, cohort)
+    job_id = F.when(F.col("job_id").startswith("skip-"), F.col("job_id")).otherwise(_job_id("force", campaign, snap.clock))
+    return replace(plan, jobs=plan.jobs.withColumn("job_id", job_id), payloads=plan.payloads.withColumn("job_id", job_id),
+                   queued=plan.queued.limit(0), skipped=plan.skipped.limit(0))

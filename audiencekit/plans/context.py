@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiencekit.config import Links, RunClock
-from audiencekit.operators.activity import popularity_scores
-from audiencekit.operators.catalog import discount_price_expr, down_payment_expr, item_catalog, margin_expr
+from audiencekit.operators.activity import open_series, popularity_scores
+from audiencekit.operators.catalog import (
+    discount_price_expr, display_prices, down_payment_expr, first_image, image_url, item_catalog, item_margins, item_url, margin_expr,
+)
 from audiencekit.operators.history import order_history
 from audiencekit.operators.profiles import ITEM_PROFILES, with_item_profiles
 from audiencekit.operators.recommend import discount_rows
@@ -55,6 +57,17 @@ class Snapshot:
             "margin": margin_expr(),
         }), "catalog")
 
+    @cached_property
+    def shown(self) -> DataFrame:
+        """What emails show of each item. Items that are not in the catalog have a name, links and dates, but no price or series."""
+        items = self.tables.catalog_items
+        own = items.select(
+            "item_id", F.col("name").alias("_name"), F.col("status").alias("_status"), item_url(self.links, F.col("item_id")).alias("_url"),
+            image_url(self.links, first_image(F.col("images"))["path"]).alias("_image_url"))
+        both = own.join(self.catalog, "item_id", "left")
+        return self.stage(both.select("item_id", *[
+            F.coalesce(c, f"_{c}").alias(c) if f"_{c}" in own.columns else F.col(c) for c in self.catalog.columns if c != "item_id"]), "shown")
+
     @cached_property
     def items(self) -> DataFrame:
         """catalog_items with the six profile flags; no product row required.
@@ -73,6 +86,18 @@ class Snapshot:
             *[F.max(f"is_{p}").alias(f"is_{p}") for p in ITEM_PROFILES],
         ).select("item_id", "_i.*", *[f"is_{p}" for p in ITEM_PROFILES]), "items")
 
+    @cached_property
+    def series(self) -> DataFrame:
+        """(item_id, series_id) of the items open for sale."""
+        return self.stage(open_series(self.tables.catalog_items, self.tables.item_products, self.clock.today), "series")
+
+    def prices(self) -> DataFrame:
+        """Display prices and margin per item; of two product rows, the smaller value of each."""
+        t = self.tables
+        shown = display_prices(t.catalog_items, t.item_products, self.clock.today).drop("price")
+        rows = shown.unionByName(item_margins(t.item_products).select("item_id", "margin"), allowMissingColumns=True)
+        return rows.groupBy("item_id").agg(*[F.min(c).alias(c) for c in ("discount_price", "down_payment", "margin")])
+
     @cached_property
     def scores(self) -> DataFrame:
         return self.stage(popularity_scores(self.tables.item_actions, self.clock.as_of), "scores")

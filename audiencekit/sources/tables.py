@@ -47,12 +47,13 @@ SCHEMAS: dict[str, str] = {
     "claims array<struct<claimed_at: timestamp_ntz, used_at: timestamp_ntz>>",
     "voucher_rules": "voucher_id bigint, rule_type string, rule_value string, rule_operator string, "
     "created_at timestamp_ntz, updated_at timestamp_ntz",
+    "campaign_cohorts": "entry_id bigint, campaign string, user_id bigint",
     "voucher_pricing_aliases": "voucher_id bigint, pricing_voucher_id bigint, alias_mode string, "
     "created_at timestamp_ntz, updated_at timestamp_ntz",
 }
 
 # Tables a campaign run may find missing; they start empty.
-OPTIONAL = {"voucher_pricing_aliases"}
+OPTIONAL = {"voucher_pricing_aliases", "campaign_cohorts"}
 
 
 def schema_of(name: str) -> StructType:
@@ -90,6 +91,7 @@ class Tables:
     vouchers: DataFrame
     voucher_rules: DataFrame
     voucher_pricing_aliases: DataFrame
+    campaign_cohorts: DataFrame
 
     def replace(self, **changes: DataFrame) -> "Tables":
         values = {f.name: getattr(self, f.name) for f in fields(self)}

@@ -30,3 +30,10 @@ def spark():
 @pytest.fixture(scope="session")
 def tables_dir() -> str:
     return f"{data_root()}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def pricing_code(spark, tables_dir) -> str:
+    """The code of a pricing voucher in the tables, which new vouchers link to."""
+    vouchers = spark.read.parquet(f"{tables_dir}/vouchers.parquet")
+    return vouchers.filter("code like 'PRICE-%'").agg({"code": "min"}).first()[0]

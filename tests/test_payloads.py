@@ -32,10 +32,10 @@ OPTIONAL = PLANNED | {"is_wishlisted", "discount_price", "down_payment", "series
 
 
 @pytest.fixture(scope="module")
-def sent(spark, tables_dir, tmp_path_factory):
+def sent(spark, tables_dir, pricing_code, tmp_path_factory):
     """The state after one run of all campaigns on a Friday and one on the Saturday after."""
     store = StateStore(spark, tables_dir, str(tmp_path_factory.mktemp("state")))
-    config = CampaignConfig(secret="made up for the test")
+    config = CampaignConfig(secret="made up for the test", pricing_code=pricing_code)
     run_campaigns(store, [c for c in jobs.ALL_CAMPAIGNS if c != "preorder"], "2026-07-10 16:00", config, run_id="friday")
     run_campaigns(store, ["preorder"], "2026-07-11 16:00", config, run_id="saturday")
     return store
@@ -48,7 +48,9 @@ def test_each_campaign_sends_its_own_fields(spark, sent):
         feature = row["queue_name"].removeprefix("email:")
         document = json.loads(row["payload"])
         assert JOB <= set(document) and document["job_id"] == row["job_id"] and document["attempt"] == 1
-        assert document["user"]["id"] == document["user_id"]
+        user = document["user"]
+        assert user["id"] == document["user_id"] and user["is_active"] and TIME(user["created_at"])
+        assert set(user) - {"birthday"} == {"id", "name", "email", "created_at", "is_active"} and TIME(user.get("birthday", user["created_at"]))
         assert TIME(next(document[k] for k in ("date", "birthday_date", "anniversary_date") if k in document))
         for name, fields in LISTS[feature].items():
             for item in document.get(name, []):
