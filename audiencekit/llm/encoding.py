@@ -13,6 +13,7 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ import pyarrow.compute as pc
 
 # Letters whose class, case and composed form are the same in every Unicode version.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN_WORD = re.compile(f"( ?[{_LETTERS}]+)([.,]?)").fullmatch
+# ASCII marks without those that begin a contraction or a special token.
+_MARKS = r'!-&(-/:;=-@\[-`{}~'
 
 
 def _byte_letters() -> dict[int, str]:
@@ -49,6 +51,7 @@ class WordStore:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.parts: dict[str, list[int]] = {}
         self.starts, self.lengths, self.pool = array("q"), array("q"), array("I")
 
     def encode_words(self, words: list[str]) -> Iterator[Sequence[int]]:
@@ -62,17 +65,17 @@ class WordStore:
     def _places(self, words: list[str]) -> np.ndarray:
         """Where the store has each word, after adding the new ones."""
         known = self.known
-        places = [known.get(w, -1) for w in words]
-        missing = [i for i, p in enumerate(places) if p < 0]
-        new = list(dict.fromkeys(words[i] for i in missing))
-        for word, ids in zip(new, self.encode_words(new), strict=True):
-            known[word] = len(self.starts)
-            self.starts.append(len(self.pool))
-            self.lengths.append(len(ids))
-            self.pool.extend(ids)
-        for i in missing:
-            places[i] = known[words[i]]
-        return np.array(places, np.int64)
+        places = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(places < 0).tolist()
+        new = list(dict.fromkeys([words[i] for i in missing]))
+        ids = list(self.encode_words(new))
+        known.update(zip(new, range(len(self.starts), len(self.starts) + len(new)), strict=True))
+        lengths = list(map(len, ids))
+        self.starts.extend(accumulate(lengths[:-1], initial=len(self.pool)) if new else ())
+        self.lengths.extend(lengths)
+        self.pool.extend(chain.from_iterable(ids))
+        places[missing] = [known[words[i]] for i in missing]
+        return places
 
     def _ids(self, place: int) -> Sequence[int]:
         return self.pool[self.starts[place] : self.starts[place] + self.lengths[place]]
@@ -91,7 +94,7 @@ class WordStore:
         bounds = pieces.offsets.to_numpy().astype(np.int64)
         bounds = bounds - bounds[0]
         coded = pieces.flatten().dictionary_encode()
-        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        words, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         places = self._places([self.later_space + w for w in words] if self.later_space else words)[codes]
         if self.first_space != self.later_space:
             places[bounds[:-1]] = self._places([self.first_space + words[c] for c in codes[bounds[:-1]]])
@@ -120,30 +123,40 @@ class WordEncoder(WordStore):
         self.letters = _byte_letters()
         one, two = self._whole("a"), self._whole("a a")
         self.lowers = self._whole("A") == one
+        # Both kinds of vocabulary encode letters, digits and marks apart, one of them digit by digit.
+        digits = "[0-9]" if len(self._whole("12")) == len(self._whole("11")) == 2 * len(self._whole("1")) else "[0-9]+"
+        self.cut = re.compile(rf" ?[{_LETTERS}]+| ?{digits}| ?[{_MARKS}]+|\n(?!\n)").findall
         if two == one + one:  # the space between words has no part in their ids
             self.later_space = ""
         else:
-            self.wide_space = r" (\s|$)"
+            self.wide_space = r" ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
         self.split = re.compile(r"(?= \S)").split
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode_words(self, words: list[str]) -> Iterator[Sequence[int]]:
-        tokenize, known = self.tokenizer.model.tokenize, self.known
-        marks = {m: array("I", [t.id for t in tokenize(m)]) for m in ".,"} | {"": array("I")}
+        cut, known, parts = self.cut, self.known, self.parts
         for word in words:
-            if not (found := _PLAIN_WORD(word)):
-                yield self._whole(word)
-                continue
-            letters, mark = found.groups()
-            if self.lowers:
-                letters = letters.lower()
-            # The same letters may be known without the mark or in lower case.
-            if letters != word and letters in known:
-                yield self._ids(known[letters]) + marks[mark]
+            own = cut(word)
+            if len(own) == 1 and own[0] == word:
+                # A word in other case may have the ids of one that is known.
+                yield self._ids(known[low]) if self.lowers and (low := word.lower()) in known else self._part(word)
+            elif sum(map(len, own)) == len(word):
+                ids = []
+                for part in own:
+                    if (some := parts.get(part)) is None:
+                        parts[part] = some = self._part(part)
+                    ids += some
+                yield ids
             else:
-                yield array("I", [t.id for t in tokenize(letters.translate(self.letters))]) + marks[mark]
+                yield self._whole(word)
+
+    def _part(self, part: str) -> list[int]:
+        """The ids of letters, digits or marks alone."""
+        if self.lowers:
+            part = part.lower().strip("\n")
+        return [t.id for t in self.tokenizer.model.tokenize(part.translate(self.letters))]
 
 
 @lru_cache(maxsize=2)

@@ -60,37 +60,37 @@ class Grammar:
         return sizes
 
 
-def compress(ids: np.ndarray, least: int = 32, rounds: int = 6) -> Grammar:
-    """Replace pairs that occur ``least`` times or more, all of a round at once, in up to ``rounds`` rounds.
+def compress(ids: np.ndarray, least: int = 32) -> Grammar:
+    """Replace pairs that occur ``least`` times or more, all of a round at once, until there are none.
 
-    Where two such pairs overlap, the left one is replaced. A round that
-    saves less than a fiftieth is the last.
+    Where two such pairs overlap, the left one is replaced. A rarer pair would
+    take more room as a rule than it saves.
     """
     first = int(ids.max()) + 1 if len(ids) else 0
     seq, rules, sizes = ids.astype(np.int64), [np.zeros((0, 2), np.int64)], np.zeros(0, np.int64)
-    for _ in range(rounds):
+    while True:
         pairs = (seq[:-1] << 32) | seq[1:]
         # Counts by hash are never too low, so they single out all frequent pairs for the exact count.
         hashes = ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
         at = np.flatnonzero(np.bincount(hashes, minlength=1 << _HASH_BITS)[hashes] >= least)
         found, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        at = at[counts[which] >= least]
+        often = counts[which] >= least
+        at, which = at[often], which[often]
         if not len(at):
             break
         run = np.concatenate([[True], np.diff(at) > 1])
-        at = at[(np.arange(len(at)) - np.maximum.accumulate(np.where(run, np.arange(len(at)), 0))) % 2 == 0]
-        used, which = np.unique(pairs[at], return_inverse=True)
+        left = (np.arange(len(at)) - np.maximum.accumulate(np.where(run, np.arange(len(at)), 0))) % 2 == 0
+        at, which = at[left], which[left]
+        is_used = np.bincount(which, minlength=len(found)) > 0
+        used, which = found[is_used], (np.cumsum(is_used) - 1)[which]
         new = np.stack([used >> 32, used & 0xFFFFFFFF], axis=1)
         known = first + len(sizes)
         size = np.ones(new.shape, np.int64)
         size[new >= first] = sizes[new[new >= first] - first]
         seq[at] = known + which
-        before = len(seq)
         seq = np.delete(seq, at + 1)
         rules.append(new)
         sizes = np.concatenate([sizes, size.sum(axis=1)])
-        if before - len(seq) < before // 50:
-            break
     return Grammar(first, np.concatenate(rules), sizes, seq)
 
 

@@ -270,3 +270,21 @@ def test_main_text(spark):
     rows = spark.createDataFrame([(i, "http://h.org/", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
     got = {r["page_id"]: r["text"] for r in maintext.main_text(rows).collect()}
     assert got == {0: "T & U\none two\nthree", 1: "first story text here", 2: "second story told there", 3: "", 4: ""}
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_word_by_word_encoding_equals_the_library(name):
+    """Texts put together from odd characters, with many kinds of white space."""
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from audiencekit.llm.encoding import WordEncoder
+
+    rng = random.Random(4)
+    parts = ["a", "B", "é", "É", "ß", "12", "7", " ", " ", "\n", "\n\n", "\t", "\x0b", "\xa0", "\x85", " ", ".", ",.", "!!", "$$$", "'s", "it's",
+             "<|endoftext|>", "<", "|", "-", "_", "{x}", "~", "é", "日本", "İ", "ǅ", ".\nU", "\r\n", "½", "٣"]
+    texts = ["a \xa0 \xa0 b", *("".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(20_000))]
+    path = f"{TOKENIZERS}/{name}"
+    ids, bounds = WordEncoder(path).encode(pa.array(texts))
+    for i, found in enumerate(Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)):
+        assert found.ids == ids[bounds[i] : bounds[i + 1]].tolist(), ascii(texts[i])
