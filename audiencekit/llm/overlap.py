@@ -118,7 +118,7 @@ def _node(hashes: np.ndarray) -> bytes:
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for a, b in slices(batch.column("text")):
+        for a, b in slices(batch.column("text"), 1 << 20):
             rows = batch.slice(a, b - a)
             yield rows, *distinct_shingles(rows.column("text"), width)
 

@@ -64,7 +64,7 @@ def fit_ratios(documents: DataFrame, labels: DataFrame, labelled_rows: int = 20_
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((3, 2, _BUCKETS), np.int64)
         for batch in batches:
-            for a, b in slices(batch.column("text")):
+            for a, b in slices(batch.column("text"), 1 << 20):
                 part = batch.slice(a, b - a)
                 good = part.column("good").fill_null(-1).to_numpy()
                 for kind, (buckets, bounds) in enumerate(_ngrams(part.column("text"))):
@@ -89,7 +89,7 @@ def log_weights(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column("text")):
+            for a, b in slices(batch.column("text"), 1 << 20):
                 part = batch.slice(a, b - a)
                 (pairs, ends), triples = _ngrams(part.column("text"))
                 total = np.zeros(len(part))
