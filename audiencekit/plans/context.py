@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -43,6 +44,13 @@ class Snapshot:
             return df
         return write_and_read(df, f"{self.stage_dir}/{name}")
 
+    def prepare(self) -> None:
+        """Derive the shared frames now, side by side, so that several campaigns can then be planned at the same time."""
+        frames = ("items", "series", "scores", "history", "discounts")
+        with ThreadPoolExecutor(len(frames) + 1) as pool:
+            pool.submit(lambda: self.shown)
+            list(pool.map(lambda name: getattr(self, name), frames))
+
     @property
     def spark(self):
         return self.tables.app_users.sparkSession

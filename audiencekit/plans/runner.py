@@ -294,6 +294,14 @@ def _release_last(store: StateStore) -> None:
         release_payloads(store.spark, commits[-1]["run_id"], store.path("outbox"))
 
 
+def _planned(snap: Snapshot, campaigns: list[str], config: CampaignConfig) -> list[CampaignPlan]:
+    """The plans of all campaigns. Most of their jobs are small, so several campaigns are planned side by side."""
+    if len(campaigns) > 1:
+        snap.prepare()
+    with ThreadPoolExecutor(len(campaigns)) as pool:
+        return list(pool.map(lambda c: BUILDERS[c](snap, config), campaigns))
+
+
 def run_campaigns(store: StateStore, campaigns: list[str], as_of: str | datetime, config: CampaignConfig,
                   run_id: str | None = None, stop_after: str | None = None,
                   build: Callable[[Snapshot], list[CampaignPlan]] | None = None) -> str:
@@ -311,7 +319,7 @@ def run_campaigns(store: StateStore, campaigns: list[str], as_of: str | datetime
     commits = store.commits()
     snap = Snapshot(store.tables(commits), clock, config.links, stage_dir=store.path("runs", run_id, "_stage"))
     if not marker_exists(store.spark, store.path("runs", run_id, "_materialized")):
-        plans = build(snap) if build is not None else [BUILDERS[c](snap, config) for c in campaigns]
+        plans = build(snap) if build is not None else _planned(snap, campaigns, config)
         materialize(store, plans, run_id, len(commits))
     finish_run(store, run_id, clock.as_of, stop_after)
     return run_id
