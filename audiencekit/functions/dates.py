@@ -23,5 +23,5 @@ def whole_days_between(start: Column, end: Column) -> Column:
 
 
 def rfc3339(c: Column, offset: str = "Z") -> Column:
-    """Wall-clock timestamp as RFC 3339 text with a fixed offset suffix."""
-    return F.concat(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss"), F.lit(offset))
+    """Wall-clock time as RFC 3339 text with a fixed offset suffix; fractions of a second only where there are any."""
+    return F.concat(F.replace(c.cast("timestamp_ntz").cast("string"), F.lit(" "), F.lit("T")), F.lit(offset))

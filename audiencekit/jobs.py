@@ -8,18 +8,20 @@ given (a Friday afternoon, so the weekly restock run is due).
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import uuid
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencekit.config import CampaignConfig, Links, RunClock, VoucherPolicy
+from audiencekit.functions.dates import ts_lit
 from audiencekit.operators import activity, audiences, catalog, events, history, profiles, ranking, recommend
-from audiencekit.operators import suppression, vouchers
-from audiencekit.plans import planning
+from audiencekit.operators import suppression, taste, vouchers
+from audiencekit.plans import planning, reports
 from audiencekit.plans.context import Snapshot
 from audiencekit.plans.reports import run_summary, skip_reasons
-from audiencekit.plans.runner import StateStore, resume_run, run_campaigns, run_jobs, RunStopped
+from audiencekit.plans.runner import RunStopped, StateStore, append, issued_by_campaign, resume_run, run_campaigns, run_jobs
 from audiencekit.session import scratch_folder, write_and_read
 from audiencekit.sources import outbox
 from audiencekit.sources.ledger import log_failed_update, log_queued_merge, log_skipped_merge
@@ -336,6 +338,35 @@ def discount_fill(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 12) -> DataFr
     return _discount_lists(_snap(spark, tables_dir, as_of))[1]
 
 
+def bought_together(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 6) -> DataFrame:
+    """Items that the same customers bought, for cross-sell where series and category fall short."""
+    s = _snap(spark, tables_dir, as_of)
+    sellable = s.catalog.filter(F.col("is_public_ready")).select("item_id")
+    return recommend.bought_together(s.tables.shop_orders, s.tables.order_lines, sellable, k)
+
+
+def learned_picks(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 10, test_days: int = 14, out_dir: str | None = None) -> DataFrame:
+    """New items for each customer, from what customers of similar taste act on.
+
+    The same method is also tested: picks from before the last ``test_days``
+    days are compared with what customers acted on since. The share of
+    customers with a hit is written to ``hit_rates`` in ``out_dir``, beside
+    that of the most liked items.
+    """
+    s, cut = _snap(spark, tables_dir, as_of), RunClock.of(as_of).days_ago(test_days)
+    sellable = _written(spark, s.catalog.filter("is_public_ready").select("item_id"), "sellable")
+    liked = s.tables.item_actions.filter(F.col("created_at") <= ts_lit(s.clock.as_of)).groupBy("user_id", "item_id").agg(
+        F.min("created_at").alias("since"))
+    liked = _written(spark, liked, "liked")
+    early = liked.filter(F.col("since") <= ts_lit(cut)).select("user_id", "item_id")
+    known = _written(spark, taste.known_items(s.tables, cut), "known")
+    likes = early.groupBy("item_id").agg(F.count(F.lit(1)).alias("likes"))
+    later = liked.filter(F.col("since") > ts_lit(cut)).select("user_id", "item_id").join(known, ["user_id", "item_id"], "left_anti")
+    rates = taste.hit_rates(taste.learned_picks(early, known, sellable, k), taste.most_liked(sellable.join(likes, "item_id"), k), later)
+    rates.write.mode("overwrite").parquet(_stored(spark, out_dir, "hit_rates"))
+    return taste.learned_picks(liked.select("user_id", "item_id"), taste.known_items(s.tables, datetime.max), sellable, k)
+
+
 def _cross_sell_inputs(s: Snapshot):
     t = s.tables
     anchors = _written(s.spark, history.completed_purchase_anchor(t.shop_orders, t.order_lines, t.item_products),
@@ -546,6 +577,25 @@ def campaign_conversions(spark, tables_dir, as_of=DEFAULT_AS_OF, days: int = 7)
     return conversions(t.delivery_logs, t.shop_orders, days)
 
 
+def contact_pressure(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Customers' busiest seven days over all campaigns, to find those who are mailed too often."""
+    return reports.contact_pressure(load_tables(spark, tables_dir).delivery_logs)
+
+
+def campaign_lift(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Whether the emails of each campaign bring orders that would not come anyway."""
+    from audiencekit.plans import lift
+
+    t = load_tables(spark, tables_dir)
+    return lift.campaign_lift(t.delivery_logs, t.shop_orders, t.app_users, RunClock.of(as_of).as_of)
+
+
+def voucher_redemptions(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What became of the vouchers of each campaign, percent and month."""
+    t = load_tables(spark, tables_dir)
+    return reports.voucher_redemptions(t.vouchers, t.voucher_rules, RunClock.of(as_of).as_of)
+
+
 # -------------------------------------------------------------- planning
 def audience_calendar(spark, tables_dir, as_of=DEFAULT_AS_OF, days: int = 28, first: date | None = None,
                       last: date | None = None, hour: int | None = None) -> DataFrame:
@@ -688,6 +738,54 @@ def daily_campaign_batch(spark, tables_dir, as_of, state_dir: str, secret: str |
     return spark.read.parquet(store.path("reports", rid)).select("campaign", "queued", "skipped")
 
 
+def campaign_week_replay(spark, tables_dir, as_of, state_dir: str, secret: str | None = None,
+                         pricing_code: str | None = None, days: int = 7, links: Links = Links()) -> DataFrame:
+    """Run all campaigns on each of the ``days`` days that end with ``as_of``, each on the state that the day before left.
+
+    Returns the queued and skipped emails and the new vouchers per day and
+    campaign. Days that ``state_dir`` holds already are not run again, so a
+    stopped replay goes on where it was.
+    """
+    store, last = StateStore(spark, tables_dir, state_dir), RunClock.of(as_of).as_of
+    cfg, out = CampaignConfig(secret=secret, pricing_code=pricing_code, links=links), None
+    for back in range(days - 1, -1, -1):
+        day = last - timedelta(days=back)
+        rid = run_campaigns(store, list(ALL_CAMPAIGNS), day, cfg, run_id=f"replay-{day:%Y%m%dT%H%M%S}")
+        report = spark.read.parquet(store.path("reports", rid))
+        one = report.join(issued_by_campaign(store, rid), "campaign", "left").select(
+            F.lit(day.date()).alias("run_date"), "campaign", "queued", "skipped", F.coalesce("new_vouchers", F.lit(0)).cast("long").alias("new_vouchers"))
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def email_contents(spark, tables_dir, as_of, state_dir: str, secret: str | None = None, pricing_code: str | None = None,
+                   links: Links = Links()) -> DataFrame:
+    """Run all campaigns of the day and list everything their emails show, read back from the written documents."""
+    from audiencekit.plans import contents
+
+    store = StateStore(spark, tables_dir, state_dir)
+    rid = run_campaigns(store, list(ALL_CAMPAIGNS), as_of, CampaignConfig(secret=secret, pricing_code=pricing_code, links=links))
+    return contents.email_contents(store, rid, _snap(spark, tables_dir, as_of, links).catalog, links)
+
+
+def voucher_reminder_campaign(spark, tables_dir, as_of, state_dir: str, links: Links = Links()) -> DataFrame:
+    """Remind customers of unspent vouchers that expire within a week; returns what each voucher can still buy."""
+    from audiencekit.plans import reminders
+
+    store, cfg = StateStore(spark, tables_dir, state_dir), CampaignConfig(links=links)
+    rid = run_campaigns(store, [reminders.FEATURE], as_of, cfg, build=lambda snap: [reminders.reminder_plan(snap, cfg)])
+    return run_jobs(store, rid, reminders.FEATURE)
+
+
+def resend_failed_emails(spark, tables_dir, as_of, state_dir: str) -> DataFrame:
+    """Queue the failed emails of the last week again, in the log as a new attempt of each job."""
+    from audiencekit.plans.resend import due_again
+
+    store, clock = StateStore(spark, tables_dir, state_dir), RunClock.of(as_of)
+    rows = append(store, f"resend-{uuid.uuid4().hex}", "delivery_logs", lambda tables: due_again(tables, clock))
+    return rows.select("job_id", "attempt", "user_id", "feature", "to_email", F.col("last_failure").alias("failure_reason"))
+
+
 def campaign_rerun_after_stop(spark, tables_dir, as_of=DEFAULT_AS_OF, secret: str | None = None,
                               pricing_code: str | None = None, campaign: str = "birthday", stop_after: str = "vouchers") -> DataFrame:
     """Drill: stop a run after one write step, resume it, and compare the final

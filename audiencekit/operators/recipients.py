@@ -26,54 +26,50 @@ def _user_grams(low: DataFrame, cols: list[str], sizes: list[int]) -> DataFrame:
 
 
 def text_matches(text_terms: DataFrame, users: DataFrame, cols: list[str]) -> DataFrame:
-    """(term, user_id, exact_name) for every user whose search columns contain the term, ignoring case.
+    """(term, user_id): the smallest id of the users whose search columns contain the term, ignoring case.
 
-    An equi-join replaces the all-pairs substring test. A term of at most
-    ``GRAM`` characters is itself a substring of that length of every text
-    that contains it, so it joins the users' substrings of that length
-    directly. A longer term joins on its rarest trigram (every text that
+    An equi-join replaces the all-pairs substring test. Terms of at most
+    ``GRAM`` characters are looked up in an index from each substring of that length to its smallest
+    user id, so a term costs one row however many users it matches. A longer
+    term joins on its rarest trigram (every text that
     contains the term contains all of its trigrams), and ``contains``
-    confirms each candidate. The join is exact and never builds all
-    (term, user) pairs. A trigram shared by many users only fans out to users
+    confirms each candidate. A trigram shared by many users only fans out to users
     that really contain it; adaptive execution splits such a hot join key.
     """
     low = users.select("user_id", *[F.lower(F.col(c)).alias(c) for c in cols])
     needles = text_terms.select("term", F.lower(F.col("_t")).alias("_needle"))
-    short = needles.filter(F.length("_needle") <= GRAM).withColumn("gram", F.col("_needle"))
-    short_sizes = [r[0] for r in short.select(F.length("_needle")).distinct().collect()]
+    short = needles.filter(F.length("_needle") <= GRAM)
+    sizes = [r[0] for r in short.select(F.length("_needle")).distinct().collect()]
+    found = None
+    if sizes:
+        index = _user_grams(low, cols, sizes).groupBy("gram").agg(F.min("user_id").alias("user_id"))
+        found = short.join(index, F.col("_needle") == F.col("gram")).select("term", "user_id")
     longer = needles.filter(F.length("_needle") > GRAM)
-    keyed = short
-    if longer.limit(1).count():
-        tri = _user_grams(low, cols, [GRAM])
-        freq = tri.groupBy("gram").agg(F.count(F.lit(1)).alias("_users"))
-        options = longer.select("term", "_needle", F.explode(_grams(F.col("_needle"), GRAM)).alias("gram"))
-        rarest = options.join(freq, "gram", "left").groupBy("term", "_needle").agg(
-            F.min_by("gram", F.coalesce("_users", F.lit(0))).alias("gram"))
-        keyed = keyed.unionByName(rarest)
-    sizes = sorted(set(short_sizes) | ({GRAM} if GRAM not in short_sizes else set()))
-    cand = keyed.join(_user_grams(low, cols, sizes), "gram", "inner").join(low, "user_id", "inner")
-    hit = None
+    grams = _user_grams(low, cols, [GRAM])
+    freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_users"))
+    options = longer.select("term", "_needle", F.explode(_grams(F.col("_needle"), GRAM)).alias("gram"))
+    rarest = options.join(freq, "gram", "left").groupBy("term", "_needle").agg(
+        F.min_by("gram", F.coalesce("_users", F.lit(0))).alias("gram"))
+    candidates = rarest.join(grams, "gram").join(low, "user_id")
+    hit = F.lit(False)
     for c in cols:
-        one = F.coalesce(F.col(c).contains(F.col("_needle")), F.lit(False))
-        hit = one if hit is None else hit | one
-    return cand.filter(hit).select("term", "user_id", (F.col("name") == F.col("_needle")).alias("_exact_name"))
+        hit = hit | F.coalesce(F.col(c).contains(F.col("_needle")), F.lit(False))
+    confirmed = candidates.filter(hit).groupBy("term").agg(F.min("user_id").alias("user_id"))
+    return confirmed if found is None else confirmed.unionByName(found)
 
 
 def resolve_recipients(terms: DataFrame, users: DataFrame, exact: bool = False) -> DataFrame:
     """(term, user_id): an all-digit term is a user id; otherwise (unless
     ``exact``) a case-insensitive substring of name, username or email.
     Per term an exact case-insensitive name match wins, then the lowest id."""
-    t = terms.select("term", strip_ws("term").alias("_t"))
-    by_id = t.filter(F.col("_t").rlike(r"^[0-9]+$")).join(
-        users.select("user_id"), F.col("_t").try_cast("long") == F.col("user_id"), "inner"
-    ).select("term", "user_id", F.lit(False).alias("_exact_name"))
-    matches = by_id
-    if not exact:
-        cols = [c for c in SEARCH_COLUMNS if c in users.columns]
-        text = t.filter(~F.col("_t").rlike(r"^[0-9]+$") & (F.col("_t") != ""))
-        matches = by_id.unionByName(text_matches(text, users, cols))
-    # The best user per term: exact name match first, then the lowest id. A
-    # min over a struct aggregates map-side, so a term that matches many
-    # users shuffles one partial row per partition.
-    best = matches.groupBy("term").agg(F.min(F.struct((~F.col("_exact_name")).alias("_rank"), "user_id")).alias("_b"))
-    return best.select("term", F.col("_b.user_id").alias("user_id"))
+    t = terms.select("term", strip_ws("term").alias("_t")).distinct()
+    is_id = F.col("_t").rlike(r"^[0-9]+$")
+    by_id = t.filter(is_id).join(users.select("user_id"), F.col("_t").try_cast("long") == F.col("user_id")).select("term", "user_id")
+    if exact:
+        return by_id
+    text = t.filter(~is_id & (F.col("_t") != ""))
+    # Terms that are somebody's whole name need no search.
+    names = users.groupBy(F.lower("name").alias("_name")).agg(F.min("user_id").alias("user_id"))
+    by_name = text.join(names, F.lower("_t") == F.col("_name")).select("term", "user_id")
+    rest = text.join(by_name.select("term"), "term", "left_anti")
+    return by_id.unionByName(by_name).unionByName(text_matches(rest, users, [c for c in SEARCH_COLUMNS if c in users.columns]))

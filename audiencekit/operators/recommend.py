@@ -53,11 +53,20 @@ def exclude_known(candidates: DataFrame, *sets: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------- pruned group top-k
-def rank_groups(pool: DataFrame, group_col: str, order: list[Column]) -> DataFrame:
-    """(grp, rank, item_id, <order cols>) with each group ranked once."""
+def most_known(known: DataFrame) -> int:
+    """How many items the customer with the most known ones has. No customer needs more ranks of a group than this
+    and what their list shows."""
+    return known.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+
+
+def rank_groups(pool: DataFrame, group_col: str, order: list[Column], most: int) -> DataFrame:
+    """(grp, rank, item_id, <order cols>) with each group ranked once, up to rank ``most``.
+
+    With this limit, each task sends only so many rows of a group to the one
+    that ranks it, however large the group is.
+    """
     members = pool.filter(F.col(group_col).isNotNull()).withColumn("grp", F.col(group_col))
-    w = Window.partitionBy("grp").orderBy(*order)
-    return members.withColumn("rank", F.row_number().over(w))
+    return top_k_per(members, "grp", order, most, pos="rank")
 
 
 def group_prefix(anchors: DataFrame, ranked: DataFrame, known: DataFrame, base: int) -> DataFrame:
@@ -82,7 +91,7 @@ def group_prefix(anchors: DataFrame, ranked: DataFrame, known: DataFrame, base:
 
 def _grouped_cross_sell(anchors: DataFrame, group_col: str, pool: DataFrame, order: list[Column],
                         known: DataFrame, k: int) -> DataFrame:
-    ranked = rank_groups(pool, group_col, order)
+    ranked = rank_groups(pool, group_col, order, k + most_known(known))
     a = anchors.filter(F.col(group_col).isNotNull()).select("user_id", F.col(group_col).alias("grp"))
     cand = group_prefix(a, ranked, known, k).join(known, ["user_id", "item_id"], "left_anti")
     return top_k_per(cand.drop("pos"), "user_id", [F.col("rank").asc()], k).select(
@@ -102,8 +111,9 @@ def related_items(anchors: DataFrame, catalog: DataFrame, known: DataFrame, k: i
     """
     pool = catalog.filter(F.col("is_open")).select("item_id", "series_id", "category_id", "view_count", "updated_at")
     order = [F.col("view_count").desc_nulls_last(), F.col("updated_at").desc_nulls_last(), F.col("item_id").asc()]
-    ranked_s = rank_groups(pool, "series_id", order)
-    ranked_c = rank_groups(pool, "category_id", order)
+    most = 2 * (k + most_known(known))
+    ranked_s = rank_groups(pool, "series_id", order, most)
+    ranked_c = rank_groups(pool, "category_id", order, most)
     a_s = anchors.filter(F.col("series_id").isNotNull()).select("user_id", F.col("series_id").alias("grp"))
     a_c = anchors.filter(F.col("category_id").isNotNull()).select("user_id", F.col("category_id").alias("grp"))
     e_s = _known_count(a_s, ranked_s, known).withColumnRenamed("_e", "_es")
@@ -195,7 +205,7 @@ def discount_fill(interests: DataFrame, pool: DataFrame, owned: DataFrame, as_of
         F.coalesce("updated_at", "created_at", ts_lit(as_of)).desc(),
         F.col("item_id").cast("string").asc(),
     ]
-    ranked = rank_groups(pool, "series_id", order)
+    ranked = rank_groups(pool, "series_id", order, k + most_known(owned))
     anchors = interests.select("user_id", F.col("series_id").alias("grp"))
     cand = group_prefix(anchors, ranked, owned, k).join(owned, ["user_id", "item_id"], "left_anti")
     once = cand.groupBy("user_id", "item_id").agg(
@@ -305,3 +315,27 @@ def voucher_scope(rows: DataFrame) -> DataFrame:
     return first.groupBy("user_id").agg(
         F.array_sort(F.collect_list(F.struct("_at", "item_id"))).alias("_l")
     ).select("user_id", F.transform("_l", lambda x: x["item_id"]).alias("item_ids"))
+
+
+def shared_counts(pairs: DataFrame, candidates: DataFrame, block: int = 256) -> DataFrame:
+    """customers per (item_id, related_item_id): how many have both, for related items in ``candidates`` (item_id).
+
+    ``pairs`` has distinct (user_id, item_id). The items of a customer are
+    paired in blocks: each item lies in one of several blocks and meets all
+    candidates of the customer there, so a customer with very many items is
+    spread over many tasks. Pairs are counted before the shuffle.
+    """
+    blocks = pairs.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    sized = pairs.join(blocks, "user_id")
+    left = sized.withColumn("block", F.pmod(F.xxhash64("item_id"), F.col("blocks")).cast("int"))
+    right = sized.join(candidates, "item_id", "left_semi").select(
+        "user_id", F.col("item_id").alias("related_item_id"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    both = left.join(right, ["user_id", "block"]).filter("item_id != related_item_id")
+    return both.groupBy("item_id", "related_item_id").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def bought_together(orders: DataFrame, lines: DataFrame, sellable: DataFrame, k: int = 6) -> DataFrame:
+    """For each bought item, the k items of ``sellable`` (item_id) that most of its buyers also bought."""
+    bought = bought_pairs(orders, lines, "paid_loose", ordered_only=True).filter(F.col("user_id").isNotNull()).distinct()
+    ranked = top_k_per(shared_counts(bought, sellable), "item_id", [F.desc("customers"), F.asc("related_item_id")], k)
+    return ranked.select("item_id", F.col("pos").cast("int"), "related_item_id", "customers")

@@ -150,7 +150,7 @@ def _ids_or_empty(c: str) -> Column:
     return F.coalesce(F.col(c), F.array().cast("array<bigint>"))
 
 
-def _claim_url(snap_cfg: CampaignConfig, code: Column) -> Column:
+def claim_url(snap_cfg: CampaignConfig, code: Column) -> Column:
     base = snap_cfg.links.claim_base
     if not base:
         return F.lit("")
@@ -158,7 +158,7 @@ def _claim_url(snap_cfg: CampaignConfig, code: Column) -> Column:
     return F.when(code.isNull() | (code == ""), F.lit(base)).otherwise(F.concat(F.lit(f"{base}{sep}claim="), F.url_encode(code)))
 
 
-def _log_rows(df: DataFrame, feature: str, metadata: Column, url: Column | None = None) -> DataFrame:
+def log_rows(df: DataFrame, feature: str, metadata: Column, url: Column | None = None) -> DataFrame:
     return df.select(
         "job_id", F.lit(1).alias("attempt"), F.col("user_id").cast("string").alias("user_id"),
         F.lit(feature).alias("feature"), F.col("user_id").cast("string").alias("reference_id"),
@@ -173,7 +173,7 @@ def _skip_rows(df: DataFrame, feature: str) -> DataFrame:
                      F.col("user_id").cast("string").alias("reference_id"), "skip_reason")
 
 
-def _payloads(df: DataFrame, snap: Snapshot, cfg: CampaignConfig, feature: str, fields: list[Column]) -> DataFrame:
+def documents(df: DataFrame, snap: Snapshot, cfg: CampaignConfig, feature: str, fields: list[Column]) -> DataFrame:
     """Each job's document, with the customer's own data as ``user``."""
     user = F.struct(
         F.col("user_id").cast("string").alias("id"), "name", "email", rfc3339(F.col("birthdate"), cfg.timezone_offset).alias("birthday"),
@@ -284,11 +284,11 @@ def birthday_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame | N
     jobs = full.select("job_id", "user_id", "status", "skip_reason", "voucher_code", "wishlist_item_ids",
                        "fyp_item_ids", "popular_item_ids")
     q = full.filter(is_q)
-    claim = _claim_url(cfg, F.col("voucher_code"))
-    log_q = _log_rows(q, feature, F.struct(F.col("voucher_id"), F.col("voucher_code"), claim.alias("claim_url")), claim)
+    claim = claim_url(cfg, F.col("voucher_code"))
+    log_q = log_rows(q, feature, F.struct(F.col("voucher_id"), F.col("voucher_code"), claim.alias("claim_url")), claim)
     popular_struct = list_columns(popular_rows, snap, cfg, "popular_items", "pick").select("user_id", "popular_items")
     qp = q.join(popular_struct, "user_id", "left")
-    payloads = _payloads(qp, snap, cfg, feature, [
+    payloads = documents(qp, snap, cfg, feature, [
         _day(snap, cfg).alias("birthday_date"),
         F.nullif(F.col("voucher_code"), F.lit("")).alias("voucher_code"),
         F.nullif(F.col("voucher_id"), F.lit(0)).alias("voucher_id"),
@@ -342,9 +342,9 @@ def anniversary_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame
     jobs = full.select("job_id", "user_id", "status", "skip_reason", "years", "voucher_code", "grid_item_ids",
                        "past_order_id", "popular_item_ids")
     q = full.filter(is_q)
-    log_q = _log_rows(q, feature, F.struct("voucher_id", "voucher_code",
-                                           _claim_url(cfg, F.col("voucher_code")).alias("claim_url"), "years"),
-                      _claim_url(cfg, F.col("voucher_code")))
+    log_q = log_rows(q, feature, F.struct("voucher_id", "voucher_code",
+                                           claim_url(cfg, F.col("voucher_code")).alias("claim_url"), "years"),
+                      claim_url(cfg, F.col("voucher_code")))
     hist = snap.history.select("user_id", F.col("order_id").alias("past_order_id"), "name", "series_name", "image_url",
                                "url", "order_date").withColumnRenamed("name", "_oname")
     qp = q.join(list_columns(popular_rows, snap, cfg, "popular_items", "pick").select("user_id", "popular_items"), "user_id", "left") \
@@ -353,7 +353,7 @@ def anniversary_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame
         F.col("_oname").alias("name"), F.nullif("series_name", F.lit("")).alias("series_name"), "image_url",
         F.nullif("url", F.lit("")).alias("url"), rfc3339(F.col("order_date"), cfg.timezone_offset).alias("order_date"),
         "days_ago"))
-    payloads = _payloads(qp, snap, cfg, feature, [
+    payloads = documents(qp, snap, cfg, feature, [
         _day(snap, cfg).alias("anniversary_date"), "years",
         F.nullif(F.col("voucher_code"), F.lit("")).alias("voucher_code"),
         F.nullif(F.col("voucher_id"), F.lit(0)).alias("voucher_id"),
@@ -379,9 +379,9 @@ def cart_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame | None
     cart_rows = snap.stage(cart_top_k(carts, snap.items, 4), "cart_rows")
     hist = snap.history.join(users, "user_id", "left_semi")
     newest = hist.groupBy("user_id").agg(F.max_by("order_id", F.struct("order_date", "order_id")).alias("history_order_id"))
-    anchors = latest_order_anchor(t.shop_orders.join(users, "user_id", "left_semi"), t.order_lines, t.item_products)
-    known = known_pairs(anchors.select("user_id", "item_id"), carted_pairs(carts),
-                        bought_pairs(t.shop_orders.join(users, "user_id", "left_semi"), t.order_lines, "paid"))
+    anchors = snap.stage(latest_order_anchor(t.shop_orders.join(users, "user_id", "left_semi"), t.order_lines, t.item_products), "cart_anchors")
+    known = snap.stage(known_pairs(anchors.select("user_id", "item_id"), carted_pairs(carts),
+                                   bought_pairs(t.shop_orders.join(users, "user_id", "left_semi"), t.order_lines, "paid")), "cart_known")
     related = related_items(anchors, snap.catalog, known, 3)
     reco = snap.stage(backfill_related(users, related, most_viewed(snap.catalog, 3), hist, snap.links.placeholder_name, 3),
                       "cart_reco")
@@ -409,10 +409,10 @@ def cart_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame | None
         "name", F.nullif("series_name", F.lit("")).alias("series_name"), "image_url", F.nullif("url", F.lit("")).alias("url"),
         rfc3339(F.col("order_date"), cfg.timezone_offset).alias("order_date"), F.lit(0).alias("days_ago")).alias("historical_item"))
     qh = q.join(hist_struct, "history_order_id", "left")
-    log_q = _log_rows(qh, feature, F.struct(F.size("cart_item_ids").alias("cart_item_count"),
+    log_q = log_rows(qh, feature, F.struct(F.size("cart_item_ids").alias("cart_item_count"),
                                             F.col("historical_item.name").alias("historical_item"),
                                             F.size("reco_item_ids").alias("reco_item_count")))
-    payloads = _payloads(qh, snap, cfg, feature, [
+    payloads = documents(qh, snap, cfg, feature, [
         _day(snap, cfg).alias("date"), "historical_item",
         F.coalesce("cart_items", F.array()).alias("cart_items"), F.coalesce("reco_items", F.array()).alias("reco_items"),
     ])
@@ -447,10 +447,10 @@ def discount_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame | N
     full = snap.stage(full, f"{feature}_full")
     jobs = full.select("job_id", "user_id", "status", "skip_reason", "wishlist_item_ids", "fill_item_ids")
     q = full.filter(is_q)
-    log_q = _log_rows(q, feature, F.struct(F.size("wishlist_item_ids").alias("wishlist_item_count"),
+    log_q = log_rows(q, feature, F.struct(F.size("wishlist_item_ids").alias("wishlist_item_count"),
                                            F.size("fill_item_ids").alias("fill_item_count")))
     grid = discount_grid(wished, fill)
-    payloads = _payloads(q.join(list_columns(grid, snap, cfg, "items", "discount"), "user_id", "left"), snap, cfg, feature, [
+    payloads = documents(q.join(list_columns(grid, snap, cfg, "items", "discount"), "user_id", "left"), snap, cfg, feature, [
         _day(snap, cfg).alias("date"), F.coalesce("items", F.array()).alias("items")])
     return CampaignPlan("discount", feature, jobs, log_q, _skip_rows(full.filter(~is_q), feature), payloads,
                         extras={"grid": grid})
@@ -505,11 +505,11 @@ def winback_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame | No
     ).select("user_id", "historical_item", F.transform("_past", lambda x: x["order"]).alias("historical_items"))
     qh = q.join(past, "user_id", "left").join(
         list_columns(popular_rows, snap, cfg, "popular_items", "pick").select("user_id", "popular_items"), "user_id", "left")
-    log_q = _log_rows(qh, feature, F.struct("voucher_id", "voucher_code",
-                                            _claim_url(cfg, F.col("voucher_code")).alias("claim_url"),
+    log_q = log_rows(qh, feature, F.struct("voucher_id", "voucher_code",
+                                            claim_url(cfg, F.col("voucher_code")).alias("claim_url"),
                                             F.col("historical_item.name").alias("historical_item")),
-                      _claim_url(cfg, F.col("voucher_code")))
-    payloads = _payloads(qh, snap, cfg, feature, [
+                      claim_url(cfg, F.col("voucher_code")))
+    payloads = documents(qh, snap, cfg, feature, [
         _day(snap, cfg).alias("date"),
         F.nullif(F.col("voucher_code"), F.lit("")).alias("voucher_code"),
         F.nullif(F.col("voucher_id"), F.lit(0)).alias("voucher_id"),
@@ -531,9 +531,9 @@ def restock_grid(snap: Snapshot, users: DataFrame, k: int = 6) -> DataFrame:
     t = snap.tables
     orders = t.shop_orders.join(users, "user_id", "left_semi")
     anchors = snap.stage(completed_purchase_anchor(orders, t.order_lines, t.item_products), "restock_anchors")
-    known = known_pairs(anchors.select("user_id", "item_id"),
-                        wishlisted_pairs(t.wishlists.join(users, "user_id", "left_semi")),
-                        bought_pairs(orders, t.order_lines, "paid_loose", ordered_only=True))
+    known = snap.stage(known_pairs(
+        anchors.select("user_id", "item_id"), wishlisted_pairs(t.wishlists.join(users, "user_id", "left_semi")),
+        bought_pairs(orders, t.order_lines, "paid_loose", ordered_only=True)), "restock_known")
     pool = cross_sell_pool(snap.catalog, snap.scores)
     s = series_cross_sell(anchors, pool, known, snap.clock.as_of, k)
     c = category_cross_sell(anchors, pool, known, k)
@@ -585,12 +585,12 @@ def restock_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame | No
     full = full.join(vid.withColumnRenamed("code", "voucher_code"), "voucher_code", "left")
     full = snap.stage(full, f"{feature}_full")
     jobs = full.select("job_id", "user_id", "item_ids", "tier", "voucher_code", "discount_percent", "companion_item_id", "reco_item_ids")
-    claim = _claim_url(cfg, F.col("voucher_code"))
-    log_q = _log_rows(full, feature, F.struct(
+    claim = claim_url(cfg, F.col("voucher_code"))
+    log_q = log_rows(full, feature, F.struct(
         F.transform("item_ids", lambda x: x.cast("string")).alias("item_ids"), F.size("item_ids").alias("item_count"),
         "companion_item_id", "voucher_id", F.coalesce("voucher_code", F.lit("")).alias("voucher_code"),
         F.col("discount_percent").alias("voucher_discount_percent"), claim.alias("claim_url")), claim)
-    payloads = _payloads(full, snap, cfg, feature, [
+    payloads = documents(full, snap, cfg, feature, [
         _day(snap, cfg).alias("date"),
         F.nullif(F.col("voucher_code"), F.lit("")).alias("voucher_code"),
         F.nullif(F.col("voucher_id"), F.lit(0)).alias("voucher_id"),
@@ -623,10 +623,10 @@ def preorder_campaign(snap: Snapshot, cfg: CampaignConfig, cohort: DataFrame | N
     full = digest.join(t.app_users.select("user_id", "name", "email"), "user_id", "left").withColumn("job_id", _date_id(prefix, snap))
     full = snap.stage(full, f"{feature}_full")
     jobs = full.select("job_id", "user_id", "item_ids", "item_count")
-    log_q = _log_rows(full, feature, F.struct(F.transform("item_ids", lambda x: x.cast("string")).alias("item_ids"), "item_count"))
+    log_q = log_rows(full, feature, F.struct(F.transform("item_ids", lambda x: x.cast("string")).alias("item_ids"), "item_count"))
     items = list_columns(feed.filter(F.col("pos") <= cfg.preorder_cap).select(
         "user_id", "pos", "item_id", F.col("ready_at").alias("event_at")), snap, cfg, "items", "preorder")
-    payloads = _payloads(full.join(items.select("user_id", "items"), "user_id", "left"), snap, cfg, feature, [
+    payloads = documents(full.join(items.select("user_id", "items"), "user_id", "left"), snap, cfg, feature, [
         _day(snap, cfg).alias("date"), F.coalesce("items", F.array()).alias("items")])
     skipped = snap.spark.createDataFrame([], "job_id string, user_id string, feature string, reference_id string, skip_reason string")
     return CampaignPlan("preorder", feature, jobs, log_q, skipped, payloads, extras={"feed": feed})

@@ -1,11 +1,15 @@
-"""Run reports: per-run counts and state, and the top skip reasons."""
+"""Reports on runs, emails and vouchers."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from audiencekit.functions.dates import ts_lit
 from audiencekit.functions.text import strip_ws
+from audiencekit.operators.profiles import live_status
 
 
 def run_summary(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -51,7 +55,6 @@ def campaign_conversions(log: DataFrame, orders: DataFrame, days: int = 7) -> Da
     sent, with a known customer), how many were followed by a non-cancelled
     order of that customer within ``days`` days of the email, and the rate."""
     from audiencekit.operators.activity import converted_in_window
-    from audiencekit.operators.profiles import live_status
 
     emails = log.filter(live_status() & F.col("user_id").isNotNull()).select(
         "user_id", "feature", F.col("created_at").alias("from_ts"),
@@ -60,3 +63,43 @@ def campaign_conversions(log: DataFrame, orders: DataFrame, days: int = 7) -> Da
     return flagged.groupBy("feature", F.to_date("from_ts").alias("send_date")).agg(
         F.count(F.lit(1)).alias("emails"), F.sum(F.col("converted").cast("long")).alias("converted"),
     ).select("feature", "send_date", "emails", "converted", (F.col("converted") / F.col("emails")).alias("conversion_rate"))
+
+
+def contact_pressure(log: DataFrame, days: int = 7) -> DataFrame:
+    """Per customer: emails of all campaigns, and the largest number within ``days`` days.
+
+    An email is a job with a live row, at the time of its first one. ``peak`` is the largest
+    number in a window that starts at an email, ``peak_from`` the earliest such
+    start and ``peak_features`` the features in that window. How many emails a
+    window holds is the difference of two running counts, so a customer costs
+    one sort however busy they are.
+    """
+    live = log.filter(live_status() & F.col("user_id").isNotNull())
+    first = F.min(F.struct("created_at", "feature")).alias("first")
+    emails = live.groupBy("user_id", "job_id").agg(first).select("user_id", "first.*")
+    emails = emails.withColumn("at", F.timestamp_diff("MICROSECOND", ts_lit(datetime(1970, 1, 1)), F.col("created_at")))
+    window, up_to = days * 86_400_000_000, Window.partitionBy("user_id").orderBy("at")
+    until = F.count(F.lit(1)).over(up_to.rangeBetween(Window.unboundedPreceding, window - 1))
+    before = F.count(F.lit(1)).over(up_to.rangeBetween(Window.unboundedPreceding, -1))
+    peaks = emails.withColumn("n", until - before).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("emails"), F.max("n").alias("peak"),
+        F.max_by(F.struct("created_at", "at"), F.struct(F.col("n"), -F.col("at"))).alias("start"))
+    inside = emails.join(peaks, "user_id").filter(F.col("at").between(F.col("start.at"), F.col("start.at") + F.lit(window - 1)))
+    features = inside.groupBy("user_id").agg(F.sort_array(F.collect_set("feature")).alias("peak_features"))
+    return peaks.join(features, "user_id").select("user_id", "emails", "peak", F.col("start.created_at").alias("peak_from"), "peak_features")
+
+
+def voucher_redemptions(vouchers: DataFrame, rules: DataFrame, as_of: datetime) -> DataFrame:
+    """Per campaign, percent and month of start: personal vouchers issued, claimed, used, and expired without use."""
+    owned = vouchers.join(rules.filter(F.col("rule_type") == "user").select(F.col("voucher_id").alias("id")), "id", "left_semi")
+    code = F.col("code")
+    campaign = (F.when(code.startswith("WBI8-") | code.startswith("WBI6-"), "restock").when(code.startswith("ANV"), "anniversary")
+                .when(code.startswith("WB"), "winback").otherwise("birthday"))
+    used = F.coalesce(F.exists("claims", lambda c: c["used_at"].isNotNull()), F.lit(False))
+    rows = owned.select(
+        campaign.alias("campaign"), F.col("amount").alias("percent"), F.trunc("start_at", "month").alias("month"),
+        (F.coalesce(F.size("claims"), F.lit(0)) > 0).cast("long").alias("claimed"), used.cast("long").alias("used"),
+        F.coalesce(~used & (F.col("expired_at") <= ts_lit(as_of)), F.lit(False)).cast("long").alias("expired_unused"))
+    sums = [F.sum(c).alias(c) for c in ("claimed", "used", "expired_unused")]
+    return rows.groupBy("campaign", "percent", "month").agg(F.count(F.lit(1)).alias("issued"), *sums).select(
+        "campaign", "percent", "month", "issued", "claimed", "used", "expired_unused", (F.col("used") / F.col("issued")).alias("use_rate"))

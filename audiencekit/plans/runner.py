@@ -146,6 +146,24 @@ class StateStore:
         return marker_exists(self.spark, self.path("_commits", run_id))
 
 
+def append(store: StateStore, run_id: str, table: str, rows_of: Callable[[Tables], DataFrame]) -> DataFrame:
+    """Add the rows that ``rows_of`` derives from the current state to a state table, and return them as written.
+
+    They may have more columns, which are stored with them but aren't part of the table.
+    """
+    while True:
+        commits, path = store.commits(), store.path("tables", table, run_id)
+        if not store.committed(run_id):
+            rows_of(store.tables(commits)).write.mode("overwrite").parquet(path)
+            if store.claim(len(commits), run_id):
+                store.commit(run_id, len(commits), {table: {"rows": path}})
+            elif len(store.commits()) == len(commits):
+                raise RuntimeError(f"another run is committing; repeat {run_id} after it")
+            else:
+                continue
+        return store.spark.read.parquet(path)
+
+
 def compact(store: StateStore) -> None:
     """Write each state table in one piece, so that readers needn't merge the folders of many runs."""
     commits, run_id = store.commits(), f"compact-{uuid.uuid4().hex}"
@@ -335,3 +353,11 @@ def resume_run(store: StateStore, run_id: str, as_of: str | datetime) -> str:
 
 def run_jobs(store: StateStore, run_id: str, campaign: str) -> DataFrame:
     return store.spark.read.parquet(store.path("runs", run_id, campaign, "jobs"))
+
+
+def issued_by_campaign(store: StateStore, run_id: str) -> DataFrame:
+    """campaign and new_vouchers: how many vouchers a committed run added to the state, by campaign."""
+    own = store.added("vouchers", [c for c in store.commits() if c["run_id"] == run_id]).select("id")
+    planned = store.spark.read.parquet(store.path("runs", run_id, "*", "new_vouchers")).select(
+        "id", F.element_at(F.split(F.input_file_name(), "/"), -3).alias("campaign"))
+    return planned.join(own, "id", "left_semi").groupBy("campaign").agg(F.count(F.lit(1)).alias("new_vouchers"))

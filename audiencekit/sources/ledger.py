@@ -41,7 +41,7 @@ def _normalize(changes: DataFrame) -> DataFrame:
     })
 
 
-def _row_id(job_id: Column, attempt: Column) -> Column:
+def log_row_id(job_id: Column, attempt: Column) -> Column:
     return F.abs(F.xxhash64(job_id, attempt))
 
 
@@ -73,7 +73,7 @@ def log_queued_merge(log: DataFrame, jobs: DataFrame, as_of: datetime) -> DataFr
     on_match = {c: F.col(f"n_{c}") for c in take}
     on_match.update({"status": F.lit("queued"), "queued_at": F.coalesce(F.col("o_queued_at"), now), "updated_at": now})
     on_new = {c: F.col(f"n_{c}") for c in ("job_id", "attempt", "user_id", "feature", "reference_id") + take}
-    on_new.update({"id": _row_id(F.col("n_job_id"), F.col("n_attempt")), "reference_type": F.lit("user"),
+    on_new.update({"id": log_row_id(F.col("n_job_id"), F.col("n_attempt")), "reference_type": F.lit("user"),
                    "status": F.lit("queued"), "queued_at": now, "created_at": now, "updated_at": now})
     return _merge(log, n, on_match, on_new)
 
@@ -85,7 +85,7 @@ def log_skipped_merge(log: DataFrame, skips: DataFrame, as_of: datetime) -> Data
     on_match = {"status": F.lit("skipped"), "skip_reason": F.col("n_skip_reason"),
                 "skipped_at": F.coalesce(F.col("o_skipped_at"), now), "updated_at": now}
     on_new = {c: F.col(f"n_{c}") for c in ("job_id", "attempt", "user_id", "feature", "reference_id", "skip_reason")}
-    on_new.update({"id": _row_id(F.col("n_job_id"), F.col("n_attempt")), "reference_type": F.lit("user"),
+    on_new.update({"id": log_row_id(F.col("n_job_id"), F.col("n_attempt")), "reference_type": F.lit("user"),
                    "status": F.lit("skipped"), "skipped_at": now, "created_at": now, "updated_at": now})
     return _merge(log, n, on_match, on_new)
 

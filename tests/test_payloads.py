@@ -11,7 +11,7 @@ from audiencekit.plans.runner import StateStore, run_campaigns
 from audiencekit.sources.ledger import log_queued_merge
 from audiencekit.sources.tables import load_tables
 
-TIME = re.compile(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ").fullmatch
+TIME = re.compile(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z").fullmatch
 JOB = {"job_id", "user_id", "attempt", "user"}
 VOUCHER = {"voucher_code", "voucher_id"}
 ITEM = {"id", "name", "url", "image_url", "price", "status", "manufacturer", "series_name"}

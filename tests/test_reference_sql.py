@@ -3,6 +3,7 @@ computes from that statement, on the sf0.01 tables and on the small dirty
 copy (nulls, repeated rows, repeated keys)."""
 
 import os
+import tempfile
 
 import pytest
 
@@ -13,8 +14,15 @@ from sqlcheck import compare
 
 SQL = oracle_queries(jobs.DEFAULT_AS_OF)
 
-# Job functions whose name differs from the query they answer.
+def with_new_state(job):
+    """A job that keeps state, run on the tables alone."""
+    return lambda spark, tables: job(spark, tables, jobs.DEFAULT_AS_OF, tempfile.mkdtemp(prefix="state-"))
+
+
+# Jobs that take more than the tables, or whose name differs from the query they answer.
 RENAMED = {
+    "resend_failed_emails": with_new_state(jobs.resend_failed_emails),
+    "voucher_reminder_campaign": with_new_state(jobs.voucher_reminder_campaign),
     "converted_in_window": jobs.email_conversions,
     "run_summary": jobs.log_run_summary,
     "skip_reasons": jobs.skip_reasons_report,
