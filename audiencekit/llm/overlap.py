@@ -15,7 +15,7 @@ would join two components.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,22 +52,30 @@ def similar_documents(documents: DataFrame, width: int = 4, percent: int = 85) -
     shared = first.groupBy("sequence").count().where("count > 1").select("sequence")
     known = spark.sparkContext.broadcast(_filter_of(shared))
     nodes = rows.select("text").mapInArrow(
-        _nodes(width, percent, order, known),
-        "node binary, size int, firsts array<struct<sequence: long, place: int>>, parts array<array<long>>",
+        _nodes(width, percent, order, known), "node binary, size int, firsts array<struct<sequence: long, place: int>>"
     )
     nodes = stage(nodes.dropDuplicates(["node"]))
-    links = _links(nodes, percent)
+
+    def fragments(pairs: DataFrame) -> DataFrame:
+        """The sets in the pairs, cut into fragments. The texts are read again, as most sets are in no pair."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).mapInArrow(_prefixes, "sequence long")
+        wanted = spark.sparkContext.broadcast(_filter_of(wanted))
+        cut = rows.select("text").mapInArrow(_fragments(width, order, wanted), "node binary, fragment int, part array<long>")
+        return cut.dropDuplicates(["node", "fragment"])
+
+    links = _links(nodes, fragments, percent)
     return _labelled(sets, components(links))
 
 
-def _links(nodes: DataFrame, percent: int) -> DataFrame:
+def _links(nodes: DataFrame, fragments: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links that join all nodes which belong together, though not each pair of them."""
     entries = nodes.select("node", "size", F.explode("firsts").alias("first")).select("node", "size", "first.*")
     least = entries.groupBy("sequence").agg(F.min(F.struct("place", "size", "node")).alias("hub"), F.count("*").alias("n"))
     entries = entries.join(least.where("n > 1"), "sequence")
     near = _may_link(F.col("hub.size"), F.col("hub.place"), F.col("size"), F.col("place"), percent)
-    stars = entries.where((F.col("hub.node") != F.col("node")) & near).select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
-    found = stage(_confirmed(stars.distinct(), nodes, percent))
+    stars = entries.where((F.col("hub.node") != F.col("node")) & near).select(
+        F.col("hub.node").alias("a"), F.col("node").alias("b"), (F.col("hub.size") + F.col("size")).alias("sizes"))
+    found = stage(_confirmed(stars.distinct(), fragments, percent))
     roots = components(found)
     joined = entries.join(roots, "node", "left").select(
         "sequence", "node", "size", "place", F.coalesce("root", "node").alias("root"))
@@ -76,7 +84,8 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
     a, b = rest.alias("a"), rest.alias("b")
     near = _may_link(F.col("a.size"), F.col("a.place"), F.col("b.size"), F.col("b.place"), percent)
     pairs = a.join(b, (F.col("a.sequence") == F.col("b.sequence")) & (F.col("a.root") < F.col("b.root")) & near)
-    more = _confirmed(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), nodes, percent)
+    pairs = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), (F.col("a.size") + F.col("b.size")).alias("sizes"))
+    more = _confirmed(pairs.distinct(), fragments, percent)
     return found.unionByName(more)
 
 
@@ -86,18 +95,15 @@ def _may_link(size: Column, place: Column, other: Column, other_place: Column, p
     return (100 + percent) * most >= percent * (size + other)
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose overlap, summed over the fragments, is large enough.
-
-    The pairs are written first: while they are few, Spark knows their size and
-    sends them to the sets, and only sets that are in a pair are shuffled.
-    """
+def _confirmed(pairs: DataFrame, fragments: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """The pairs whose overlap, counted in each fragment by itself and summed, is large enough."""
     pairs = stage(pairs)
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
-    sides = nodes.join(ends, "node").select("a", "b", "size", F.posexplode("parts").alias("fragment", "part"))
-    both = sides.groupBy("a", "b", "fragment").agg(F.collect_list("part").alias("parts"), F.sum("size").alias("sizes"))
-    common = F.size(F.array_intersect(F.col("parts")[0], F.col("parts")[1]))
-    summed = both.groupBy("a", "b").agg(F.sum(common).alias("common"), F.first("sizes").alias("sizes"))
+    if pairs.isEmpty():
+        return pairs.select("a", "b")
+    parts = stage(fragments(pairs))
+    left = pairs.join(parts.withColumnRenamed("node", "a"), "a")
+    both = left.join(parts.select(F.col("node").alias("b"), "fragment", F.col("part").alias("other")), ["b", "fragment"])
+    summed = both.groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("part", "other"))).alias("common"), F.first("sizes").alias("sizes"))
     return summed.where((100 + percent) * F.col("common") >= percent * F.col("sizes")).select("a", "b")
 
 
@@ -220,30 +226,69 @@ def _filter_of(sequences: DataFrame) -> np.ndarray:
     return bits.reshape(-1)
 
 
+def _in_filter(sequences: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    hit = np.ones(len(sequences), bool)
+    for at in _filter_places(sequences):
+        hit &= (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+    return hit
+
+
+def _batches(rows: Iterator[tuple[int, tuple]], kinds: dict[str, pa.DataType]) -> Iterator[pa.RecordBatch]:
+    """Batches of rows, each given with its number of values."""
+    out, n = [], 0
+    for size, row in rows:
+        out.append(row)
+        n += size
+        if n > 500_000:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds.values(), strict=True)], list(kinds))
+            out, n = [], 0
+    if out:
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds.values(), strict=True)], list(kinds))
+
+
 def _nodes(width: int, percent: int, order, known):
-    """The distinct sets that may share a first sequence with another, each cut into fragments by hash."""
+    """The distinct sets that may share a first sequence with another, with these sequences."""
+    first_kind = pa.list_(pa.struct([("sequence", pa.int64()), ("place", pa.int32())]))
 
-    def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = [
-            ("node", pa.binary()), ("size", pa.int32()),
-            ("firsts", pa.list_(pa.struct([("sequence", pa.int64()), ("place", pa.int32())]))), ("parts", pa.list_(pa.list_(pa.int64()))),
-        ]
-        out, n = [], 0
-        edges = np.array([(i << 64) // _FRAGMENTS for i in range(1, _FRAGMENTS)], np.uint64)
+    def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
         for node, hashes in _new_sets(batches, width):
             first = _ranked(hashes, order.value)[: _first_count(len(hashes), percent)]
-            hit = np.ones(len(first), bool)
-            for at in _filter_places(first):
-                hit &= (known.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+            hit = _in_filter(first, known.value)
             if hit.any():
-                firsts = [{"sequence": s, "place": p} for s, p in zip(first[hit].view(np.int64).tolist(), np.flatnonzero(hit).tolist(), strict=True)]
-                parts = [p.view(np.int64) for p in np.split(hashes, np.searchsorted(hashes, edges))]
-                out.append((node, len(hashes), firsts, parts))
-                n += len(hashes)
-            if n > 500_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, (_, k) in zip(zip(*out, strict=True), kind, strict=True)], [k for k, _ in kind])
-                out, n = [], 0
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, (_, k) in zip(zip(*out, strict=True), kind, strict=True)], [k for k, _ in kind])
+                places = zip(first[hit].view(np.int64).tolist(), np.flatnonzero(hit).tolist(), strict=True)
+                yield int(hit.sum()), (node, len(hashes), [{"sequence": s, "place": p} for s, p in places])
+
+    return lambda batches: _batches(nodes(batches), {"node": pa.binary(), "size": pa.int32(), "firsts": first_kind})
+
+
+def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first half of each node, as a number."""
+    for batch in batches:
+        halves = np.frombuffer(b"".join(batch.column("node").to_pylist()), ">i8")[::2]
+        yield pa.RecordBatch.from_arrays([pa.array(halves.astype(np.int64))], ["sequence"])
 
-    return nodes
+
+def _edges(levels: np.ndarray) -> np.ndarray:
+    """Where to cut the common order so that the fragments have about the same number of sequences."""
+    weights = np.bincount(levels, minlength=256) * (2.0 ** (np.arange(256) / 8) - 1)
+    ends = np.cumsum(weights) / max(weights.sum(), 1)
+    cuts = np.arange(1, _FRAGMENTS) / _FRAGMENTS
+    at = np.searchsorted(ends, cuts)
+    within = (cuts - (ends - weights / max(weights.sum(), 1))[at]) / np.maximum(weights[at] / max(weights.sum(), 1), 1e-12)
+    return (at.astype(np.uint64) << np.uint64(56)) + (np.clip(within, 0, 0.999) * 2.0**56).astype(np.uint64)
+
+
+def _fragments(width: int, order, wanted):
+    """The wanted sets, cut at the same places of the common order."""
+
+    def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
+        edges = _edges(order.value)
+        for node, hashes in _new_sets(batches, width):
+            if _in_filter(np.frombuffer(node[:8], ">i8").astype(np.int64).view(np.uint64), wanted.value)[0]:
+                level = order.value[(hashes & np.uint64(_COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
+                fragment = np.searchsorted(edges, (level << np.uint64(56)) | (hashes >> np.uint64(8)))
+                for i in np.unique(fragment).tolist():
+                    part = hashes[fragment == i].view(np.int64)
+                    yield len(part), (node, i, part)
+
+    return lambda batches: _batches(fragments(batches), {"node": pa.binary(), "fragment": pa.int32(), "part": pa.list_(pa.int64())})
