@@ -245,6 +245,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
     """doc_id, and the spans of each whole text: those of the patterns (base) and all (spans).
 
     A span has kind, start and end in code points. A null text counts as empty.
+    Other columns are ignored, repeated rows stay, and no rows give none.
     """
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -128,6 +128,7 @@ def resample(documents: DataFrame, labels: DataFrame, keep: int | None = None, s
     Returns doc_id, log_weight and selected for every row. Texts without words
     are never selected. Rows that tie with the last one drawn are drawn too.
     Without good or other labels, all weights are near 0 and the draw is even.
+    Repeated rows stay and are drawn together; no documents give no rows.
     """
     weights = log_weights(documents, fit_ratios(documents, labels))
     # A uniform number from 0 to 1 that depends on the document alone, so that a repeated run draws the same ones.
@@ -148,17 +149,21 @@ def _distinct_words() -> Column:
 def toxic_words(documents: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, least: int = 5, share: float = 0.9) -> list[str]:
     """Words in ``least`` toxic documents or more that make up ``share`` of all labelled documents with the word.
 
-    ``labels`` has doc_id and toxic (1 or 0). At most ``labelled_rows`` labels are used, picked by hash.
+    ``labels`` has doc_id and toxic (1 or 0). At most ``labelled_rows`` labels are used, picked by hash. Documents that are there twice count twice; without
+    documents or toxic labels, there are no such words.
     """
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     some = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
-    words = documents.join(F.broadcast(some), "doc_id").select("toxic", F.explode(_distinct_words()).alias("word")).where("word != ''")
+    words = documents.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("toxic", F.explode(_distinct_words()).alias("word")).where("word != ''")
     counts = words.groupBy("word").agg(F.count("*").alias("all"), F.sum("toxic").alias("toxic"))
     return sorted(r["word"] for r in counts.where((F.col("toxic") >= least) & (F.col("toxic") >= share * F.col("all"))).collect())
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents without those labelled toxic and those with a word that tells toxic ones."""
+    """The documents without those labelled toxic and those with a word that tells toxic ones.
+
+    All columns and repeated rows stay. Null and empty texts have no such word.
+    """
     words = toxic_words(documents, labels)
     known = labels.where("toxic = 1").select("doc_id").distinct()
     others = documents.join(known, "doc_id", "left_anti")

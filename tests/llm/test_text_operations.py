@@ -288,3 +288,27 @@ def test_word_by_word_encoding_equals_the_library(name):
     ids, bounds = WordEncoder(path).encode(pa.array(texts))
     for i, found in enumerate(Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)):
         assert found.ids == ids[bounds[i] : bounds[i + 1]].tolist(), ascii(texts[i])
+
+
+def test_pages_of_unclosed_tags_take_linear_time():
+    import time
+
+    start = time.process_time()
+    for bad in ("<a ", "<! ", "<a '", '<a x="', "</ ", "<b"):
+        maintext.page_blocks(bad * 100_000)
+    assert time.process_time() - start < 20
+
+
+def test_equal_pages_without_an_article_all_stay(spark):
+    page = "<body><div>" + " ".join(f"word{i}" for i in range(40)) + "</div></body>"
+    rows = spark.createDataFrame([(1, "http://a.example/x", page)] * 4, "page_id long, url string, html string").repartition(4)
+    found = maintext.main_text(rows).collect()
+    assert len(found) == 4 and {r["text"] for r in found} == {page[11:-13]}
+
+
+def test_documents_may_have_the_columns_of_the_labels(spark):
+    docs = spark.createDataFrame([(i, "bad word here" if i < 6 else "fine text here", 1, 0) for i in range(12)],
+                                 "doc_id long, text string, toxic int, quality int")
+    labels = spark.createDataFrame([(i, int(i < 6)) for i in range(12)], "doc_id long, toxic int")
+    assert quality.toxic_words(docs, labels) == ["bad", "word"]
+    assert {r["doc_id"] for r in quality.drop_toxic(docs, labels).collect()} == set(range(6, 12))
