@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 Rule = tuple[str, str, str]  # host, start of the path, verdict (allow or block)
 
-_LEVELS = 3
+_LEVELS = 4  # of the tree; the last one holds the whole rest of a path
 
 
 def host_of(url: Column) -> Column:
@@ -61,10 +61,9 @@ def judge_urls(
     """
     rule, verdict = _fitting(rules)
     parts = F.filter(F.split("path", "/"), lambda p: p != "")
-    levels = [
-        F.when(F.get("parts", F.lit(i)).rlike("[0-9]"), "*").otherwise(F.coalesce(F.get("parts", F.lit(i)), F.lit("")))
-        for i in range(_LEVELS)
-    ]
+    plain = F.transform("parts", lambda p: F.when(p.rlike("[0-9]"), "*").otherwise(p))
+    levels = [F.coalesce(F.get(plain, F.lit(i)), F.lit("")) for i in range(_LEVELS - 1)]
+    levels.append(F.array_join(F.slice(plain, F.lit(_LEVELS), F.greatest(F.size(plain), F.lit(0))), "/"))
     names = [f"part{i}" for i in range(_LEVELS)]
     read = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     read = read.select("*", rule.alias("rule"), verdict.alias("said"), parts.alias("parts"))

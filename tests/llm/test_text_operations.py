@@ -312,3 +312,13 @@ def test_documents_may_have_the_columns_of_the_labels(spark):
     labels = spark.createDataFrame([(i, int(i < 6)) for i in range(12)], "doc_id long, toxic int")
     assert quality.toxic_words(docs, labels) == ["bad", "word"]
     assert {r["doc_id"] for r in quality.drop_toxic(docs, labels).collect()} == set(range(6, 12))
+
+
+def test_url_templates_use_whole_paths(spark):
+    """Paths that differ only in their fifth part are told apart on a host without rules."""
+    urls = [f"http://s{n}.com/a/b/c/x/{part}/{n}" for n in range(40) for part in ("good", "bad")]
+    urls += ["http://other.org/a/b/c/x/good/7", "http://other.org/a/b/c/x/bad/7"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = (("com", "/a/b/c/x/good/", "allow"), ("com", "/a/b/c/x/bad/", "block"))
+    found = {r["page_id"]: (r["rule"], r["verdict"]) for r in urltree.judge_urls(pages, rules).collect()}
+    assert found[80] == (None, "allow") and found[81] == (None, "block")
