@@ -32,6 +32,7 @@ _COUNTERS = 1 << 22  # of sequences by hash, for their order
 _FILTER_BITS = 1 << 27  # of the filter for shared sequences
 _FILTER_HASHES = 3
 _FRAGMENTS = 4
+_BUCKETS = 128  # of a set's sequences by hash; their sizes bound its overlap with other sets
 
 
 def similar_documents(documents: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
@@ -52,7 +53,7 @@ def similar_documents(documents: DataFrame, width: int = 4, percent: int = 85) -
     shared = first.groupBy("sequence").count().where("count > 1").select("sequence")
     known = spark.sparkContext.broadcast(_filter_of(shared))
     nodes = rows.select("text").mapInArrow(
-        _nodes(width, percent, order, known), "node binary, size int, firsts array<struct<sequence: long, place: int>>"
+        _nodes(width, percent, order, known), "node binary, size int, sizes array<int>, firsts array<struct<sequence: long, place: int>>"
     )
     nodes = stage(nodes.dropDuplicates(["node"]))
 
@@ -75,7 +76,7 @@ def _links(nodes: DataFrame, fragments: Callable[[DataFrame], DataFrame], percen
     near = _may_link(F.col("hub.size"), F.col("hub.place"), F.col("size"), F.col("place"), percent)
     stars = entries.where((F.col("hub.node") != F.col("node")) & near).select(
         F.col("hub.node").alias("a"), F.col("node").alias("b"), (F.col("hub.size") + F.col("size")).alias("sizes"))
-    found = stage(_confirmed(stars.distinct(), fragments, percent))
+    found = stage(_confirmed(_possible(stars.distinct(), nodes, percent), fragments, percent))
     roots = components(found)
     joined = entries.join(roots, "node", "left").select(
         "sequence", "node", "size", "place", F.coalesce("root", "node").alias("root"))
@@ -85,7 +86,7 @@ def _links(nodes: DataFrame, fragments: Callable[[DataFrame], DataFrame], percen
     near = _may_link(F.col("a.size"), F.col("a.place"), F.col("b.size"), F.col("b.place"), percent)
     pairs = a.join(b, (F.col("a.sequence") == F.col("b.sequence")) & (F.col("a.root") < F.col("b.root")) & near)
     pairs = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), (F.col("a.size") + F.col("b.size")).alias("sizes"))
-    more = _confirmed(pairs.distinct(), fragments, percent)
+    more = _confirmed(_possible(pairs.distinct(), nodes, percent), fragments, percent)
     return found.unionByName(more)
 
 
@@ -95,6 +96,17 @@ def _may_link(size: Column, place: Column, other: Column, other_place: Column, p
     return (100 + percent) * most >= percent * (size + other)
 
 
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose overlap can be large enough by the sizes of their buckets: in each, the smaller one bounds it.
+
+    Most pairs that only share a passage end here, before their sets are sent anywhere.
+    """
+    left = pairs.join(nodes.select(F.col("node").alias("a"), F.col("sizes").alias("own")), "a")
+    both = left.join(nodes.select(F.col("node").alias("b"), F.col("sizes").alias("other")), "b")
+    most = F.aggregate(F.zip_with("own", "other", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    return both.where((100 + percent) * most >= percent * F.col("sizes")).select("a", "b", "sizes")
+
+
 def _confirmed(pairs: DataFrame, fragments: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """The pairs whose overlap, counted in each fragment by itself and summed, is large enough."""
     pairs = stage(pairs)
@@ -202,11 +214,11 @@ def _filter_of(sequences: DataFrame) -> np.ndarray:
     block = 1 << 20
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(_FILTER_BITS, bool)
+        packed = np.zeros(_FILTER_BITS // 8, np.uint8)
         for batch in batches:
             for at in _filter_places(batch.column("sequence").to_numpy().view(np.uint64)):
-                bits[at] = True
-        packed = np.packbits(bits.reshape(-1, block), axis=1)
+                np.bitwise_or.at(packed, at >> 3, (128 >> (at & 7)).astype(np.uint8))
+        packed = packed.reshape(-1, block // 8)
         used = np.flatnonzero(packed.any(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(used, pa.int32()), pa.array([zlib.compress(packed[i].tobytes(), 1) for i in used], pa.binary())], ["block", "bits"])
@@ -256,9 +268,11 @@ def _nodes(width: int, percent: int, order, known):
             hit = _in_filter(first, known.value)
             if hit.any():
                 places = zip(first[hit].view(np.int64).tolist(), np.flatnonzero(hit).tolist(), strict=True)
-                yield int(hit.sum()), (node, len(hashes), [{"sequence": s, "place": p} for s, p in places])
+                sizes = np.bincount((hashes >> np.uint64(57)).astype(np.int64), minlength=_BUCKETS).astype(np.int32)
+                yield int(hit.sum()) + _BUCKETS, (node, len(hashes), sizes, [{"sequence": s, "place": p} for s, p in places])
 
-    return lambda batches: _batches(nodes(batches), {"node": pa.binary(), "size": pa.int32(), "firsts": first_kind})
+    kinds = {"node": pa.binary(), "size": pa.int32(), "sizes": pa.list_(pa.int32()), "firsts": first_kind}
+    return lambda batches: _batches(nodes(batches), kinds)
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
