@@ -251,7 +251,7 @@ def _batches(rows: Iterator[tuple[int, tuple]], kinds: dict[str, pa.DataType]) -
     for size, row in rows:
         out.append(row)
         n += size
-        if n > 500_000:
+        if n > 100_000:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds.values(), strict=True)], list(kinds))
             out, n = [], 0
     if out:
