@@ -40,12 +40,13 @@ def test_extended_scopes_are_stored(spark, tables_dir, tmp_path):
     assert changes.count() > 0 and changes.join(stored, ["voucher_id", "rule_value"], "left_anti").count() == 0
 
 
-def test_restock_decisions_store_vouchers_and_rules(spark, tables_dir, tmp_path):
+def test_restock_decisions_store_vouchers_and_rules(spark, tables_dir, tmp_path, pricing_code):
     requests = spark.createDataFrame([(1, 8, [3]), (2, 0, [3])], "user_id bigint, tier int, item_ids array<bigint>")
-    row, = jobs.reuse_or_issue(spark, tables_dir, requests, "made up for the test", AS_OF, out_dir=str(tmp_path)).collect()
+    row, = jobs.reuse_or_issue(spark, tables_dir, requests, "made up for the test", AS_OF, pricing_code, out_dir=str(tmp_path)).collect()
     assert (row["user_id"], row["action"], row["discount_percent"]) == (1, "issued", 8)
     voucher, = spark.read.parquet(f"{tmp_path}/vouchers").filter(f"code = '{row['code']}'").collect()
     assert spark.read.parquet(f"{tmp_path}/voucher_rules").filter(f"voucher_id = {voucher['id']}").count() > 1
+    assert spark.read.parquet(f"{tmp_path}/voucher_pricing_aliases").filter(f"voucher_id = {voucher['id']}").count() == 1
 
 
 def test_the_merged_log_is_stored(spark, tables_dir, tmp_path):
