@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from audiencekit.functions.text import strip_ws
 
 SEARCH_COLUMNS = ("name", "username", "email")
-# Terms are matched through substrings of this length (trigrams).
-GRAM = 3
+# Terms are matched through substrings of this length. Shorter ones are shared by too many users.
+GRAM = 6
 
 
 def _grams(text: Column, size: int) -> Column:
@@ -25,15 +25,25 @@ def _user_grams(low: DataFrame, cols: list[str], sizes: list[int]) -> DataFrame:
     return low.select("user_id", F.explode(F.array_distinct(F.flatten(F.array(*parts)))).alias("gram"))
 
 
+def possible_users(longer: DataFrame, low: DataFrame, cols: list[str]) -> DataFrame:
+    """(term, _needle, user_id) of the users that share the rarest substring of a term."""
+    grams = _user_grams(low, cols, [GRAM])
+    freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_users"))
+    options = longer.select("term", "_needle", F.explode(_grams(F.col("_needle"), GRAM)).alias("gram"))
+    rarest = options.join(freq, "gram", "left").groupBy("term", "_needle").agg(
+        F.min_by("gram", F.coalesce("_users", F.lit(0))).alias("gram"))
+    return rarest.join(grams, "gram").select("term", "_needle", "user_id")
+
+
 def text_matches(text_terms: DataFrame, users: DataFrame, cols: list[str]) -> DataFrame:
     """(term, user_id): the smallest id of the users whose search columns contain the term, ignoring case.
 
     An equi-join replaces the all-pairs substring test. Terms of at most
     ``GRAM`` characters are looked up in an index from each substring of that length to its smallest
     user id, so a term costs one row however many users it matches. A longer
-    term joins on its rarest trigram (every text that
-    contains the term contains all of its trigrams), and ``contains``
-    confirms each candidate. A trigram shared by many users only fans out to users
+    term joins on its rarest substring of that length (every text that
+    contains the term contains all of them), and ``contains``
+    confirms each candidate. A substring shared by many users only fans out to users
     that really contain it; adaptive execution splits such a hot join key.
     """
     low = users.select("user_id", *[F.lower(F.col(c)).alias(c) for c in cols])
@@ -44,13 +54,7 @@ def text_matches(text_terms: DataFrame, users: DataFrame, cols: list[str]) -> Da
     if sizes:
         index = _user_grams(low, cols, sizes).groupBy("gram").agg(F.min("user_id").alias("user_id"))
         found = short.join(index, F.col("_needle") == F.col("gram")).select("term", "user_id")
-    longer = needles.filter(F.length("_needle") > GRAM)
-    grams = _user_grams(low, cols, [GRAM])
-    freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_users"))
-    options = longer.select("term", "_needle", F.explode(_grams(F.col("_needle"), GRAM)).alias("gram"))
-    rarest = options.join(freq, "gram", "left").groupBy("term", "_needle").agg(
-        F.min_by("gram", F.coalesce("_users", F.lit(0))).alias("gram"))
-    candidates = rarest.join(grams, "gram").join(low, "user_id")
+    candidates = possible_users(needles.filter(F.length("_needle") > GRAM), low, cols).join(low, "user_id")
     hit = F.lit(False)
     for c in cols:
         hit = hit | F.coalesce(F.col(c).contains(F.col("_needle")), F.lit(False))
