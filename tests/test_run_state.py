@@ -114,3 +114,17 @@ def test_manual_runs_send_the_same_documents(spark, tables_dir, tmp_path, pricin
         {d["user_id"]: d for d in (json.loads(r["payload"]) | {"job_id": None} for r in _released(s).collect())} for s in (store, other)]
     assert documents[0] == documents[1] and documents[0]
     assert other.added("delivery_logs", other.commits()).count() == 0
+
+
+def test_steps_that_need_no_other_run_at_the_same_time():
+    from threading import Barrier, BrokenBarrierError
+
+    from audiencekit.plans.runner import _side_by_side
+
+    both = Barrier(2)
+    _side_by_side(lambda: both.wait(10), lambda: both.wait(10))
+    try:
+        _side_by_side(lambda: Barrier(2).wait(0.01))
+    except BrokenBarrierError:
+        return
+    raise AssertionError("the error of a step is lost")
