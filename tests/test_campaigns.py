@@ -69,3 +69,14 @@ def test_preorder_campaign_is_gated_to_saturday(spark, tables_dir):
     for uid, r in rows.items():
         assert r["item_ids"] == feed[uid][:5] and r["item_count"] == len(feed[uid][:5])
         assert r["job_id"] == f"po-ready-2026-07-11-user-{uid}"
+
+
+def test_cart_lists_start_from_written_frames(spark, tables_dir):
+    from audiencekit.config import CampaignConfig
+    from audiencekit.plans.campaigns import cart_campaign
+
+    snap, names = jobs._staged_snap(spark, tables_dir, jobs.DEFAULT_AS_OF), []
+    write = snap.stage
+    snap.stage = lambda rows, name: names.append(name) or write(rows, name)
+    cart_campaign(snap, CampaignConfig())
+    assert {"cart_audience", "cart_history", "cart_related"} <= set(names)
