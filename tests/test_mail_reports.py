@@ -84,7 +84,9 @@ def test_learned_picks_stay_with_customers_of_the_same_taste(spark):
     known = [(0, item) for item in range(40)]
     pairs = "user_id long, item_id long"
     sellable = spark.createDataFrame([(i,) for i in [*range(40), *range(1000, 1040)]], "item_id long")
-    picks = taste.learned_picks(spark.createDataFrame(liked, pairs), spark.createDataFrame(known, pairs), sellable).collect()
+    picks = taste.learned_picks(spark.createDataFrame(liked, pairs), spark.createDataFrame(known, pairs), sellable)
+    assert any("/best_picks/" in file for file in picks.inputFiles())  # scores are not worked out again for each step
+    picks = picks.collect()
     by_user = {}
     for r in sorted(picks):
         by_user.setdefault(r["user_id"], []).append(r)
