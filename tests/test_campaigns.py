@@ -80,3 +80,10 @@ def test_cart_lists_start_from_written_frames(spark, tables_dir):
     snap.stage = lambda rows, name: names.append(name) or write(rows, name)
     cart_campaign(snap, CampaignConfig())
     assert {"cart_audience", "cart_history", "cart_related"} <= set(names)
+
+
+def test_related_items_are_written_in_steps(spark, tables_dir):
+    """No task merges the candidates of series and categories while it still ranks the groups."""
+    found = jobs.related_items(spark, tables_dir)
+    folders = {file.split("/")[-2] for file in found.inputFiles()}
+    assert {"of_series", "of_category", "known"} == folders
