@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from audiencekit import jobs
 from audiencekit.config import CampaignConfig
 from audiencekit.plans.cohort import force_plan
 from audiencekit.plans.runner import RunStopped, StateStore, compact, resume_run, run_campaigns, run_jobs
@@ -128,3 +129,10 @@ def test_steps_that_need_no_other_run_at_the_same_time():
     except BrokenBarrierError:
         return
     raise AssertionError("the error of a step is lost")
+
+
+def test_compared_tables_count_repeated_rows_and_nulls(spark):
+    rows = lambda *values: spark.createDataFrame([(v, "a") for v in values], "id long, name string")
+    assert jobs.compared(rows(1, None, None), rows(None, 1, None)) == (3, 3, True)
+    assert jobs.compared(rows(1, 1, 2), rows(1, 2, 2)) == (3, 3, False)
+    assert jobs.compared(rows(), rows(1)) == (0, 1, False) and jobs.compared(rows(), rows()) == (0, 0, True)
