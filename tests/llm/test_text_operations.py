@@ -290,6 +290,18 @@ def test_word_by_word_encoding_equals_the_library(name):
         assert found.ids == ids[bounds[i] : bounds[i + 1]].tolist(), ascii(texts[i])
 
 
+def test_repeated_words_are_counted_beside_marked_articles(spark):
+    """The menu is longer than the words compared at once; the story of one page quotes a part of it."""
+    rng = random.Random(3)
+    words = lambda n: " ".join(f"w{rng.randrange(100_000)}" for _ in range(n))
+    menu, stories = words(150), [words(30) for _ in range(6)]
+    stories[0] += " " + " ".join(menu.split()[20:32])
+    pages = [f"<nav>{menu}</nav><div>{words(9)}</div><article>{s}</article>" for s in stories[:5]] + [f"<p>{menu}</p><p>{stories[5]}</p>"]
+    rows = spark.createDataFrame([(i, "http://h.org/", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r["page_id"]: (r["text"], r["repeated_words"]) for r in maintext.main_text(rows).collect()}
+    assert got == {i: (s, 150) for i, s in enumerate(stories)}
+
+
 def test_pages_of_unclosed_tags_take_linear_time():
     import time
 
