@@ -275,8 +275,7 @@ def test_main_text(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_by_word_encoding_equals_the_library(name):
     """Texts put together from odd characters, with many kinds of white space."""
-    import pyarrow as pa
-    from tokenizers import Tokenizer
+        from tokenizers import Tokenizer
 
     from audiencekit.llm.encoding import WordEncoder
 
@@ -340,3 +339,18 @@ def test_the_plan_of_judged_urls_reads_pages_once(spark):
     pages = spark.createDataFrame([(1, "http://b.com/good/7")], "page_id long, url string")
     plan = urltree.judge_urls(pages, [("b.com", "/bad/", "block")])._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("LogicalRDD") == 1
+
+
+def test_fragments_of_sets_are_sent_once(spark):
+    sets = {b"a": [1, 2, 3, 4], b"b": [1, 2, 3, 4, 5], b"c": [1, 2, 8, 9]}
+    rows = [(node, i % 4, [x for x in own if x % 4 == i % 4]) for node, own in sets.items() for i in range(4)]
+    parts = spark.createDataFrame(rows * 2, "node binary, fragment int, part array<long>").dropDuplicates(["node", "fragment"])
+    pairs = spark.createDataFrame([(b"a", b"b", 9), (b"a", b"c", 8)], "a binary, b binary, sizes int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = overlap._confirmed(pairs, lambda _: parts, 80)
+        assert [(bytes(r["a"]), bytes(r["b"])) for r in found.collect()] == [(b"a", b"b")]
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
