@@ -8,9 +8,10 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from audiencekit.llm import components, forest, grammar, maintext, overlap, packing, personal, pieces, quality, topk, urltree, vectors
+from audiencekit.llm import components, encoding, forest, grammar, maintext, overlap, packing, personal, pieces, quality, topk, urltree, vectors
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 ODD_TEXTS = [
@@ -275,7 +276,8 @@ def test_main_text(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_by_word_encoding_equals_the_library(name):
     """Texts put together from odd characters, with many kinds of white space."""
-        from tokenizers import Tokenizer
+    import pyarrow as pa
+    from tokenizers import Tokenizer
 
     from audiencekit.llm.encoding import WordEncoder
 
@@ -341,6 +343,13 @@ def test_the_plan_of_judged_urls_reads_pages_once(spark):
     assert plan.count("LogicalRDD") == 1
 
 
+def test_later_jobs_free_the_words_of_an_encoder():
+    encoding.word_encoder(f"{TOKENIZERS}/word_bpe_49k.json")
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["one two three four five"])], ["doc_id", "text"])
+    assert next(overlap._describe(4)(iter([batch]))).num_rows == 1
+    assert encoding.word_encoder.cache_info().currsize == 0
+
+
 def test_fragments_of_sets_are_sent_once(spark):
     sets = {b"a": [1, 2, 3, 4], b"b": [1, 2, 3, 4, 5], b"c": [1, 2, 8, 9]}
     rows = [(node, i % 4, [x for x in own if x % 4 == i % 4]) for node, own in sets.items() for i in range(4)]
