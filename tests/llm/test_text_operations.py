@@ -363,3 +363,10 @@ def test_fragments_of_sets_are_sent_once(spark):
         assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_distinct_pairs_that_share_a_hash():
+    pairs = np.array([7, 3, 7, 0, 9, 3, 7])
+    found, which, counts = grammar._distinct(pairs, pairs % 2)
+    assert found.tolist() == [0, 3, 7, 9] and counts.tolist() == [1, 2, 3, 1]
+    assert found[which].tolist() == pairs.tolist()
